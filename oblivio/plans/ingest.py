@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oblivio.functions.keys import is_malformed_key
+from oblivio.functions.keys import is_malformed_key, parse_key
 from oblivio.operators.typed import typed_view
 from oblivio.plans.requests import (
     batch_actions,
@@ -107,29 +107,39 @@ def landing_reject_report(lines: DataFrame, schema: DeclaredSchema = SUBSCRIPTIO
     )
 
 
+def landing_outcomes(lines: DataFrame, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,
+                     block_lines: int = landing.BLOCK_LINES) -> DataFrame:
+    """Every record of a loadable file with its ``outcome`` (loaded or rejected) and ``reason``:
+    declared columns typed for loaded rows (an empty key is NULL), ``raw_key`` as landed, and the
+    lineage ``file_path, line_no``."""
+    rows = _loadable(lines, schema, block_lines)
+    key = F.col(schema.key)
+    key_type = next(c.spark_type for c in schema.columns if c.is_key)
+    ok = F.col("reason").isNull()
+    typed_key = F.when(ok & (key != ""), parse_key(key, key_type))
+    return rows.select(
+        typed_key.alias(schema.key),
+        *[F.col(n) for n in schema.names if n != schema.key],
+        "file_path", "line_no",
+        key.alias("raw_key"), "reason",
+        F.when(ok, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+
+
 def ingest_landing_files(lines: DataFrame, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,
-                         cleaned_path: str | None = None,
-                         quarantine_path: str | None = None,
+                         output: str | None = None,
                          block_lines: int = landing.BLOCK_LINES) -> DataFrame:
     """Typed rows of every loadable record with their lineage (``file_path, line_no``).
 
-    An empty key loads as NULL. When paths are given, rejects (with their raw values and reason)
-    are written to ``quarantine_path`` and the loaded rows appended to ``cleaned_path`` as
-    Parquet; the returned table is then read back from the cleaned zone."""
-    rows = _loadable(lines, schema, block_lines)
-    if quarantine_path is not None:
-        rows.where(F.col("reason").isNotNull()).drop("field_count_ok").write.mode(
-            "append"
-        ).parquet(quarantine_path)
-    key = F.col(schema.key)
-    good = rows.where(F.col("reason").isNull()).withColumn(
-        schema.key, F.when(key != "", key)
-    )
-    loaded = typed_view(good.select(*schema.names, "file_path", "line_no"), schema)
-    if cleaned_path is None:
-        return loaded
-    loaded.write.mode("append").parquet(cleaned_path)
-    return loaded.sparkSession.read.parquet(cleaned_path)
+    With ``output``, one pass writes every record as Parquet partitioned by outcome:
+    ``outcome=loaded`` is the cleaned zone, ``outcome=rejected`` the quarantine (raw key and
+    reason kept); the returned table is read back from the cleaned zone."""
+    out = landing_outcomes(lines, schema, block_lines)
+    cols = [*schema.names, "file_path", "line_no"]
+    if output is None:
+        return out.where(F.col("outcome") == "loaded").select(*cols)
+    out.write.mode("overwrite").partitionBy("outcome").parquet(output)
+    return out.sparkSession.read.parquet(f"{output}/outcome=loaded").select(*cols)
 
 
 def ingest_and_apply_requests(typed: DataFrame, lines: DataFrame, requests: DataFrame,

@@ -291,10 +291,10 @@ def landing_reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    out = scratch_path(spark, "landing_ingest")
+    """Loads the landed files: the cleaned zone and the quarantine are written in one pass."""
     return ingest.ingest_landing_files(
         landed_lines(spark, folder), declared(spark, folder, "json_schema"),
-        cleaned_path=f"{out}/cleaned", quarantine_path=f"{out}/quarantine",
+        output=scratch_path(spark, "landing_ingest"),
     )
 
 
@@ -302,3 +302,45 @@ def ingest_and_apply_requests(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_and_apply_requests(
         typed_subscriptions(spark, folder), landed_lines(spark, folder), request_log(spark, folder)
     )
+
+
+# Streams --------------------------------------------------------------------------------------
+
+def stream_request_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """The request log read as a stream; one row per request in the accepted table."""
+    from oblivio.streaming import requests as rs
+
+    work = scratch_path(spark, "request-intake")
+    q = rs.start_request_intake(
+        rs.request_stream(spark, folder, "privacy_requests.parquet"),
+        f"{work}/accepted", f"{work}/checkpoint",
+    )
+    q.awaitTermination()
+    return rs.accepted_requests(spark, f"{work}/accepted")
+
+
+def stream_daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from oblivio.streaming import requests as rs
+
+    work = scratch_path(spark, "daily-counts")
+    q = rs.start_daily_request_counts(
+        rs.request_stream(spark, folder, "privacy_requests.parquet"),
+        f"{work}/counts", f"{work}/checkpoint",
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/counts")
+
+
+def stream_request_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests applied to the typed table as they arrive; the table after the last batch."""
+    from oblivio.streaming import requests as rs
+
+    work = scratch_path(spark, "request-apply")
+    q = rs.start_request_apply(
+        rs.request_stream(spark, folder, "privacy_requests.parquet"),
+        typed_subscriptions(spark, folder), f"{work}/table", f"{work}/applied",
+        f"{work}/checkpoint",
+    )
+    q.awaitTermination()
+    rs.finish_request_apply(spark, f"{work}/table")
+    return rs.current_table(spark, f"{work}/table")

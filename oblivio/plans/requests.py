@@ -49,18 +49,18 @@ def is_valid_request(service: Column | str = "service", subject: Column | str =
 
 
 def dedupe_deliveries(requests: DataFrame) -> DataFrame:
-    """One row per request_id: values of its earliest delivery, ``first_received_at`` and the
-    number of ``deliveries`` (exact double writes included). Text is kept as logged."""
+    """One row per request_id: the logged values, ``first_received_at`` and the number of
+    ``deliveries`` (exact double writes included). Text is kept as logged.
+
+    Deliveries of a request carry the same values; should one of them lack a value, each column
+    takes the earliest non-NULL value, so a half-written copy cannot change the request."""
     cols = [c for c in LOGGED if c in requests.columns]
-    first = F.min_by(F.struct(*cols), F.col("received_at"))
-    agg = requests.groupBy("request_id").agg(
-        first.alias("_v"),
-        F.min("received_at").alias("first_received_at"),
+    rec = F.col("received_at")
+    return requests.groupBy("request_id").agg(
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), rec)).alias(c) for c in cols],
+        F.min(rec).alias("first_received_at"),
         F.count(F.lit(1)).alias("deliveries"),
     )
-    return agg.select(
-        "request_id", *[F.col("_v")[c].alias(c) for c in cols], "first_received_at", "deliveries"
-    )
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
