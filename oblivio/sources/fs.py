@@ -3,6 +3,8 @@ Hadoop-compatible store (local files, HDFS, object stores) with the cluster's co
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -14,14 +16,24 @@ def _hadoop(spark: SparkSession, path: str):
     return fs, fs.makeQualified(p)
 
 
+def canonical(uri: str) -> str:
+    """One spelling per location: ``file:/x`` and ``file:///x`` agree, no trailing slash."""
+    parts = urlsplit(uri)
+    path = parts.path.rstrip("/") or "/"
+    if not parts.scheme:
+        return path
+    return f"{parts.scheme}://{parts.netloc}{path}"
+
+
 def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified URI of ``path`` without a trailing slash."""
+    """Fully qualified URI of ``path``, in canonical spelling."""
     _, q = _hadoop(spark, path)
-    return q.toString().rstrip("/") or "/"
+    return canonical(q.toString())
 
 
 def is_within(child: str, parent: str) -> bool:
-    """``child`` equals ``parent`` or lies below it (both qualified)."""
+    """``child`` equals ``parent`` or lies below it (URIs compared in canonical spelling)."""
+    child, parent = canonical(child), canonical(parent)
     return child == parent or child.startswith(parent.rstrip("/") + "/")
 
 

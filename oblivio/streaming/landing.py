@@ -10,6 +10,8 @@ replaces its own output.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,11 +36,13 @@ def landed_file_stream(spark: SparkSession, root: str, files_per_trigger: int |
 
 def lines_of(files: DataFrame, root_uri: str) -> DataFrame:
     """One row per physical line: ``file_path`` relative to ``root_uri``, 1-based ``line_no``,
-    ``line`` without its LF."""
-    prefix = root_uri.rstrip("/") + "/"
-    rel = F.when(
-        F.col("_abs").startswith(prefix), F.substring(F.col("_abs"), len(prefix) + 1, 1 << 30)
-    ).otherwise(F.col("_abs"))
+    ``line`` without its LF. Paths are compared without scheme and authority, which Spark and
+    Hadoop spell in more than one way."""
+    prefix = urlsplit(root_uri).path.rstrip("/") + "/"
+    path = F.regexp_replace(F.col("_abs"), r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    rel = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(
+        F.col("_abs")
+    )
     exploded = files.select(rel.alias("file_path"), F.posexplode(F.split("value", "\n", -1)))
     return exploded.select(
         "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line")
