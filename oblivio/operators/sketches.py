@@ -62,11 +62,12 @@ def bloom_filter(keys: DataFrame, key: str, bits: int, hashes: int) -> DataFrame
 
 
 def approx_presence(typed: DataFrame, subject_ids: DataFrame, key: str = KEY,
-                    id_col: str = "subject_id", fpp: float = 0.01) -> DataFrame:
+                    id_col: str = "subject_id", fpp: float = 0.001) -> DataFrame:
     """``subject_id, maybe_present`` for every distinct non-NULL requested id.
 
     A Bloom filter of the table's keys answers without a join on the table itself: no id that
-    exists is missed, and at most ``fpp`` of absent ids are flagged. The filter is sized from a
+    exists is missed, and about ``fpp`` of absent ids are flagged; the default 0.1% keeps the
+    share under 1% with a wide margin. The filter is sized from a
     HyperLogLog estimate of the distinct keys; it is broadcast when its word count is checked
     small, and joined by word otherwise."""
     expected = typed.agg(F.approx_count_distinct(key, 0.02)).first()[0] or 1
