@@ -39,15 +39,18 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def left_join_unique(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                     rows: int = BROADCAST_ROWS) -> DataFrame:
+                     rows: int = BROADCAST_ROWS, small_is_bounded: bool | None = None) -> DataFrame:
     """``big`` left-joined with ``small``, whose keys are unique.
 
-    Broadcasts ``small`` when its size is checked; otherwise shuffles both sides with the big
-    side's hot keys salted: a hot key's rows are spread over ``SALTS`` tasks, and the small side's
-    row for it (if any) is copied once per salt, so every big row still meets its match.
+    Broadcasts ``small`` when its size is known to be bounded (``small_is_bounded``) or checked;
+    otherwise shuffles both sides with the big side's hot keys salted: a hot key's rows are
+    spread over ``SALTS`` tasks, and the small side's row for it (if any) is copied once per
+    salt, so every big row still meets its match.
     """
-    side, small_enough = broadcast_if_small(small, rows)
-    if small_enough:
+    if small_is_bounded is None:
+        small_is_bounded = at_most(small, rows)
+    if small_is_bounded:
+        side = F.broadcast(small)
         return big.join(side, big[big_key] == side[small_key], "left")
     hot = hot_keys(big, big_key)
     if not hot:
@@ -58,11 +61,11 @@ def left_join_unique(big: DataFrame, small: DataFrame, big_key: str, small_key:
     )
     small_hot = F.col(small_key).isin(hot)
     salted_small = small.withColumn(
-        "_salt",
+        "_salt_s",
         F.explode(
             F.when(small_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
         ),
-    ).withColumnRenamed("_salt", "_salt_s")
+    )
     joined = salted_big.join(
         salted_small,
         (salted_big[big_key] == salted_small[small_key]) & (F.col("_salt") == F.col("_salt_s")),
@@ -82,8 +85,9 @@ def semi_join_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
 
 
 def count_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
-               rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``(key, n)``: rows of ``big`` per key of ``keys`` that occurs in it.
+               rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(key, n)``: rows of ``big`` per key of ``keys`` that occurs in it, and whether that
+    result is bounded by ``rows`` (it has at most one row per key of ``keys``).
 
     Small key sets filter ``big`` map-side first. Large ones aggregate ``big`` by key first: the
     partial aggregation counts a hot key once per task before the shuffle, so a key holding a
@@ -92,10 +96,7 @@ def count_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
     source = filtered if filtered is not None else big.where(F.col(big_key).isNotNull())
     counts = source.groupBy(F.col(big_key).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
     if filtered is not None:
-        return counts.withColumnRenamed("_k", key)
+        return counts.withColumnRenamed("_k", key), True
     wanted = keys.select(F.col(key).alias("_w")).distinct()
-    return counts.join(wanted, counts["_k"] == wanted["_w"], "left_semi").withColumnRenamed("_k", key)
-
-
-def equal_or_null(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+    counts = counts.join(wanted, counts["_k"] == wanted["_w"], "left_semi")
+    return counts.withColumnRenamed("_k", key), False

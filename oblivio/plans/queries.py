@@ -228,7 +228,8 @@ def apply_request_batch(spark: SparkSession, folder: str) -> DataFrame:
     typed, log = typed_subscriptions(spark, folder), request_log(spark, folder)
     out = scratch_path(spark, "request_batch")
     req.request_batch_outcomes(typed, log).write.parquet(f"{out}/outcomes")
-    req.apply_request_batch(typed, log).write.parquet(f"{out}/table")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    req.apply_request_batch(typed, log, outcomes=outcomes).write.parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
 
 

@@ -22,6 +22,7 @@ from oblivio.functions.digests import md5_repeated, md5_text
 from oblivio.functions.paths import lies_inside, strip_trailing_slashes
 from oblivio.operators.joins import (
     BROADCAST_ROWS,
+    at_most,
     broadcast_if_small,
     count_keys,
     left_join_unique,
@@ -86,7 +87,10 @@ def subject_status_batch(typed: DataFrame, requests: DataFrame, key: str = KEY)
         .distinct()
     )
     subjects = per_pair.groupBy("subject_id").agg(F.count(F.lit(1)).alias("requests"))
-    counts = count_keys(typed, subjects, key, "subject_id").withColumnRenamed("subject_id", "_s")
+    counts, bounded = count_keys(typed, subjects, key, "subject_id")
+    counts = counts.withColumnRenamed("subject_id", "_s")
+    if bounded:
+        counts = F.broadcast(counts)
     joined = subjects.join(counts, subjects.subject_id == counts["_s"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -95,10 +99,11 @@ def subject_status_batch(typed: DataFrame, requests: DataFrame, key: str = KEY)
     )
 
 
-def _subject_counts(typed: DataFrame, subjects: DataFrame, key: str) -> DataFrame:
-    """``(_s, _m)``: current rows per requested subject, for subjects that occur."""
-    counts = count_keys(typed, subjects, key, "subject_id")
-    return counts.select(F.col("subject_id").alias("_s"), F.col("n").alias("_m"))
+def _subject_counts(typed: DataFrame, subjects: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """``(_s, _m)``: current rows per requested subject, for subjects that occur, and whether
+    the result is known to be small."""
+    counts, bounded = count_keys(typed, subjects, key, "subject_id")
+    return counts.select(F.col("subject_id").alias("_s"), F.col("n").alias("_m")), bounded
 
 
 def request_batch_outcomes(typed: DataFrame, requests: DataFrame, key: str = KEY) -> DataFrame:
@@ -106,8 +111,8 @@ def request_batch_outcomes(typed: DataFrame, requests: DataFrame, key: str = KEY
     judged against the input table."""
     d = dedupe_deliveries(requests).withColumn("_valid", is_valid_request())
     valid_subjects = d.where("_valid").select("subject_id").distinct()
-    counts = _subject_counts(typed, valid_subjects, key)
-    j = left_join_unique(d, counts, "subject_id", "_s")
+    counts, bounded = _subject_counts(typed, valid_subjects, key)
+    j = left_join_unique(d, counts, "subject_id", "_s", small_is_bounded=bounded or None)
     m = F.when(F.col("_valid"), F.coalesce(F.col("_m"), F.lit(0))).cast("bigint")
     status = F.when(~F.col("_valid"), F.lit(INVALID)).otherwise(status_of(m, APPLIED))
     return j.select("request_id", "subject_id", "service", status.alias("status"),
@@ -124,12 +129,19 @@ def batch_actions(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def few_subjects(requests: DataFrame) -> bool:
+    """Whether the log names few enough subjects for per-subject tables to be broadcast; it
+    reads only the log, never the subscription table."""
+    return at_most(requests.select("subject_id").distinct(), BROADCAST_ROWS)
+
+
 def _apply_actions(typed: DataFrame, actions: DataFrame, key: str, personal: list[str],
-                   hash_times: Column | None = None) -> DataFrame:
+                   hash_times: Column | None = None, bounded: bool | None = None) -> DataFrame:
     """Drop rows whose subject has ``_drop``; hash the personal columns of the others that
     have an action (``hash_times`` times, default once). Rows with a NULL key are dropped."""
     cols = typed.columns
-    j = left_join_unique(typed.where(F.col(key).isNotNull()), actions, key, "subject_id")
+    j = left_join_unique(typed.where(F.col(key).isNotNull()), actions, key, "subject_id",
+                         small_is_bounded=bounded)
     j = j.where(~F.coalesce(F.col("_drop"), F.lit(False)))
     acted = F.col("subject_id").isNotNull()
     out = []
@@ -143,10 +155,14 @@ def _apply_actions(typed: DataFrame, actions: DataFrame, key: str, personal: lis
 
 
 def apply_request_batch(typed: DataFrame, requests: DataFrame, key: str = KEY,
-                        personal: list[str] = PERSONAL) -> DataFrame:
-    """The table after all valid requests of the log, judged against the input, in one pass."""
-    actions = batch_actions(request_batch_outcomes(typed, requests, key))
-    return _apply_actions(typed, actions, key, personal)
+                        personal: list[str] = PERSONAL,
+                        outcomes: DataFrame | None = None) -> DataFrame:
+    """The table after all valid requests of the log, judged against the input, in one pass.
+    ``outcomes`` (from ``request_batch_outcomes``, e.g. as written) saves recomputing them."""
+    if outcomes is None:
+        outcomes = request_batch_outcomes(typed, requests, key)
+    return _apply_actions(typed, batch_actions(outcomes), key, personal,
+                          bounded=few_subjects(requests) or None)
 
 
 def batch_conflict_rows(typed: DataFrame, requests: DataFrame, key: str = KEY) -> DataFrame:
@@ -167,7 +183,8 @@ def erasure_evidence(typed: DataFrame, requests: DataFrame, result: DataFrame |
     of them still hold one of its original personal values in clear."""
     outcomes = request_batch_outcomes(typed, requests, key)
     applied = outcomes.where(F.col("status") == APPLIED).select("request_id", "subject_id", "service")
-    result = result if result is not None else apply_request_batch(typed, requests, key, personal)
+    if result is None:
+        result = apply_request_batch(typed, requests, key, personal, outcomes)
     subjects = applied.select(F.col("subject_id").alias("_s")).distinct()
     side, _ = broadcast_if_small(subjects, BROADCAST_ROWS)
     original = typed.join(side, typed[key] == side["_s"], "left_semi").select(
@@ -210,13 +227,14 @@ def replay_request_log(typed: DataFrame, requests: DataFrame, key: str = KEY,
     digests are chained that many times), so the result does not depend on the order."""
     d = dedupe_deliveries(requests).where(is_valid_request())
     per_subject = _replay_subjects(d)
-    counts = _subject_counts(typed, per_subject.select("subject_id"), key)
+    counts, _ = _subject_counts(typed, per_subject.select("subject_id"), key)
     actions = (
         per_subject.join(counts, per_subject.subject_id == counts["_s"])
         .where(F.col("_m") == 1)
         .select("subject_id", F.col("_has_delete").alias("_drop"), "_hashes")
     )
-    return _apply_actions(typed, actions, key, personal, hash_times=F.col("_hashes"))
+    return _apply_actions(typed, actions, key, personal, hash_times=F.col("_hashes"),
+                          bounded=few_subjects(requests) or None)
 
 
 def replay_request_outcomes(typed: DataFrame, requests: DataFrame, key: str = KEY,
@@ -228,7 +246,7 @@ def replay_request_outcomes(typed: DataFrame, requests: DataFrame, key: str = KE
     per_subject = _replay_subjects(
         seq.where("_valid").withColumn("submitted_at", F.col(order))
     )
-    counts = _subject_counts(typed, per_subject.select("subject_id"), key)
+    counts, _ = _subject_counts(typed, per_subject.select("subject_id"), key)
     subj = per_subject.join(counts, per_subject.subject_id == counts["_s"], "left").select(
         F.col("subject_id").alias("_subj"),
         F.coalesce(F.col("_m"), F.lit(0)).alias("_m"),

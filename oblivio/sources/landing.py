@@ -7,12 +7,13 @@ cut into blocks of ``block_lines`` lines:
 
 1. one window per (file, block) gives each line its parity within the block, computed for both
    possible parities at the block start;
-2. a per-block summary (parity, last record start, header text) is small; a window over the
-   blocks of a file gives each block its real starting parity and the last record start before it;
+2. a per-block summary (parity, last record start for either starting parity, header text)
+   comes from plain aggregates, which combine before their shuffle; a window over the blocks of
+   a file gives each block its real starting parity and the last record start before it;
 3. the summary joins back on (file, block), which is how the lines are already partitioned.
 
-Single-line records need nothing more. Only lines of records that span several lines are grouped
-on (file, first line) and joined with LF. Fields are split by ``from_csv`` with the file's
+Lines are then grouped on (file, first line of their record) and joined with LF, one shuffle
+whose keys are nearly unique, so no record group is large unless a quote is never closed. Fields are split by ``from_csv`` with the file's
 delimiter (';' when the header holds one, else ','), so parsing stays in the JVM.
 
 Dialect (RFC 4180): a leading byte-order mark on line 1 and a line-final CR are dropped; doubled
@@ -38,7 +39,9 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop a line-final CR everywhere and a byte-order mark at the start of line 1."""
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, r"\A\x{FEFF}", "")).otherwise(text)
-    return lines.select("file_path", "line_no", text.alias("text"))
+    return lines.where(F.col("file_path").isNotNull()).select(
+        "file_path", "line_no", text.alias("text")
+    )
 
 
 def base_name(path: Column) -> Column:
@@ -62,27 +65,50 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         "line_no",
         "text",
         (quotes % 2).cast("int").alias("odd"),
-        F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("block"),
+        # Never NULL, so the join on it adds no filter and both uses of the lines share one
+        # shuffle.
+        F.coalesce(F.expr(f"(line_no - 1) div {int(block_lines)}"), F.lit(0)).alias("block"),
     )
     in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
     pre = F.coalesce(F.sum("odd").over(in_block.rowsBetween(_U, -1)), F.lit(0))
-    lined = lined.withColumn("pre", pre)
     non_empty = F.col("text") != ""
-    starts0 = non_empty & (F.col("pre") % 2 == 0)
-    starts1 = non_empty & (F.col("pre") % 2 == 1)
     upto = in_block.rowsBetween(_U, 0)
-    lined = lined.select(
+    windowed = lined.withColumn("pre", pre).select(
         "*",
-        F.max(F.when(starts0, F.col("line_no"))).over(upto).alias("last0"),
-        F.max(F.when(starts1, F.col("line_no"))).over(upto).alias("last1"),
+        F.max(F.when(non_empty & (F.col("pre") % 2 == 0), F.col("line_no"))).over(upto).alias("last0"),
+        F.max(F.when(non_empty & (F.col("pre") % 2 == 1), F.col("line_no"))).over(upto).alias("last1"),
     )
 
-    blocks = lined.groupBy("file_path", "block").agg(
+    # Per-block summary without the window: parity, last non-empty line, header, and the last
+    # two lines with an odd quote count (rare: they open or close a multi-line field). With T the
+    # block parity, N its last non-empty line and O, O2 its last two odd lines, the last record
+    # start for a starting parity equal to T is N when N > O, else O2; for the other parity it
+    # is O.
+    summary = lined.groupBy("file_path", "block").agg(
         (F.sum("odd") % 2).alias("par"),
-        F.max(F.when(starts0, F.col("line_no"))).alias("ls0"),
-        F.max(F.when(starts1, F.col("line_no"))).alias("ls1"),
+        F.max(F.when(non_empty, F.col("line_no"))).alias("n_last"),
         F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("header0"),
     )
+    by_line = Window.partitionBy("file_path", "block").orderBy(F.col("line_no").desc())
+    odd_tail = (
+        lined.where(F.col("odd") == 1)
+        .select("file_path", "block", "line_no", F.row_number().over(by_line).alias("rn"))
+        .where(F.col("rn") <= 2)
+        .groupBy("file_path", "block")
+        .agg(
+            F.max(F.when(F.col("rn") == 1, F.col("line_no"))).alias("o1"),
+            F.max(F.when(F.col("rn") == 2, F.col("line_no"))).alias("o2"),
+        )
+    )
+    blocks = summary.join(odd_tail, ["file_path", "block"], "left")
+    same = F.when(F.col("n_last") > F.coalesce(F.col("o1"), F.lit(-1)), F.col("n_last")).otherwise(
+        F.col("o2")
+    )
+    blocks = blocks.select(
+        "file_path", "block", "par", "header0",
+        F.when(F.col("par") == 0, same).otherwise(F.col("o1")).alias("ls0"),
+        F.when(F.col("par") == 1, same).otherwise(F.col("o1")).alias("ls1"),
+    )
     per_file = Window.partitionBy("file_path").orderBy("block")
     blocks = blocks.withColumn(
         "carry", F.coalesce(F.sum("par").over(per_file.rowsBetween(_U, -1)), F.lit(0)) % 2
@@ -95,9 +121,8 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         F.max("header0").over(Window.partitionBy("file_path")).alias("header"),
     )
 
-    joined = lined.join(blocks, ["file_path", "block"])
+    joined = windowed.join(blocks, ["file_path", "block"])
     in_quote = (F.col("pre") + F.col("carry")) % 2 == 1
-    ends_in_quote = (F.col("pre") + F.col("odd") + F.col("carry")) % 2 == 1
     local_start = F.when(F.col("carry") == 0, F.col("last0")).otherwise(F.col("last1"))
     marked = joined.select(
         "file_path",
@@ -105,16 +130,11 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         "text",
         "header",
         in_quote.alias("in_quote"),
-        ends_in_quote.alias("ends_in_quote"),
         F.coalesce(local_start, F.col("prev_start")).alias("rec_start"),
     ).filter(F.col("in_quote") | (F.col("text") != ""))
 
-    single = marked.filter(~F.col("in_quote") & ~F.col("ends_in_quote")).select(
-        "file_path", "line_no", F.col("text").alias("record"), "header"
-    )
-    multi = (
-        marked.filter(F.col("in_quote") | F.col("ends_in_quote"))
-        .groupBy("file_path", "rec_start")
+    return (
+        marked.groupBy("file_path", "rec_start")
         .agg(
             F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
             F.max("header").alias("header"),
@@ -126,7 +146,6 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
             "header",
         )
     )
-    return single.unionByName(multi)
 
 
 def split_fields(records: DataFrame, width: int = 5, delimiter: Column | str | None = None) -> DataFrame:

@@ -144,9 +144,8 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
             F.max(F.col("service") == "delete").alias("_drop"),
             F.count(F.when(F.col("service") == "hasher", 1)).alias("_hashes"),
         )
-        counts = count_keys(current, per_subject, key, "subject_id").withColumnRenamed(
-            "subject_id", "_s"
-        )
+        counts, _ = count_keys(current, per_subject, key, "subject_id")
+        counts = counts.withColumnRenamed("subject_id", "_s")
         actions = per_subject.join(counts, per_subject.subject_id == counts["_s"]).where(
             F.col("n") == 1
         ).select("subject_id", "_drop", "_hashes")
