@@ -351,6 +351,7 @@ WHERE coalesce(service IN ('delete', 'hasher'), false) AND subject_id IS NOT NUL
 GROUP BY 1, 2"""
 
 REFERENCE_SQL.update({
+    "daily_request_counts": DAILY_REQUEST_COUNTS_SQL,
     "stream_request_intake": STREAM_REQUEST_INTAKE_SQL,
     "stream_daily_request_counts": DAILY_REQUEST_COUNTS_SQL,
     # The final table of an in-order replay does not depend on the order of requests.
