@@ -1,7 +1,7 @@
 """The typed view: raw text columns converted to their declared types.
 
-A row with a value that cannot be converted becomes NULL in every declared column, as the
-reference CSV reading did; the row count never changes. Integer keys must be ASCII
+A row with a value that cannot be converted becomes NULL in every declared column, as Spark's
+permissive CSV reading of a typed schema used to do; the row count never changes. Integer keys must be ASCII
 ``[+-]?digits`` within the type's range; a ``dd/MM/yyyy`` timestamp must name a real calendar day.
 Everything stays a single projection, so it fuses into the scan's code-generated stage and
 column pruning still reaches the scan.

@@ -1,4 +1,4 @@
-"""Golden cases from the worked examples of the original job, and CSV edge cases.
+"""Golden cases on a four-row sample table, and CSV edge cases.
 
 The customer rows below are made up for the tests."""
 
