@@ -23,8 +23,14 @@ def at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    if at_most(df, rows):
+def broadcast_rows(rows: int | None = None) -> int:
+    """The bound in effect: ``rows`` when given, else the module's ``BROADCAST_ROWS`` as it is
+    when called (so a job can lower it, e.g. to exercise the shuffle paths)."""
+    return BROADCAST_ROWS if rows is None else rows
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None = None) -> tuple[DataFrame, bool]:
+    if at_most(df, broadcast_rows(rows)):
         return F.broadcast(df), True
     return df, False
 
@@ -39,7 +45,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def left_join_unique(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                     rows: int = BROADCAST_ROWS, small_is_bounded: bool | None = None) -> DataFrame:
+                     rows: int | None = None, small_is_bounded: bool | None = None) -> DataFrame:
     """``big`` left-joined with ``small``, whose keys are unique.
 
     Broadcasts ``small`` when its size is known to be bounded (``small_is_bounded``) or checked;
@@ -48,7 +54,7 @@ def left_join_unique(big: DataFrame, small: DataFrame, big_key: str, small_key:
     salt, so every big row still meets its match.
     """
     if small_is_bounded is None:
-        small_is_bounded = at_most(small, rows)
+        small_is_bounded = at_most(small, broadcast_rows(rows))
     if small_is_bounded:
         side = F.broadcast(small)
         return big.join(side, big[big_key] == side[small_key], "left")
@@ -75,7 +81,7 @@ def left_join_unique(big: DataFrame, small: DataFrame, big_key: str, small_key:
 
 
 def semi_join_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
-                   rows: int = BROADCAST_ROWS) -> DataFrame | None:
+                   rows: int | None = None) -> DataFrame | None:
     """Rows of ``big`` whose key is in ``keys``, filtered map-side when ``keys`` is small;
     ``None`` when it is not (callers aggregate first instead)."""
     side, small_enough = broadcast_if_small(keys.select(F.col(key).alias("_k")).distinct(), rows)
@@ -85,7 +91,7 @@ def semi_join_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
 
 
 def count_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
-               rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+               rows: int | None = None) -> tuple[DataFrame, bool]:
     """``(key, n)``: rows of ``big`` per key of ``keys`` that occurs in it, and whether that
     result is bounded by ``rows`` (it has at most one row per key of ``keys``).
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oblivio.operators.joins import BROADCAST_ROWS
+from oblivio.operators.joins import broadcast_rows
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA
 
 KEY = SUBSCRIPTION_SCHEMA.key
@@ -73,7 +73,7 @@ def approx_presence(typed: DataFrame, subject_ids: DataFrame, key: str = KEY,
     expected = typed.agg(F.approx_count_distinct(key, 0.02)).first()[0] or 1
     bits, hashes = bloom_parameters(int(expected * 1.1) + 1, fpp)
     words = bloom_filter(typed, key, bits, hashes)
-    if bits // 64 + 1 <= BROADCAST_ROWS:
+    if bits // 64 + 1 <= broadcast_rows():
         words = F.broadcast(words)
     ids = subject_ids.select(F.col(id_col).alias("subject_id")).where(
         F.col("subject_id").isNotNull()

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from oblivio.functions.digests import md5_repeated, md5_text
 from oblivio.functions.paths import lies_inside, strip_trailing_slashes
 from oblivio.operators.joins import (
-    BROADCAST_ROWS,
     at_most,
     broadcast_if_small,
+    broadcast_rows,
     count_keys,
     left_join_unique,
 )
@@ -132,7 +132,7 @@ def batch_actions(outcomes: DataFrame) -> DataFrame:
 def few_subjects(requests: DataFrame) -> bool:
     """Whether the log names few enough subjects for per-subject tables to be broadcast; it
     reads only the log, never the subscription table."""
-    return at_most(requests.select("subject_id").distinct(), BROADCAST_ROWS)
+    return at_most(requests.select("subject_id").distinct(), broadcast_rows())
 
 
 def _apply_actions(typed: DataFrame, actions: DataFrame, key: str, personal: list[str],
@@ -172,7 +172,7 @@ def batch_conflict_rows(typed: DataFrame, requests: DataFrame, key: str = KEY) -
         .where(F.col("status") == NOT_UNIQUE)
         .select("request_id", F.col("subject_id").alias("_s"), "match_count")
     )
-    side, _ = broadcast_if_small(refused, BROADCAST_ROWS)
+    side, _ = broadcast_if_small(refused)
     j = typed.join(side, typed[key] == side["_s"])
     return j.select("request_id", "match_count", *typed.columns)
 
@@ -186,7 +186,7 @@ def erasure_evidence(typed: DataFrame, requests: DataFrame, result: DataFrame |
     if result is None:
         result = apply_request_batch(typed, requests, key, personal, outcomes)
     subjects = applied.select(F.col("subject_id").alias("_s")).distinct()
-    side, _ = broadcast_if_small(subjects, BROADCAST_ROWS)
+    side, _ = broadcast_if_small(subjects)
     original = typed.join(side, typed[key] == side["_s"], "left_semi").select(
         F.col(key).alias("_o"), *[F.col(c).alias(f"_o_{c}") for c in personal]
     )
