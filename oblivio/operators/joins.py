@@ -44,42 +44,50 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     return [k for k in (row[0] if row else []) if k is not None]
 
 
-def left_join_unique(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                     rows: int | None = None, small_is_bounded: bool | None = None) -> DataFrame:
-    """``big`` left-joined with ``small``, whose keys are unique.
-
-    Broadcasts ``small`` when its size is known to be bounded (``small_is_bounded``) or checked;
-    otherwise shuffles both sides with the big side's hot keys salted: a hot key's rows are
-    spread over ``SALTS`` tasks, and the small side's row for it (if any) is copied once per
-    salt, so every big row still meets its match.
+def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                   how: str = "left", rows: int | None = None,
+                   small_is_bounded: bool | None = None) -> DataFrame:
+    """``big`` joined with ``small`` on ``big_key == small_key`` (``how`` is left, inner or
+    left_semi).
+
+    Broadcasts ``small`` when its size is known to be bounded (``small_is_bounded``) or checked.
+    Otherwise both sides shuffle, with the big side's hot keys salted: each of a hot key's rows
+    goes to one of ``SALTS`` tasks, and each small row for a hot key is copied once per salt, so
+    every pair still meets exactly once.
     """
     if small_is_bounded is None:
         small_is_bounded = at_most(small, broadcast_rows(rows))
     if small_is_bounded:
         side = F.broadcast(small)
-        return big.join(side, big[big_key] == side[small_key], "left")
+        return big.join(side, big[big_key] == side[small_key], how)
     hot = hot_keys(big, big_key)
     if not hot:
-        return big.join(small, big[big_key] == small[small_key], "left")
-    is_hot = F.col(big_key).isin(hot)
+        return big.join(small, big[big_key] == small[small_key], how)
     salted_big = big.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(SALTS))).otherwise(0)
+        "_salt",
+        F.when(F.col(big_key).isin(hot), F.pmod(F.xxhash64(*big.columns), F.lit(SALTS))).otherwise(0),
     )
-    small_hot = F.col(small_key).isin(hot)
     salted_small = small.withColumn(
         "_salt_s",
         F.explode(
-            F.when(small_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+            F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1)))
+            .otherwise(F.array(F.lit(0)))
         ),
     )
     joined = salted_big.join(
         salted_small,
         (salted_big[big_key] == salted_small[small_key]) & (F.col("_salt") == F.col("_salt_s")),
-        "left",
+        how,
     )
     return joined.drop("_salt", "_salt_s")
 
 
+def left_join_unique(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                     rows: int | None = None, small_is_bounded: bool | None = None) -> DataFrame:
+    """``big`` left-joined with ``small``, whose keys are unique (see ``skew_safe_join``)."""
+    return skew_safe_join(big, small, big_key, small_key, "left", rows, small_is_bounded)
+
+
 def semi_join_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
                    rows: int | None = None) -> DataFrame | None:
     """Rows of ``big`` whose key is in ``keys``, filtered map-side when ``keys`` is small;

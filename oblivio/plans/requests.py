@@ -22,10 +22,10 @@ from oblivio.functions.digests import md5_repeated, md5_text
 from oblivio.functions.paths import lies_inside, strip_trailing_slashes
 from oblivio.operators.joins import (
     at_most,
-    broadcast_if_small,
     broadcast_rows,
     count_keys,
     left_join_unique,
+    skew_safe_join,
 )
 from oblivio.operators.sequence import with_sequence
 from oblivio.operators.subjects import (
@@ -172,8 +172,7 @@ def batch_conflict_rows(typed: DataFrame, requests: DataFrame, key: str = KEY) -
         .where(F.col("status") == NOT_UNIQUE)
         .select("request_id", F.col("subject_id").alias("_s"), "match_count")
     )
-    side, _ = broadcast_if_small(refused)
-    j = typed.join(side, typed[key] == side["_s"])
+    j = skew_safe_join(typed, refused, key, "_s", "inner")
     return j.select("request_id", "match_count", *typed.columns)
 
 
@@ -186,11 +185,12 @@ def erasure_evidence(typed: DataFrame, requests: DataFrame, result: DataFrame |
     if result is None:
         result = apply_request_batch(typed, requests, key, personal, outcomes)
     subjects = applied.select(F.col("subject_id").alias("_s")).distinct()
-    side, _ = broadcast_if_small(subjects)
-    original = typed.join(side, typed[key] == side["_s"], "left_semi").select(
+    bounded = few_subjects(requests) or None
+    original = skew_safe_join(typed, subjects, key, "_s", "left_semi",
+                              small_is_bounded=bounded).select(
         F.col(key).alias("_o"), *[F.col(c).alias(f"_o_{c}") for c in personal]
     )
-    left = result.join(side, result[key] == side["_s"], "left_semi")
+    left = skew_safe_join(result, subjects, key, "_s", "left_semi", small_is_bounded=bounded)
     cmp = left.join(original, left[key] == original["_o"], "left")
     clear = None
     for c in personal:
