@@ -24,6 +24,8 @@ with NULL and extra fields dropped, and the field count is kept so callers can r
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,3 +209,56 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def comma_schema_header(names: list[str] | None = None) -> str:
     return ",".join(names or SUBSCRIPTION_SCHEMA.names)
+
+
+def relative_path(absolute: Column, root_uri: str) -> Column:
+    """``absolute`` relative to ``root_uri``; scheme and authority are ignored, since Spark and
+    Hadoop spell them in more than one way."""
+    prefix = urlsplit(root_uri).path.rstrip("/") + "/"
+    path = F.regexp_replace(absolute, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(
+        absolute
+    )
+
+
+def text_lines(reader_output: DataFrame) -> DataFrame:
+    """``(_abs, _start, _mid, line)`` from a text scan: file, split start, a per-task increasing
+    id and the line. Kept apart so batch and streaming scans share the numbering."""
+    return reader_output.select(
+        F.col("_metadata.file_path").alias("_abs"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
+    """Exact 1-based line numbers for lines read by Spark's splittable text source.
+
+    A split's lines come in order within one task, where ``monotonically_increasing_id`` is
+    consecutive, so a line's index in its split is its id minus the split's smallest id. A small
+    table with one row per split gives each split its offset in the file (a window over the
+    splits of each file). No task ever holds a whole file."""
+    splits = raw.groupBy("_abs", "_start").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    )
+    in_file = Window.partitionBy("_abs").orderBy("_start").rowsBetween(_U, -1)
+    splits = splits.select(
+        "_abs", "_start", "_first", F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_off")
+    )
+    numbered = raw.join(splits, ["_abs", "_start"])
+    return numbered.select(
+        relative_path(F.col("_abs"), root_uri).alias("file_path"),
+        (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
+def read_landed_lines(spark, root: str) -> DataFrame:
+    """Files below ``root`` (any depth) as a line table ``(file_path, line_no, line)``, split
+    only at LF so a CR stays in its line; ``file_path`` is relative to ``root``. Files whose
+    names start with '_' or '.' are skipped by Spark."""
+    from oblivio.sources import fs
+
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    return number_lines(text_lines(reader), fs.qualify(spark, root))

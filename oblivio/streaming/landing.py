@@ -1,51 +1,40 @@
 """Landed subscription files as a file stream: each file loaded once, as it lands.
 
 Spark's file source records in its checkpoint which files each micro-batch took, so a restart
-neither reloads nor skips a file. A file is read whole (``wholetext``) because line numbers are
-part of the lineage a record keeps; its lines then go through the same record parser and checks
-as the batch ingest. Each batch writes its records under ``epoch=<batch id>`` in overwrite mode,
-partitioned by outcome (loaded rows, and rejects for the quarantine), so a replayed batch
+neither reloads nor skips a file. Files are read with the splittable text source; exact line
+numbers come from the split each line was read in (``oblivio.sources.landing.number_lines``), so
+a very large file is spread over many tasks. The lines then go through the same record parser and
+checks as the batch ingest. Each batch writes its records under ``epoch=<batch id>`` in overwrite
+mode, partitioned by outcome (loaded rows, and rejects for the quarantine), so a replayed batch
 replaces its own output.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from oblivio.plans.ingest import landing_outcomes
 from oblivio.sources import fs
+from oblivio.sources.landing import number_lines
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA, DeclaredSchema
 
 
 def landed_file_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Files below ``root`` (any depth) as a stream of ``(_abs, value)``: absolute path and whole
-    text. Names starting with '_' or '.' are skipped by Spark."""
+    """Lines of the files below ``root`` (any depth) as a stream, split only at LF, with the
+    file and split they came from. Names starting with '_' or '.' are skipped by Spark."""
     reader = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
     )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(root).select(F.col("_metadata.file_path").alias("_abs"), F.col("value"))
-
-
-def lines_of(files: DataFrame, root_uri: str) -> DataFrame:
-    """One row per physical line: ``file_path`` relative to ``root_uri``, 1-based ``line_no``,
-    ``line`` without its LF. Paths are compared without scheme and authority, which Spark and
-    Hadoop spell in more than one way."""
-    prefix = urlsplit(root_uri).path.rstrip("/") + "/"
-    path = F.regexp_replace(F.col("_abs"), r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    rel = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(
-        F.col("_abs")
-    )
-    exploded = files.select(rel.alias("file_path"), F.posexplode(F.split("value", "\n", -1)))
-    return exploded.select(
-        "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line")
+    return reader.load(root).select(
+        F.col("_metadata.file_path").alias("_abs"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("value"),
     )
 
 
@@ -54,14 +43,19 @@ def start_landing_ingest(spark: SparkSession, root: str, output: str, checkpoint
                          files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     root_uri = fs.qualify(spark, root)
-    files = landed_file_stream(spark, root, files_per_trigger)
+    stream = landed_file_stream(spark, root, files_per_trigger)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        landing_outcomes(lines_of(df, root_uri), schema).write.mode("overwrite").partitionBy(
-            "outcome"
-        ).parquet(f"{output}/epoch={epoch_id}")
-
-    writer = files.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+        raw = df.select(
+            "_abs", "_start", F.monotonically_increasing_id().alias("_mid"),
+            F.col("value").alias("line"),
+        )
+        lines = number_lines(raw, root_uri)
+        landing_outcomes(lines, schema).write.mode("overwrite").partitionBy("outcome").parquet(
+            f"{output}/epoch={epoch_id}"
+        )
+
+    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

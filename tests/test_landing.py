@@ -119,3 +119,28 @@ def test_by_name_binding(spark):
     assert loaded == [(1, "N", "P", "A", "01/02/2020", "a.csv", 2),
                       (2, "N2", "P2", 'x; "y"\nz', "01/02/2020", "b.csv", 2),
                       (99999999999, "N3", "P3", "A3", "01/02/2020", "b.csv", 4)]
+
+
+def test_split_reading_gives_exact_line_numbers(spark, small, workdir):
+    import os
+
+    lines, raw = lines_of(spark, small)
+    for fp, ls in ref.files_of(raw).items():
+        path = os.path.join(workdir, "landing", fp)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(ls))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = landing.read_landed_lines(spark, os.path.join(workdir, "landing"))
+        got_rows = collections.Counter(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    visible = collections.Counter(
+        (fp, no, line) for fp, no, line in raw
+        if not fp.rsplit("/", 1)[-1].startswith(("_", "."))
+    )
+    # A leading byte-order mark is consumed by the reader; the parser drops it either way.
+    strip = lambda c: collections.Counter({(f, n, l.lstrip("\ufeff") if n == 1 else l): k for (f, n, l), k in c.items()})
+    assert strip(got_rows) == strip(visible)
