@@ -1,6 +1,5 @@
 """Physical plans: the service transforms stay one scan with no shuffle and no Python."""
 
-from pyspark.sql import functions as F
 
 from oblivio.operators import subjects
 from oblivio.plans.queries import typed_subscriptions
