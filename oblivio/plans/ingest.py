@@ -46,8 +46,7 @@ def file_header_report(lines: DataFrame, names: list[str] = NAMES) -> DataFrame:
 def data_records(lines: DataFrame, width: int = 5, delimiter: str | None = None,
                  block_lines: int = landing.BLOCK_LINES) -> DataFrame:
     """Records after each file's header, split into fields."""
-    recs = landing.assemble_records(lines, block_lines).where(F.col("line_no") > 1)
-    return landing.split_fields(recs, width, delimiter)
+    return landing.records_after_header(lines, width, delimiter, block_lines)
 
 
 def scan_landed_raw(lines: DataFrame, names: list[str] = NAMES) -> DataFrame:

@@ -68,8 +68,19 @@ def csv_scan_text(spark: SparkSession, path: str | list[str], schema: DeclaredSc
 
 def csv_scan_typed(spark: SparkSession, path: str | list[str],
                    schema: DeclaredSchema = SUBSCRIPTION_SCHEMA, sep: str = ",",
-                   multi_line: bool = True, check_header: bool = True) -> DataFrame:
-    """Typed scan under a declared schema (any of the four forms)."""
+                   multi_line: bool = True, check_header: bool = True,
+                   split: bool | str = "auto") -> DataFrame:
+    """Typed scan under a declared schema (any of the four forms).
+
+    ``split`` chooses the reader for quoted line breaks: Spark's ``multiLine`` reader reads each
+    file in one task; the split reader (``csv_split``) spreads large files over many tasks at
+    the cost of two shuffles. ``"auto"`` takes the split reader when some file is more than twice
+    Spark's split size."""
+    if multi_line and isinstance(path, str):
+        from oblivio.sources import csv_split
+
+        if split is True or (split == "auto" and csv_split.should_split(spark, path)):
+            return csv_split.csv_scan_split(spark, path, schema, sep, check_header)
     return typed_view(csv_scan_text(spark, path, schema, sep, multi_line, check_header), schema)
 
 

@@ -1,0 +1,67 @@
+"""A CSV scan that splits large files across tasks, quoted line breaks included.
+
+Spark's ``multiLine`` CSV reader cannot split a file, so one file holding a large share of a
+table becomes one task. Here the files are read as lines with the splittable text source, lines
+get exact numbers per split, records are reassembled from quote parity (``landing``), and fields
+are split by ``from_csv``. Each file's first record is its header; with ``check_header`` a file
+whose header is not the declared names in order fails the scan when its rows are read, before a
+job writes anything.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oblivio.operators.typed import typed_view
+from oblivio.sources import fs, landing
+from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA, DeclaredSchema
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the largest visible file below ``path`` (names starting with '_' or '.' are
+    skipped, as Spark's readers do)."""
+    jfs, q = fs._hadoop(spark, path)
+    if not jfs.exists(q):
+        return 0
+    biggest = 0
+    it = jfs.listFiles(q, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if not name.startswith(("_", ".")):
+            biggest = max(biggest, int(st.getLen()))
+    return biggest
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """Spark's split size for file scans, as Spark itself parses the setting."""
+    return int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+
+
+def should_split(spark: SparkSession, path: str) -> bool:
+    """True when some file is more than twice Spark's split size."""
+    return largest_file_bytes(spark, path) > 2 * split_bytes(spark)
+
+
+def csv_scan_split_text(spark: SparkSession, path: str, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,
+                        sep: str = ",", check_header: bool = True) -> DataFrame:
+    """The declared columns as text, bound by position, from files split across tasks."""
+    lines = landing.read_landed_lines(spark, path)
+    records = landing.records_after_header(lines, len(schema.names), sep)
+    values = landing.bind_by_position(records, schema.names)
+    if check_header:
+        expected = sep.join(schema.names)
+        ok = F.col("header") == F.lit(expected)
+        failure = F.raise_error(F.concat(F.lit("CSV header does not match the declared columns: "),
+                                         F.col("file_path")))
+        first = schema.names[0]
+        values = [F.when(ok, F.col("fields")[0]).otherwise(failure.cast("string")).alias(first),
+                  *values[1:]]
+    return records.select(*values)
+
+
+def csv_scan_split(spark: SparkSession, path: str, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,
+                   sep: str = ",", check_header: bool = True) -> DataFrame:
+    """Typed scan under a declared schema, splitting large files across tasks."""
+    return typed_view(csv_scan_split_text(spark, path, schema, sep, check_header), schema)

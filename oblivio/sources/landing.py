@@ -170,6 +170,13 @@ def split_fields(records: DataFrame, width: int = 5, delimiter: Column | str | N
     )
 
 
+def records_after_header(lines: DataFrame, width: int = 5, delimiter: str | None = None,
+                         block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Records after each file's header (first line), split into ``width`` fields."""
+    recs = assemble_records(lines, block_lines).where(F.col("line_no") > 1)
+    return split_fields(recs, width, delimiter)
+
+
 def header_names(header: Column) -> Column:
     return F.split(header, header_delimiter(header))
 

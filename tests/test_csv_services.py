@@ -200,3 +200,30 @@ def test_schema_forms():
 
 def test_outcome_type():
     assert RequestOutcome(1, "delete", "applied", 1, 0).conflicts is None
+
+
+def test_split_reader_matches_spark_reader(spark, workdir):
+    from oblivio.sources.csv_split import csv_scan_split
+
+    text = (HEADER + '\n1,"  padded  ","a ""quoted"" name","12, rue X\nline two",""\n'
+            + "\n".join(f"{i},n{i},p{i},\"a{i}\nb\",d" for i in range(2, 400)) + "\ntest,x,x,x,x\n,k,l,m,n\n")
+    src = table(workdir, text)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        split = rows(csv_scan_split(spark, src))
+        auto = rows(csv_scan_typed(spark, src))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert split == rows(csv_scan_typed(spark, src, split=False)) == auto
+    out = os.path.join(workdir, "out")
+    o = run_request(spark, "hasher", 7, src, out)
+    assert o.status == "applied" and o.null_key_rows == 2
+
+
+def test_split_reader_rejects_swapped_header(spark, workdir):
+    from oblivio.sources.csv_split import csv_scan_split
+
+    src = table(workdir, "IdentifiantClient,DateDeSouscription,Prenom,Adresse,Nom\n2,d,p,a,n\n")
+    with pytest.raises(Exception):
+        csv_scan_split(spark, src).collect()
