@@ -357,3 +357,146 @@ REFERENCE_SQL.update({
     # The final table of an in-order replay does not depend on the order of requests.
     "stream_request_apply": REPLAY_REQUEST_LOG_SQL,
 })
+
+# Landed files: lines cleaned (final CR, byte-order mark on line 1), quote parity along each
+# file, records from the lines between record starts, fields split by delimiter with quoted
+# fields unquoted; an empty unquoted field is NULL, and a quote inside an unquoted field is kept.
+LANDED = r"""
+clean_lines AS (
+  SELECT file_path, line_no,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '')
+              ELSE regexp_replace(line, '\r$', '') END AS text
+  FROM subscription_lines
+),
+parity AS (
+  SELECT *, coalesce(sum((length(text) - length(replace(text, '"', ''))) % 2) OVER (
+              PARTITION BY file_path ORDER BY line_no
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 AS in_quote
+  FROM clean_lines
+),
+starts AS (
+  SELECT *, max(CASE WHEN in_quote = 0 AND text <> '' THEN line_no END) OVER (
+              PARTITION BY file_path ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS rec_start
+  FROM parity WHERE in_quote = 1 OR text <> ''
+),
+headers AS (
+  SELECT file_path, text AS header, CASE WHEN contains(text, ';') THEN ';' ELSE ',' END AS delim
+  FROM clean_lines WHERE line_no = 1
+),
+records AS (
+  SELECT s.file_path, s.rec_start AS line_no, string_agg(s.text, chr(10) ORDER BY s.line_no) AS record,
+         any_value(h.header) AS header, any_value(h.delim) AS delim
+  FROM starts s JOIN headers h USING (file_path)
+  WHERE s.rec_start > 1
+  GROUP BY s.file_path, s.rec_start
+),
+split AS (
+  SELECT *, list_transform(
+           regexp_extract_all(delim || record, '[' || delim || ']("(?:[^"]|"")*"|[^' || delim || ']*)', 1),
+           lambda f: CASE WHEN f = '' THEN NULL
+                     WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"')
+                     ELSE f END) AS fields,
+         CASE WHEN delim = ';' THEN string_split(header, ';') ELSE string_split(header, ',') END AS names
+  FROM records
+),
+split_comma AS (
+  SELECT *, list_transform(
+           regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN f = '' THEN NULL
+                     WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"')
+                     ELSE f END) AS fields
+  FROM records
+)"""
+
+COMMA_HEADER = "'IdentifiantClient,Nom,Prenom,Adresse,DateDeSouscription'"
+NAMES_MATCH = ("coalesce(list_sort(names) = ['Adresse', 'DateDeSouscription', 'IdentifiantClient', "
+               "'Nom', 'Prenom'], false)")
+VALID_KEY = "(regexp_full_match({k}, '[+-]?[0-9]+') AND TRY_CAST({k} AS BIGINT) IS NOT NULL)"
+BY_NAME = ", ".join(f"fields[list_position(names, '{n}')] AS {n}" for n in
+                    ["IdentifiantClient", "Nom", "Prenom", "Adresse", "DateDeSouscription"])
+POSITIONAL = ("fields[1] AS IdentifiantClient, fields[2] AS Nom, fields[3] AS Prenom, "
+              "fields[4] AS Adresse, fields[5] AS DateDeSouscription")
+
+CSV_SCAN_RAW_SQL = f"""WITH {LANDED}
+SELECT {POSITIONAL} FROM split
+WHERE ends_with(file_path, '.csv') AND header = {COMMA_HEADER}"""
+
+CSV_SCAN_DIRECTORY_SQL = f"""WITH {LANDED}
+SELECT {POSITIONAL} FROM split_comma
+WHERE NOT starts_with(regexp_extract(file_path, '[^/]*$'), '_')
+  AND NOT starts_with(regexp_extract(file_path, '[^/]*$'), '.')"""
+
+CSV_SCAN_JSON_SCHEMA_SQL = f"""WITH {LANDED},
+raw AS ({CSV_SCAN_RAW_SQL.split(f"WITH {LANDED}", 1)[1]}),
+subscriptions AS (SELECT * FROM raw),
+{TYPED}
+SELECT * FROM typed"""
+
+CSV_SCAN_STRUCT_SQL = f"""WITH {LANDED},
+raw AS ({CSV_SCAN_RAW_SQL.split(f"WITH {LANDED}", 1)[1]}),
+conv AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(IdentifiantClient, '[+-]?[0-9]+')
+         THEN TRY_CAST(IdentifiantClient AS INTEGER) END AS k,
+    CASE WHEN regexp_full_match(DateDeSouscription, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+         THEN try_strptime(DateDeSouscription, '%d/%m/%Y') END AS d
+  FROM raw
+),
+flagged AS (
+  SELECT *, (IdentifiantClient IS NOT NULL AND k IS NULL)
+            OR (DateDeSouscription IS NOT NULL AND d IS NULL) AS bad FROM conv
+)
+SELECT CASE WHEN bad THEN NULL ELSE k END AS IdentifiantClient,
+       CASE WHEN bad THEN NULL ELSE Nom END AS Nom,
+       CASE WHEN bad THEN NULL ELSE Prenom END AS Prenom,
+       CASE WHEN bad THEN NULL ELSE Adresse END AS Adresse,
+       CASE WHEN bad THEN NULL ELSE d END AS DateDeSouscription
+FROM flagged"""
+
+CSV_SCAN_BY_NAME_SQL = f"""WITH {LANDED},
+bound AS (
+  SELECT {BY_NAME} FROM split
+  WHERE ends_with(file_path, '.csv') AND delim = ';' AND {NAMES_MATCH}
+),
+conv AS (
+  SELECT *, CASE WHEN regexp_full_match(IdentifiantClient, '[+-]?[0-9]+')
+                 THEN TRY_CAST(IdentifiantClient AS INTEGER) END AS k
+  FROM bound
+)
+SELECT CASE WHEN bad THEN NULL ELSE k END AS IdentifiantClient,
+       CASE WHEN bad THEN NULL ELSE Nom END AS Nom,
+       CASE WHEN bad THEN NULL ELSE Prenom END AS Prenom,
+       CASE WHEN bad THEN NULL ELSE Adresse END AS Adresse,
+       CASE WHEN bad THEN NULL ELSE DateDeSouscription END AS DateDeSouscription
+FROM (SELECT *, IdentifiantClient IS NOT NULL AND k IS NULL AS bad FROM conv)"""
+
+LOADABLE = f"""
+loadable AS (
+  SELECT file_path, line_no, len(fields) AS n_fields, {BY_NAME} FROM split
+  WHERE ends_with(file_path, '.csv') AND {NAMES_MATCH}
+),
+judged_records AS (
+  SELECT *, CASE WHEN n_fields <> 5 THEN 'field_count'
+                 WHEN IdentifiantClient IS NOT NULL AND IdentifiantClient <> ''
+                      AND NOT {VALID_KEY.format(k='IdentifiantClient')} THEN 'bad_key' END AS reason
+  FROM loadable
+)"""
+
+LANDING_REJECT_REPORT_SQL = f"""WITH {LANDED}, {LOADABLE}
+SELECT file_path, line_no, reason FROM judged_records WHERE reason IS NOT NULL"""
+
+INGEST_LANDING_FILES_SQL = f"""WITH {LANDED}, {LOADABLE}
+SELECT CASE WHEN IdentifiantClient <> '' THEN TRY_CAST(IdentifiantClient AS BIGINT) END AS IdentifiantClient,
+       Nom, Prenom, Adresse, DateDeSouscription, file_path, line_no
+FROM judged_records WHERE reason IS NULL"""
+
+REFERENCE_SQL.update({
+    "csv_scan_raw": CSV_SCAN_RAW_SQL,
+    "csv_scan_directory": CSV_SCAN_DIRECTORY_SQL,
+    "csv_scan_json_schema": CSV_SCAN_JSON_SCHEMA_SQL,
+    "csv_scan_column_list": CSV_SCAN_JSON_SCHEMA_SQL,
+    "csv_scan_struct": CSV_SCAN_STRUCT_SQL,
+    "csv_scan_by_name": CSV_SCAN_BY_NAME_SQL,
+    "landing_reject_report": LANDING_REJECT_REPORT_SQL,
+    "ingest_landing_files": INGEST_LANDING_FILES_SQL,
+})
