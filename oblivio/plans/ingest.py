@@ -15,6 +15,7 @@ from oblivio.functions.keys import is_malformed_key, parse_key
 from oblivio.operators.typed import typed_view
 from oblivio.plans.requests import (
     batch_actions,
+    few_subjects,
     request_batch_outcomes,
 )
 from oblivio.functions.digests import md5_text
@@ -152,7 +153,7 @@ def ingest_and_apply_requests(typed: DataFrame, lines: DataFrame, requests: Data
     combined = typed.select(*schema.names).unionByName(landed)
     actions = batch_actions(request_batch_outcomes(typed, requests, schema.key))
     j = left_join_unique(combined.where(F.col(schema.key).isNotNull()), actions, schema.key,
-                         "subject_id")
+                         "subject_id", small_is_bounded=few_subjects(requests) or None)
     j = j.where(~F.coalesce(F.col("_drop"), F.lit(False)))
     acted = F.col("subject_id").isNotNull()
     return j.select(
