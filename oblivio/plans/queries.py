@@ -249,6 +249,11 @@ def erasure_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return req.erasure_evidence(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
+def erasure_residue(spark: SparkSession, folder: str) -> DataFrame:
+    return req.erasure_residue(raw_subscriptions(spark, folder), typed_subscriptions(spark, folder),
+                               request_log(spark, folder))
+
+
 def daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     return req.daily_request_counts(request_log(spark, folder))
 

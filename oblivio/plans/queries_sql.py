@@ -228,6 +228,23 @@ SELECT o.request_id, o.subject_id, o.service,
       AND (r.Nom = g.Nom OR r.Prenom = g.Prenom OR r.Adresse = g.Adresse)) AS clear_left
 FROM outcomes o WHERE o.status = 'applied'"""
 
+ERASURE_RESIDUE_SQL = f"""WITH {TYPED}, {DEDUPED},
+orig AS (
+  SELECT t.* FROM typed t WHERE t.IdentifiantClient IN
+    (SELECT subject_id FROM outcomes WHERE status = 'applied')
+    AND t.Nom IS NOT NULL AND t.Prenom IS NOT NULL AND t.Adresse IS NOT NULL
+),
+raw_keyed AS (
+  SELECT s.*, CASE WHEN regexp_full_match(s.IdentifiantClient, '[+-]?[0-9]+')
+                   THEN TRY_CAST(s.IdentifiantClient AS BIGINT) END AS k
+  FROM subscriptions s
+)
+SELECT o.request_id, o.subject_id, o.service,
+  (SELECT count(*) FROM raw_keyed r, orig g
+    WHERE g.IdentifiantClient = o.subject_id AND r.Nom = g.Nom AND r.Prenom = g.Prenom
+      AND r.Adresse = g.Adresse AND (r.k IS NULL OR r.k <> o.subject_id)) AS residue_rows
+FROM outcomes o WHERE o.status = 'applied'"""
+
 # The replay walks each subject's valid requests in submission order with a recursive query:
 # the running row count starts at the subject's typed rows; a request applies when it is 1; a
 # delete sets it to 0 and a hasher hashes the current values again.
@@ -335,6 +352,7 @@ REFERENCE_SQL = {
     "apply_request_batch": APPLY_REQUEST_BATCH_SQL,
     "batch_conflict_rows": BATCH_CONFLICT_ROWS_SQL,
     "erasure_evidence": ERASURE_EVIDENCE_SQL,
+    "erasure_residue": ERASURE_RESIDUE_SQL,
     "replay_request_log": REPLAY_REQUEST_LOG_SQL,
     "replay_request_outcomes": REPLAY_REQUEST_OUTCOMES_SQL,
     "file_header_report": FILE_HEADER_REPORT_SQL,

@@ -207,6 +207,40 @@ def erasure_evidence(typed: DataFrame, requests: DataFrame, result: DataFrame |
     )
 
 
+def erasure_residue(raw: DataFrame, typed: DataFrame, requests: DataFrame, key: str = KEY,
+                    personal: list[str] = PERSONAL) -> DataFrame:
+    """Per applied request: raw rows that still hold the subject's personal values in clear
+    under another key, the placeholder id, a malformed key or no key at all.
+
+    The services only reach rows whose key parses to the subject's id, so such copies survive
+    them. A copy is a raw row whose personal columns all equal the subject's (non-NULL) values
+    and whose key does not parse to the subject's id."""
+    from oblivio.functions.keys import parse_key
+
+    outcomes = request_batch_outcomes(typed, requests, key)
+    applied = outcomes.where(F.col("status") == APPLIED).select("request_id", "subject_id", "service")
+    subjects = applied.select(F.col("subject_id").alias("_s")).distinct()
+    bounded = few_subjects(requests) or None
+    originals = skew_safe_join(typed, subjects, key, "_s", "left_semi", small_is_bounded=bounded)
+    originals = originals.where(
+        " AND ".join(f"`{c}` IS NOT NULL" for c in personal)
+    ).select(F.col(key).alias("_o"), *[F.col(c).alias(f"_o_{c}") for c in personal])
+    side = F.broadcast(originals) if bounded else originals
+    cond = None
+    for c in personal:
+        eq = raw[c] == side[f"_o_{c}"]
+        cond = eq if cond is None else (cond & eq)
+    copies = raw.join(side, cond).where(
+        ~F.coalesce(parse_key(raw[key]) == F.col("_o"), F.lit(False))
+    )
+    per_subject = copies.groupBy("_o").agg(F.count(F.lit(1)).alias("_n"))
+    j = applied.join(per_subject, applied.subject_id == per_subject["_o"], "left")
+    return j.select(
+        "request_id", "subject_id", "service",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("residue_rows"),
+    )
+
+
 def _replay_subjects(valid: DataFrame) -> DataFrame:
     """Per subject: whether a delete is among its valid requests, how many hashers, and the
     (submitted_at, request_id) of its first delete."""
