@@ -159,3 +159,31 @@ def test_late_delivery(spark):
     ]
     got = [(r.request_id, r.delay_seconds) for r in req.late_delivery_report(spark.createDataFrame(log, LOG)).collect()]
     assert got == [(1, 86460)]
+
+
+def test_erasure_residue_finds_copies_under_other_keys(spark):
+    subs = [("7", "Ana", "Bo", "1 rue A", "d"), ("0", "Ana", "Bo", "1 rue A", "d"),
+            ("7x", "Ana", "Bo", "1 rue A", "d"), (None, "Ana", "Bo", "1 rue A", "e"),
+            ("8", "Ana", "Bo", "1 rue B", "d"), ("9", "Cy", "Di", "2 rue C", "d")]
+    raw = spark.createDataFrame(subs, SUBS)
+    typed = typed_view(raw)
+    log = spark.createDataFrame([log_row(1, "delete", 7, 1, 1), log_row(2, "hasher", 9, 1, 1)], LOG)
+    got = {r.request_id: r.residue_rows for r in req.erasure_residue(raw, typed, log).collect()}
+    assert got == {1: 3, 2: 0}
+
+
+def test_ingest_then_apply_keeps_erased_subjects_out(spark):
+    from oblivio.plans.ingest import ingest_and_apply_requests
+
+    typed = typed_view(spark.createDataFrame([("7", "Ana", "Bo", "A", "d"), ("9", "Cy", "Di", "C", "d")], SUBS))
+    lines = spark.createDataFrame([
+        ("landing/x.csv", 1, "IdentifiantClient,Nom,Prenom,Adresse,DateDeSouscription"),
+        ("landing/x.csv", 2, "7,Ana,Bo,A,d"),
+        ("landing/x.csv", 3, "9,Cy,Di,C2,d"),
+        ("landing/x.csv", 4, "10,Ed,Fa,G,d"),
+    ], "file_path string, line_no bigint, line string")
+    log = spark.createDataFrame([log_row(1, "delete", 7, 1, 1), log_row(2, "hasher", 9, 1, 1)], LOG)
+    got = collections.Counter(tuple(r) for r in ingest_and_apply_requests(typed, lines, log).collect())
+    assert got == collections.Counter([
+        (9, md5("Cy"), md5("Di"), md5("C"), "d"), (9, md5("Cy"), md5("Di"), md5("C2"), "d"),
+        (10, "Ed", "Fa", "G", "d")])
