@@ -286,7 +286,7 @@ def replay_request_outcomes(typed: DataFrame, requests: DataFrame, key: str = KE
         F.coalesce(F.col("_m"), F.lit(0)).alias("_m"),
         "_first_delete",
     )
-    j = left_join_unique(seq, subj, "subject_id", "_subj")
+    j = left_join_unique(seq, subj, "subject_id", "_subj", small_is_bounded=few_subjects(requests) or None)
     me = F.struct(F.col(order).alias("submitted_at"), F.col("request_id"))
     gone = F.col("_first_delete").isNotNull() & (me > F.col("_first_delete"))
     m = (

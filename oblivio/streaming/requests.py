@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oblivio.functions.digests import md5_repeated
 from oblivio.operators.joins import count_keys, left_join_unique
-from oblivio.plans.requests import dedupe_deliveries, is_valid_request
+from oblivio.plans.requests import dedupe_deliveries, few_subjects, is_valid_request
 from oblivio.sources import fs
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA, DeclaredSchema
 
@@ -149,7 +149,8 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
         actions = per_subject.join(counts, per_subject.subject_id == counts["_s"]).where(
             F.col("n") == 1
         ).select("subject_id", "_drop", "_hashes")
-        j = left_join_unique(current, actions, key, "subject_id").where(
+        j = left_join_unique(current, actions, key, "subject_id",
+                             small_is_bounded=few_subjects(new) or None).where(
             ~F.coalesce(F.col("_drop"), F.lit(False))
         )
         acted = F.col("subject_id").isNotNull()
