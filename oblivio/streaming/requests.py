@@ -1,10 +1,10 @@
 """The request log as a stream.
 
-Exactly-once comes from two pieces: Spark's checkpoint records which input files each
-micro-batch consumed, and every batch writes its output under ``epoch=<batch id>`` in overwrite
-mode, so a batch replayed after a stop replaces its own output instead of adding to it. Requests
-already accepted in earlier epochs are removed with an anti-join, so a late or repeated delivery
-is neither lost nor counted twice.
+Each request is taken once: a stateful step keyed by ``request_id`` (Spark's state store, one
+flag per request) emits it with its first delivery and ignores later ones, however late. Spark's
+checkpoint records which input files each micro-batch consumed and the state as of that batch;
+sinks either commit each batch once (the file sink) or write under ``epoch=<batch id>`` /
+``v=<batch id>`` in overwrite mode, so a batch replayed after a stop replaces its own output.
 """
 
 from __future__ import annotations
@@ -39,32 +39,57 @@ def request_stream(spark: SparkSession, folder: str, name_glob: str | None = Non
     return reader.parquet(folder)
 
 
-def _earlier_epochs(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
-    if not fs.exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("epoch") < F.lit(epoch_id))
-
-
-def _new_requests(batch: DataFrame, accepted_path: str, epoch_id: int) -> DataFrame:
-    """The batch's requests (one row each) not accepted in an earlier epoch."""
-    firsts = dedupe_deliveries(batch).withColumn("valid", is_valid_request())
-    before = _earlier_epochs(batch.sparkSession, accepted_path, epoch_id)
-    if before is not None:
-        firsts = firsts.join(before.select("request_id"), "request_id", "left_anti")
-    return firsts
+FIRST_DELIVERY_SCHEMA = (
+    "request_id bigint, service string, subject_id bigint, input_path string, "
+    "output_path string, channel string, submitted_at timestamp_ntz, "
+    "first_received_at timestamp_ntz"
+)
+LOGGED = ["service", "subject_id", "input_path", "output_path", "channel", "submitted_at"]
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """One row per request id over the whole stream, emitted in the micro-batch that first
+    brings it: each value is the earliest non-NULL one, ``first_received_at`` the earliest
+    arrival. Spark's state store keeps one flag per request id, so a delivery days late, or a
+    replay after a restart, is recognised without reading earlier output."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    logged = list(LOGGED)
+
+    # Defined here so that it is shipped to the workers by value, with no import of this
+    # package needed there.
+    def first_delivery(key, batches, state):
+        import pandas as pd
+
+        if state.exists:
+            return
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="stable")
+        row = {"request_id": key[0]}
+        for c in logged:
+            present = pdf[c].dropna()
+            row[c] = present.iloc[0] if len(present) else None
+        row["first_received_at"] = pdf["received_at"].min()
+        state.update((True,))
+        yield pd.DataFrame([row])
+
+    return stream.groupBy("request_id").applyInPandasWithState(
+        first_delivery, FIRST_DELIVERY_SCHEMA, "seen boolean", "append",
+        GroupStateTimeout.NoTimeout,
+    )
 
 
 def start_request_intake(stream: DataFrame, accepted_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep exactly one row per request in ``accepted_path``, however late or often it arrives."""
-
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        new = _new_requests(df, accepted_path, epoch_id)
-        new.select(*ACCEPTED_COLUMNS).write.mode("overwrite").parquet(
-            f"{accepted_path}/epoch={epoch_id}"
-        )
-
-    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    """Keep exactly one row per request in ``accepted_path``, however late or often it arrives.
+    Spark's file sink commits each batch once, so a restart neither repeats nor skips one."""
+    accepted = first_deliveries(stream).select(
+        "request_id", "service", "subject_id", "submitted_at", "first_received_at",
+        is_valid_request().alias("valid"),
+    )
+    writer = (
+        accepted.writeStream.format("parquet").outputMode("append")
+        .option("path", accepted_path).option("checkpointLocation", checkpoint)
+    )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -139,7 +164,7 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
         s = df.sparkSession
         current_v = _latest_version(s, table, before=epoch_id)
         current = s.read.parquet(f"{table}/v={current_v}")
-        new = _new_requests(df, applied_path, epoch_id).where("valid")
+        new = df.where(is_valid_request())
         per_subject = new.groupBy("subject_id").agg(
             F.max(F.col("service") == "delete").alias("_drop"),
             F.count(F.when(F.col("service") == "hasher", 1)).alias("_hashes"),
@@ -167,7 +192,9 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
         )
         _drop_versions(s, table, below=current_v)
 
-    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = first_deliveries(stream).writeStream.foreachBatch(batch).option(
+        "checkpointLocation", checkpoint
+    )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
