@@ -13,8 +13,9 @@ cut into blocks of ``block_lines`` lines:
 3. the summary joins back on (file, block), which is how the lines are already partitioned.
 
 Lines are then grouped on (file, first line of their record) and joined with LF, one shuffle
-whose keys are nearly unique, so no record group is large unless a quote is never closed. Fields are split by ``from_csv`` with the file's
-delimiter (';' when the header holds one, else ','), so parsing stays in the JVM.
+whose keys are nearly unique, so no record group is large unless a quote is never closed.
+Fields are split by ``from_csv`` with the file's delimiter (';' when the header holds one, else
+','), so parsing stays in the JVM.
 
 Dialect (RFC 4180): a leading byte-order mark on line 1 and a line-final CR are dropped; doubled
 quotes inside quotes are one quote; quoted line breaks stay in the value; an empty unquoted field
