@@ -74,8 +74,8 @@ def csv_scan_typed(spark: SparkSession, path: str | list[str],
 
     ``split`` chooses the reader for quoted line breaks: Spark's ``multiLine`` reader reads each
     file in one task; the split reader (``csv_split``) spreads large files over many tasks at
-    the cost of two shuffles. ``"auto"`` takes the split reader when some file is more than twice
-    Spark's split size."""
+    the cost of two shuffles. ``"auto"`` takes the split reader when some file is more than
+    eight times Spark's split size."""
     if multi_line and isinstance(path, str):
         from oblivio.sources import csv_split
 

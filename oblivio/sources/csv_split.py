@@ -39,9 +39,14 @@ def split_bytes(spark: SparkSession) -> int:
     return int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
 
 
+# How many split sizes a file must exceed before splitting pays for two shuffles of its lines;
+# on one 40 MB file the split reader took 17 to 24 s against 4 to 6 s for a one-task read.
+SPLIT_FACTOR = 8
+
+
 def should_split(spark: SparkSession, path: str) -> bool:
-    """True when some file is more than twice Spark's split size."""
-    return largest_file_bytes(spark, path) > 2 * split_bytes(spark)
+    """True when some file is more than ``SPLIT_FACTOR`` times Spark's split size."""
+    return largest_file_bytes(spark, path) > SPLIT_FACTOR * split_bytes(spark)
 
 
 def csv_scan_split_text(spark: SparkSession, path: str, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,

@@ -153,7 +153,8 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
     exactly one row, any delete removes it, otherwise its hashers chain the digest once each
     (within a batch the order of a subject's requests changes nothing: hashers before a delete
     are undone by it, those after it find no row). The new version is written, the batch's
-    requests are recorded, and versions older than the batch's input are removed; call
+    requests are recorded, and versions older than the batch's input are removed (a batch with
+    nothing to apply only records its requests and keeps the current version); call
     ``finish_request_apply`` once the stream stops to keep only the newest."""
     spark = typed.sparkSession
     key = schema.key
@@ -174,6 +175,11 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
         actions = per_subject.join(counts, per_subject.subject_id == counts["_s"]).where(
             F.col("n") == 1
         ).select("subject_id", "_drop", "_hashes")
+        if actions.limit(1).count() == 0:
+            new.select("request_id", "subject_id", "service").write.mode("overwrite").parquet(
+                f"{applied_path}/epoch={epoch_id}"
+            )
+            return
         j = left_join_unique(current, actions, key, "subject_id",
                              small_is_bounded=few_subjects(new) or None).where(
             ~F.coalesce(F.col("_drop"), F.lit(False))
