@@ -227,3 +227,28 @@ def test_split_reader_rejects_swapped_header(spark, workdir):
     src = table(workdir, "IdentifiantClient,DateDeSouscription,Prenom,Adresse,Nom\n2,d,p,a,n\n")
     with pytest.raises(Exception):
         csv_scan_split(spark, src).collect()
+
+
+def test_scan_by_name_and_struct_files(spark, workdir):
+    import datetime as dt
+
+    from oblivio.sources.csv_files import csv_scan_by_name
+    from oblivio.sources.schemas import DeclaredColumn, DeclaredSchema
+
+    record = DeclaredSchema((
+        DeclaredColumn("IdentifiantClient", "int", is_key=True), DeclaredColumn("Nom", "string"),
+        DeclaredColumn("Prenom", "string"), DeclaredColumn("Adresse", "string"),
+        DeclaredColumn("DateDeSouscription", "string")))
+    semi = table(workdir, "DateDeSouscription;Adresse;Prenom;Nom;IdentifiantClient\n"
+                          "12/12/2022;\"1; rue A\";Dan;Clio;2\nd;a;p;n;3000000000\n", "semi")
+    got = rows(csv_scan_by_name(spark, semi, record))
+    assert (2, "Clio", "Dan", "1; rue A", "12/12/2022") in got
+    assert (None, None, None, None, None) in got
+    struct = DeclaredSchema((
+        DeclaredColumn("IdentifiantClient", "int", is_key=True), DeclaredColumn("Nom", "string"),
+        DeclaredColumn("Prenom", "string"), DeclaredColumn("Adresse", "string"),
+        DeclaredColumn("DateDeSouscription", "timestamp_ntz", fmt="dd/MM/yyyy")))
+    got = rows(csv_scan_typed(spark, table(workdir, F2, "f2"), struct))
+    assert (2, "Clio", "Dani", "test", dt.datetime(2022, 12, 12)) in got
+    assert (None, None, None, None, None) in got
+    assert len(got) == 4
