@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Rows a broadcast side may hold; a few narrow columns per row keeps it to tens of megabytes.
 BROADCAST_ROWS = 2_000_000
+# Rows a broadcast side with text columns (names, addresses) may hold.
+WIDE_BROADCAST_ROWS = 200_000
 # Keys whose share of rows reaches this are treated as hot and spread over SALTS tasks.
 HOT_SHARE = 0.001
 SALTS = 64
@@ -23,10 +25,13 @@ def at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def broadcast_rows(rows: int | None = None) -> int:
-    """The bound in effect: ``rows`` when given, else the module's ``BROADCAST_ROWS`` as it is
-    when called (so a job can lower it, e.g. to exercise the shuffle paths)."""
-    return BROADCAST_ROWS if rows is None else rows
+def broadcast_rows(rows: int | None = None, wide: bool = False) -> int:
+    """The bound in effect: ``rows`` when given, else the module's ``BROADCAST_ROWS`` (or
+    ``WIDE_BROADCAST_ROWS`` for sides carrying text) as it is when called, so a job can lower
+    it, e.g. to exercise the shuffle paths."""
+    if rows is not None:
+        return rows
+    return min(WIDE_BROADCAST_ROWS, BROADCAST_ROWS) if wide else BROADCAST_ROWS
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None = None) -> tuple[DataFrame, bool]:

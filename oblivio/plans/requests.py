@@ -129,10 +129,11 @@ def batch_actions(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def few_subjects(requests: DataFrame) -> bool:
-    """Whether the log names few enough subjects for per-subject tables to be broadcast; it
-    reads only the log, never the subscription table."""
-    return at_most(requests.select("subject_id").distinct(), broadcast_rows())
+def few_subjects(requests: DataFrame, wide: bool = False) -> bool:
+    """Whether the log names few enough subjects for per-subject tables to be broadcast (fewer
+    still when those tables carry personal text, ``wide``); it reads only the log, never the
+    subscription table."""
+    return at_most(requests.select("subject_id").distinct(), broadcast_rows(wide=wide))
 
 
 def _apply_actions(typed: DataFrame, actions: DataFrame, key: str, personal: list[str],
@@ -225,7 +226,8 @@ def erasure_residue(raw: DataFrame, typed: DataFrame, requests: DataFrame, key:
     originals = originals.where(
         " AND ".join(f"`{c}` IS NOT NULL" for c in personal)
     ).select(F.col(key).alias("_o"), *[F.col(c).alias(f"_o_{c}") for c in personal])
-    side = F.broadcast(originals) if bounded else originals
+    # The originals carry names and addresses, so they are broadcast under the tighter bound.
+    side = F.broadcast(originals) if few_subjects(requests, wide=True) else originals
     cond = None
     for c in personal:
         eq = raw[c] == side[f"_o_{c}"]
