@@ -63,13 +63,20 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
         if state.exists:
             return
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="stable")
+        parts = list(batches)
+        state.update((True,))
+        if len(parts) == 1 and len(parts[0]) == 1:
+            # A single delivery, the usual case: pass it on as it is.
+            yield parts[0][["request_id", *logged, "received_at"]].rename(
+                columns={"received_at": "first_received_at"}
+            )
+            return
+        pdf = pd.concat(parts, ignore_index=True).sort_values("received_at", kind="stable")
         row = {"request_id": key[0]}
         for c in logged:
             present = pdf[c].dropna()
             row[c] = present.iloc[0] if len(present) else None
         row["first_received_at"] = pdf["received_at"].min()
-        state.update((True,))
         yield pd.DataFrame([row])
 
     return stream.groupBy("request_id").applyInPandasWithState(
