@@ -27,11 +27,10 @@ def convert(raw: Column, column: DeclaredColumn) -> Column:
     if t in ("bigint", "int"):
         return parse_key(raw, t)
     if t in ("timestamp_ntz", "date"):
-        if column.fmt in (None, "dd/MM/yyyy", "date"):
-            day = day_first_date(raw)
-        else:
-            day = F.try_to_date(raw, column.fmt)
-        return day.cast(t)
+        if column.fmt in ("dd/MM/yyyy", "date"):
+            return day_first_date(raw).cast(t)
+        if column.fmt:
+            return F.try_to_date(raw, column.fmt).cast(t)
     return raw.try_cast(t)
 
 
