@@ -36,3 +36,13 @@ def test_presence_has_no_false_negatives(spark, medium):
     probe = spark.range(10**6, 10**6 + 20000).select(F.col("id").alias("subject_id"))
     flagged = sketches.approx_presence(typed, probe).where("maybe_present").count()
     assert flagged <= 0.02 * 20000
+
+
+def test_preview_keys_match_sorted_keys(spark, odd):
+    from oblivio.plans.queries import preview_rows
+
+    typed = typed_subscriptions(spark, odd)
+    keys = [r[0] for r in typed.select("IdentifiantClient").collect()]
+    expected = sorted(keys, key=lambda k: (k is None, k if k is not None else 0))[:20]
+    got = [r.IdentifiantClient for r in preview_rows(spark, odd).collect()]
+    assert sorted(got, key=lambda k: (k is None, k or 0)) == expected
