@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oblivio.functions.digests import md5_repeated
 from oblivio.operators.joins import count_keys, left_join_unique
-from oblivio.plans.requests import dedupe_deliveries, few_subjects, is_valid_request
+from oblivio.plans.requests import few_subjects, is_valid_request
 from oblivio.sources import fs
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA, DeclaredSchema
 
