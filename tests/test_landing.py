@@ -144,3 +144,33 @@ def test_split_reading_gives_exact_line_numbers(spark, small, workdir):
     # A leading byte-order mark is consumed by the reader; the parser drops it either way.
     strip = lambda c: collections.Counter({(f, n, l.lstrip("\ufeff") if n == 1 else l): k for (f, n, l), k in c.items()})
     assert strip(got_rows) == strip(visible)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+field = st.text(alphabet='ab ,;"\n', max_size=5)
+records_strategy = st.lists(st.lists(field, min_size=5, max_size=5), min_size=1, max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records_strategy, st.sampled_from(["\n", "\r\n"]), st.booleans(), st.integers(1, 4))
+def test_generated_files_round_trip(spark, recs, ending, bom, block):
+    """Made-up records written by Python's csv writer come back field for field."""
+    import csv
+    import io
+
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator=ending)
+    writer.writerow(ref.NAMES)
+    writer.writerows(recs)
+    text = ("\ufeff" if bom else "") + buf.getvalue()
+    physical = text.split("\n")
+    if physical and physical[-1] == "":
+        physical = physical[:-1]
+    lines = spark.createDataFrame(
+        [("gen.csv", i + 1, l) for i, l in enumerate(physical)], "file_path string, line_no bigint, line string")
+    got = [list(r.fields) for r in
+           landing.records_after_header(lines, 5, None, block).orderBy("line_no").collect()]
+    want = [[v if v != "" else None for v in r] for r in recs]
+    assert got == want
