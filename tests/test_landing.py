@@ -1,4 +1,5 @@
 import collections
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -10,8 +11,6 @@ from oblivio.sources import landing
 from oblivio.sources.tables import read_table
 from tests import landing_reference as ref
 
-import re
-
 KEY_RE = re.compile(r"[+-]?[0-9]+")
 
 
