@@ -139,6 +139,8 @@ def test_last_subject_gives_header_only(spark, workdir):
     out = os.path.join(workdir, "out")
     run_request(spark, "delete", 1, src, out)
     assert rows(csv_scan_typed(spark, out)) == []
+    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    assert [open(os.path.join(out, n)).read() for n in parts] == [HEADER + "\n"]
 
 
 def test_repeated_request(spark, workdir):
