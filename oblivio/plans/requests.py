@@ -110,8 +110,10 @@ def request_batch_outcomes(typed: DataFrame, requests: DataFrame, key: str = KEY
     """Per request: ``request_id, subject_id, service, status, match_count``, every request
     judged against the input table."""
     d = dedupe_deliveries(requests).withColumn("_valid", is_valid_request())
-    valid_subjects = d.where("_valid").select("subject_id").distinct()
-    counts, bounded = _subject_counts(typed, valid_subjects, key)
+    # Every subject the log names, valid or not: a superset that needs no deduplication, and
+    # counts are only read for valid requests.
+    named = requests.where(F.col("subject_id").isNotNull()).select("subject_id").distinct()
+    counts, bounded = _subject_counts(typed, named, key)
     j = left_join_unique(d, counts, "subject_id", "_s", small_is_bounded=bounded or None)
     m = F.when(F.col("_valid"), F.coalesce(F.col("_m"), F.lit(0))).cast("bigint")
     status = F.when(~F.col("_valid"), F.lit(INVALID)).otherwise(status_of(m, APPLIED))
