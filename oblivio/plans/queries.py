@@ -66,6 +66,7 @@ def sample_duplicated_id(typed: DataFrame) -> int:
 # Subject checks and service transforms ------------------------------------------------------
 
 def subject_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Existence and uniqueness of a few probe ids and of two ids sampled from the table."""
     typed = typed_subscriptions(spark, folder)
     unique, dup = subjects.pick_subjects(typed)
     ids = [i for i in (*PROBE_IDS, unique, dup) if i is not None]
@@ -73,36 +74,43 @@ def subject_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_subject_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the smallest ambiguous id, with their number, as a refused request reports them."""
     typed = typed_subscriptions(spark, folder)
     return subjects.duplicate_subject_rows(typed, sample_duplicated_id(typed))
 
 
 def erase_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """The delete transform for the smallest id held by exactly one row."""
     typed = typed_subscriptions(spark, folder)
     return subjects.erase_subject(typed, sample_unique_id(typed))
 
 
 def pseudonymize_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """The hasher transform for the smallest id held by exactly one row."""
     typed = typed_subscriptions(spark, folder)
     return subjects.pseudonymize_subject(typed, sample_unique_id(typed))
 
 
 def select_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the smallest ambiguous id, keys compared as numbers."""
     typed = typed_subscriptions(spark, folder)
     return subjects.select_subject(typed, sample_duplicated_id(typed))
 
 
 def exclude_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with a key other than the smallest ambiguous id; NULL keys drop out."""
     typed = typed_subscriptions(spark, folder)
     return subjects.exclude_subject(typed, sample_duplicated_id(typed))
 
 
 def count_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows carry the smallest ambiguous id."""
     typed = typed_subscriptions(spark, folder)
     return subjects.count_subject(typed, sample_duplicated_id(typed))
 
 
 def run_request_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome a hasher run would report for the smallest unique id."""
     typed = typed_subscriptions(spark, folder)
     return request_outcome(typed, "hasher", sample_unique_id(typed))
 
@@ -110,22 +118,27 @@ def run_request_outcome(spark: SparkSession, folder: str) -> DataFrame:
 # Column operators ---------------------------------------------------------------------------
 
 def null_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed view of the subscription table."""
     return typed_subscriptions(spark, folder)
 
 
 def md5_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed table with every personal column replaced by its MD5 digest."""
     return columns.md5_columns(typed_subscriptions(spark, folder), SUBSCRIPTION_SCHEMA.personal)
 
 
 def project_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """The key, family name and date columns, picked by position."""
     return columns.project_by_position(typed_subscriptions(spark, folder), PROJECTED_POSITIONS)
 
 
 def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed table with English column names, bound by position."""
     return columns.rename_columns(typed_subscriptions(spark, folder), ENGLISH_NAMES)
 
 
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of one id stacked on all other keyed rows, duplicates kept."""
     typed = typed_subscriptions(spark, folder)
     sid = sample_duplicated_id(typed)
     return columns.union_all(
@@ -134,6 +147,7 @@ def union_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 typed rows in key order, NULL keys last."""
     return columns.preview_rows(typed_subscriptions(spark, folder), 20, SUBSCRIPTION_SCHEMA.key)
 
 
@@ -156,6 +170,7 @@ def csv_sink_single_file_job(spark: SparkSession, folder: str) -> DataFrame:
 # Audits -------------------------------------------------------------------------------------
 
 def null_key_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in all, rows with a missing key and rows with a malformed key."""
     return audits.null_key_count(raw_subscriptions(spark, folder))
 
 
@@ -167,18 +182,22 @@ def malformed_row_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys held by several rows, telling exact repeats from conflicting records."""
     return audits.duplicate_key_audit(typed_subscriptions(spark, folder))
 
 
 def key_spelling_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric keys written in several spellings (7, +7, 007)."""
     return audits.key_spelling_conflicts(raw_subscriptions(spark, folder))
 
 
 def invalid_date_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose subscription date is present but not a real dd/MM/yyyy day."""
     return audits.invalid_date_rows(typed_subscriptions(spark, folder))
 
 
 def key_multiplicity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many keys occur once, twice and so on."""
     h = audits.key_multiplicity_histogram(typed_subscriptions(spark, folder))
     return h.select(F.col("rows_per_key").cast("bigint"), F.col("keys").cast("bigint"))
 
@@ -186,20 +205,24 @@ def key_multiplicity_histogram(spark: SparkSession, folder: str) -> DataFrame:
 # Sketches -----------------------------------------------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct customer keys."""
     return sketches.approx_distinct_keys(typed_subscriptions(spark, folder))
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys holding at least 1% of the keyed rows, found with a frequent-items sketch."""
     return sketches.approx_hot_keys(typed_subscriptions(spark, folder), 0.01)
 
 
 def approx_request_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which requested ids may exist in the table, from a Bloom filter of its keys."""
     return sketches.approx_presence(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
 # Request log --------------------------------------------------------------------------------
 
 def dedupe_request_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The request log with one row per request, its first arrival and delivery count."""
     return req.dedupe_deliveries(request_log(spark, folder))
 
 
@@ -212,14 +235,17 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subject_status_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every subject the log names, from one pass over the table."""
     return req.subject_status_batch(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
 def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose first delivery came more than a day after submission."""
     return req.late_delivery_report(request_log(spark, folder))
 
 
 def request_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request, its outcome when the whole log is judged against the table."""
     return req.request_batch_outcomes(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
@@ -234,57 +260,70 @@ def apply_request_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after the valid requests are applied one after another in submission order."""
     return req.replay_request_log(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
 def replay_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request, its turn and outcome in that replay."""
     return req.replay_request_outcomes(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
 def batch_conflict_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The conflicting rows behind every request refused as not unique."""
     return req.batch_conflict_rows(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
 def erasure_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applied request, rows of the batch result still carrying the subject or its clear values."""
     return req.erasure_evidence(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
 def erasure_residue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per applied request, copies of the subject's clear values under other or broken keys."""
     return req.erasure_residue(raw_subscriptions(spark, folder), typed_subscriptions(spark, folder),
                                request_log(spark, folder))
 
 
 def daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid requests per submission day and service."""
     return req.daily_request_counts(request_log(spark, folder))
 
 
 # Landed files -------------------------------------------------------------------------------
 
 def file_header_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: delimiter, and whether its header names the declared columns."""
     return ingest.file_header_report(landed_lines(spark, folder))
 
 
 def csv_scan_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the landed files with the plain comma header, as text."""
     return ingest.scan_landed_raw(landed_lines(spark, folder))
 
 
 def csv_scan_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visible landed file read as comma CSV by position, first line skipped."""
     return ingest.scan_landed_directory(landed_lines(spark, folder))
 
 
 def csv_scan_json_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Comma-header landed files typed by the JSON Schema form."""
     return ingest.scan_landed_typed(landed_lines(spark, folder), declared(spark, folder, "json_schema"))
 
 
 def csv_scan_column_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Comma-header landed files typed by the column-list form."""
     return ingest.scan_landed_typed(landed_lines(spark, folder), declared(spark, folder, "column_list"))
 
 
 def csv_scan_struct(spark: SparkSession, folder: str) -> DataFrame:
+    """Comma-header landed files typed by the struct form: 32-bit key, timestamp date."""
     return ingest.scan_landed_typed(landed_lines(spark, folder), declared(spark, folder, "struct_draft"))
 
 
 def csv_scan_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Semicolon landed files bound by header name, typed by the record form."""
     return ingest.scan_landed_by_name(landed_lines(spark, folder), declared(spark, folder, "record_draft"))
 
 
@@ -305,6 +344,7 @@ def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_and_apply_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows added to the table with the request log enforced on both."""
     return ingest.ingest_and_apply_requests(
         typed_subscriptions(spark, folder), landed_lines(spark, folder), request_log(spark, folder)
     )
@@ -326,6 +366,7 @@ def stream_request_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The request log read as a stream; valid requests per submission day and service."""
     from oblivio.streaming import requests as rs
 
     work = scratch_path(spark, "daily-counts")
