@@ -159,8 +159,10 @@ def split_fields(records: DataFrame, width: int = 5, delimiter: Column | str | N
     elif isinstance(delimiter, str):
         delimiter = F.lit(delimiter)
     ddl = ", ".join(f"f{i} string" for i in range(width)) + ", _bad string"
+    # ``from_csv`` builds a reader per record; univocity's default input buffer is a million
+    # characters, so a small buffer (refilled as needed for longer records) keeps memory flat.
     opts = {"escape": '"', "quote": '"', "nullValue": NULL_MARK,
-            "columnNameOfCorruptRecord": "_bad", "mode": "PERMISSIVE"}
+            "columnNameOfCorruptRecord": "_bad", "mode": "PERMISSIVE", "inputBufferSize": "4096"}
     comma = F.from_csv(F.col("record"), ddl, {**opts, "sep": ","})
     semi = F.from_csv(F.col("record"), ddl, {**opts, "sep": ";"})
     parsed = F.when(delimiter == ";", semi).otherwise(comma)

@@ -172,3 +172,16 @@ def test_generated_files_round_trip(spark, recs, ending, bom, block):
            landing.records_after_header(lines, 5, None, block).orderBy("line_no").collect()]
     want = [[v if v != "" else None for v in r] for r in recs]
     assert got == want
+
+
+def test_records_longer_than_the_parse_buffer(spark):
+    # A made-up address of 20 000 characters with quotes, separators and line breaks.
+    long_value = ('x"y, z\n' * 3000)[:20000]
+    quoted = '"' + long_value.replace('"', '""') + '"'
+    physical = ["IdentifiantClient,Nom,Prenom,Adresse,DateDeSouscription",
+                *("1,a,b," + quoted + ",d").split("\n"), "2,c,d,e,f"]
+    lines = spark.createDataFrame([("big.csv", i + 1, l) for i, l in enumerate(physical)],
+                                  "file_path string, line_no bigint, line string")
+    got = [list(r.fields) for r in
+           landing.records_after_header(lines, 5, None, 100).orderBy("line_no").collect()]
+    assert got == [["1", "a", "b", long_value, "d"], ["2", "c", "d", "e", "f"]]
