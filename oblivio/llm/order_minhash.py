@@ -25,20 +25,20 @@ def _numbered(pairs: Column) -> Column:
     packed = F.sort_array(F.transform(pairs, lambda h, i: F.shiftleft(
         F.shiftrightunsigned(h, PLACE_BITS), PLACE_BITS).bitwiseOR(i.bitwiseAND(F.lit(place)))))
 
-    def in_runs(found: Column) -> Column:
+    def number(found: Column) -> Column:
         kind = lambda v: F.shiftright(v, PLACE_BITS)
-        firsts = F.filter(F.transform(found, lambda v, i: F.when(
-            (i == 0) | (kind(v) != kind(F.get(found, i - 1))), i)), lambda i: i.isNotNull())
-
-        def number(starts: Column) -> Column:
-            def run(a: Column, r: Column) -> Column:
-                length = F.coalesce(F.get(starts, r + 1), F.size(found)) - a
-                return F.transform(F.slice(found, a + 1, length), lambda v, j: F.shiftleft(
-                    F.shiftrightunsigned(F.xxhash64(kind(v), j), PLACE_BITS + 1), PLACE_BITS
-                ).bitwiseOR(v.bitwiseAND(F.lit(place))))
-            return F.flatten(F.transform(starts, run))
-        return let(firsts, number)
-    return let(packed, in_runs)
+
+        def renamed(v: Column, i: Column) -> Column:
+            # Equal pairs are neighbours. Most have few before them; else a binary search counts.
+            equal = lambda back: kind(F.get(found, i - back)) == kind(v)
+            powers = F.array(*[F.lit(1 << b) for b in reversed(range(PLACE_BITS))])
+            many = F.aggregate(powers, F.lit(0), lambda n, p: F.when(equal(n + p), n + p).otherwise(n))
+            earlier = F.when(equal(1), F.when(equal(2), F.when(equal(3), many).otherwise(2))
+                             .otherwise(1)).otherwise(0)
+            return F.shiftleft(F.shiftrightunsigned(F.xxhash64(kind(v), earlier), PLACE_BITS + 1),
+                               PLACE_BITS).bitwiseOR(v.bitwiseAND(F.lit(place)))
+        return F.transform(found, renamed)
+    return let(packed, number)
 
 
 def _components(numbered: Column) -> Column:
