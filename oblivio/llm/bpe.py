@@ -75,25 +75,31 @@ def encode_words(words: list[str], v: Vocabulary) -> tuple[np.ndarray, np.ndarra
     symbols[np.cumsum(lengths) - 1] += 256
     symbols = v.first[symbols]
     word = np.repeat(np.arange(len(raw)), lengths)
+    pair = np.full(len(symbols), -1)  # place in v.pairs of each symbol with its right neighbour
+    changed = np.arange(len(symbols))
     done, done_word = [], []
     while len(symbols):
-        key = symbols[:-1] * len(v.tokens) + symbols[1:]
+        left = changed[changed < len(symbols) - 1]
+        left = left[word[left] == word[left + 1]]
+        key = symbols[left] * len(v.tokens) + symbols[left + 1]
         at = np.minimum(np.searchsorted(v.pairs, key), len(v.pairs) - 1)
-        known = (v.pairs[at] == key) & (word[:-1] == word[1:])
-        rank = np.append(np.where(known, v.ranks[at], len(v.ranks)), len(v.ranks))
+        pair[changed] = -1
+        pair[left] = np.where(v.pairs[at] == key, at, -1)
+        rank = np.append(v.ranks, len(v.ranks))[pair]
         start = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         least = np.repeat(np.minimum.reduceat(rank, start), np.diff(np.append(start, len(word))))
-        open_ = least < len(v.ranks)
-        done.append(symbols[~open_])
-        done_word.append(word[~open_])
+        unfinished = least < len(v.ranks)
+        done.append(symbols[~unfinished])
+        done_word.append(word[~unfinished])
         # Of overlapping equal pairs, as in "aaa", every second one is joined, from the left.
-        hit = open_ & (rank == least)
-        place = np.arange(len(hit))
-        run = place - np.maximum.accumulate(np.where(hit, -1, place))
-        hit &= run % 2 == 1
-        symbols[hit] = v.joined[at[hit[:-1]]]
-        keep = open_ & ~np.append(False, hit[:-1])
-        symbols, word = symbols[keep], word[keep]
+        hit = unfinished & (rank == least)
+        if (hit[1:] & hit[:-1]).any():
+            place = np.arange(len(hit))
+            hit &= (place - np.maximum.accumulate(np.where(hit, -1, place))) % 2 == 1
+        symbols[hit] = v.joined[pair[hit]]
+        keep = unfinished & ~np.append(False, hit[:-1])
+        symbols, word, pair, hit = symbols[keep], word[keep], pair[keep], hit[keep]
+        changed = np.flatnonzero(hit | np.append(hit[1:], False))
     if not done:
         return np.empty(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
     done, done_word = np.concatenate(done), np.concatenate(done_word)
@@ -101,6 +107,13 @@ def encode_words(words: list[str], v: Vocabulary) -> tuple[np.ndarray, np.ndarra
     return done[np.argsort(done_word, kind="stable")], np.append(0, np.cumsum(counts))
 
 
+def _take(ids: np.ndarray, starts: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists of ids numbered ``code``, one after another, and where each starts."""
+    lengths = np.diff(starts)[code]
+    begins = np.append(0, np.cumsum(lengths))
+    return ids[np.repeat(starts[code] - begins[:-1], lengths) + np.arange(begins[-1])], begins
+
+
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
@@ -109,33 +122,40 @@ class Encoder:
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
 
     def split(self, text: str) -> list[str]:
-        """Words of a text; a special token is given as it stands, with a leading blank."""
-        words = []
+        """What stands between white space, normalised; a special token keeps a leading blank."""
+        pieces = []
         for k, part in enumerate(self.special.split(text) if self.v.special else [text]):
             if k % 2:
-                words.append(" " + part)
+                pieces.append(" " + part)
             elif part:
                 # Letter by letter, a capital sigma has one small form.
-                part = self.space.sub(" ", unicodedata.normalize("NFC", part)).replace("Σ", "σ").lower()
-                words += self.word.findall(part)
-        return words
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                odd = any(c in part for c in "\x1c\x1d\x1e\x1f")  # white space to str.split only
+                pieces += filter(None, self.space.split(part)) if odd else part.split()
+        return pieces
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start, with a last end."""
         lists = [self.split(t) for t in texts]
-        ends = np.cumsum([len(x) for x in lists])
-        all_words = np.empty(ends[-1] if len(ends) else 0, dtype=object)
-        all_words[:] = [w for x in lists for w in x]
-        code, distinct = pd.factorize(all_words)
-        plain = [w if w[0] != " " else "" for w in distinct]
-        ids, starts = encode_words([w or "-" for w in plain], self.v)
+        ends = np.cumsum([len(x) for x in lists], dtype=np.int64)
+        pieces = np.empty(ends[-1] if len(ends) else 0, dtype=object)
+        pieces[:] = [w for x in lists for w in x]
+        code, distinct = pd.factorize(pieces)
+        words = [["-"] if w[0] == " " else self.word.findall(w) for w in distinct]
+        ids, starts = self.encode_distinct([w for x in words for w in x])
+        starts = starts[np.append(0, np.cumsum([len(x) for x in words], dtype=np.int64))]
         for i, w in enumerate(distinct):
-            if not plain[i]:
+            if w[0] == " ":
                 ids[starts[i]] = self.v.special[w[1:]]
-        lengths = np.diff(starts)[code]
-        begins = np.append(0, np.cumsum(lengths))
-        flat = ids[np.repeat(starts[code] - begins[:-1], lengths) + np.arange(begins[-1])]
-        return flat, begins[np.append(0, ends)]
+        ids, begins = _take(ids, starts, code)
+        return ids, begins[np.append(0, ends)]
+
+    def encode_distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_words``, each distinct word being worked on once."""
+        column = np.empty(len(words), dtype=object)
+        column[:] = words
+        code, distinct = pd.factorize(column)
+        return _take(*encode_words(list(distinct), self.v), code)
 
 
 def _chunks(texts: list[str]) -> Iterator[list[str]]:
