@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oblivio.llm import mixing, sharding
+from oblivio.llm.bpe import token_digests
+from oblivio.llm.personal_data import KINDS, find_personal_data, span_list
 from oblivio.llm.quality_rules import apply_rules
 from oblivio.plans.workspace import scratch_path
 from oblivio.sources.tables import read_table
@@ -42,3 +46,22 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return apply_rules(docs, labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in each document: the four basic kinds counted and digested, and all
+    of them listed."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = find_personal_data(docs).select("doc_id", "personal_data")
+    basic = KINDS[:4]
+    of = lambda kind: F.filter("personal_data", lambda s: s["kind"] == kind)
+    counts = [F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in basic]
+    base = F.filter("personal_data", lambda s: s["kind"].isin(*basic))
+    return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
+                        span_list(F.col("personal_data")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, digested, and the digest of the text they decode to."""
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    return token_digests(read_table(spark, folder, "documents"), vocabulary)
