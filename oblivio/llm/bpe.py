@@ -158,7 +158,7 @@ class Encoder:
         return _take(*encode_words(list(distinct), self.v), code)
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
+def chunks(texts: list[str]) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``CHUNK_CHARS``; a longer text is alone."""
     some, chars = [], 0
     for t in texts:
@@ -191,7 +191,7 @@ def encode(docs: DataFrame, vocabulary, text: str = "text", ids: str = "ids") ->
         encoder = Encoder(vocabulary.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(text).to_pylist()]
-            done = [encoder.encode(some) for some in _chunks(texts)]
+            done = [encoder.encode(some) for some in chunks(texts)]
             flat = np.concatenate([f for f, _ in done]) if done else np.empty(0)
             counts = np.concatenate([np.diff(b) for _, b in done]) if done else np.empty(0)
             lists = pa.ListArray.from_arrays(
