@@ -23,6 +23,8 @@ from oblivio.operators.joins import broadcast_if_small
 TRAINING_DOCUMENTS = 4_000
 MOST_CHARS = 100_000
 ROUNDS = 300
+# Documents scored this high are taken as good.
+GOOD = 0.7
 KINDS = 7
 SMALL, CAPITAL, DIGIT, SPACE, SIGN, LOUD, POINT = range(KINDS)
 

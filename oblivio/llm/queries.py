@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oblivio.llm import mixing, sharding
+from oblivio.llm import mixing, quality_model, sharding
 from oblivio.llm.bpe import token_digests
+from oblivio.llm.line_dedup import remove_repeated_lines
+from oblivio.llm.near_duplicates import near_duplicates
 from oblivio.llm.personal_data import KINDS, find_personal_data, span_list
 from oblivio.llm.quality_rules import apply_rules
 from oblivio.plans.workspace import scratch_path
@@ -65,3 +67,22 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, digested, and the digest of the text they decode to."""
     vocabulary = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     return token_digests(read_table(spark, folder, "documents"), vocabulary)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document; those scored 0.7 or more are predicted good."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scored = quality_model.score_quality(docs.select("doc_id", "text"), quality_model.train(docs, labels))
+    return scored.select("doc_id", quality_model.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= quality_model.GOOD).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that stand in an earlier one."""
+    return remove_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "removed_lines", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group and number of links of each document."""
+    return near_duplicates(read_table(spark, folder, "documents"))
