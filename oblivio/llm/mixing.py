@@ -16,6 +16,7 @@ from oblivio.operators.sequence import with_sequence
 from oblivio.plans.workspace import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 
 def word_count(text: Column | str) -> Column:
@@ -116,8 +117,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     passes = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     rows = taken.where("taken > 0").select("doc", "size", "taken", F.explode(passes).alias("_pass"))
     words = F.least(F.col("size"), F.col("taken") - (F.col("_pass") - 1) * F.col("size"))
-    pattern = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"),
-                       words.cast("string"), F.lit("}"))
-    first = F.call_function("regexp_extract", F.col(f"doc.`{text}`"), pattern, F.lit(0))
-    cut = F.when(words == F.col("size"), F.col(f"doc.`{text}`")).otherwise(first)
+    whole = F.col(f"doc.`{text}`")
+    parts = F.split(whole, SPACE, words.cast("int") + whole.rlike("^" + SPACE).cast("int") + 1)
+    first = F.regexp_replace(F.left(whole, F.length(whole) - F.length(F.element_at(parts, -1))), SPACE + "$", "")
+    cut = F.when(words == F.col("size"), whole).otherwise(first)
     return rows.select(*[cut.alias(c) if c == text else F.col(f"doc.`{c}`").alias(c) for c in names])
