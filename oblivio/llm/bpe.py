@@ -24,7 +24,7 @@ from oblivio.sources.fs import read_text
 
 # White space as Unicode defines it; Python's own class also holds four control characters.
 SPACE = r"[\t-\r \x85\xa0  -     　]"
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 @dataclass
