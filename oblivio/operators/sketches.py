@@ -26,9 +26,12 @@ def approx_hot_keys(typed: DataFrame, share: float = 0.01, key: str = KEY) -> Da
     Spark's frequent-items sketch (at most 2/share counters per task, merged across tasks) names
     every key above share/2, with possible extras. Only those candidates are counted, against a
     total computed as a scalar subquery, and keys below ``share`` are dropped: every key at or
-    above it is listed and none below share/2 is."""
+    above it is listed and none below share/2 is. The sketch serves shares of 0.0002 and more;
+    lower ones are refused."""
+    if share < 2e-4:
+        raise ValueError(f"share {share} is too low to find every key that has it")
     nonnull = typed.select(key).where(F.col(key).isNotNull())
-    row = nonnull.stat.freqItems([key], max(share / 2, 1e-4)).first()
+    row = nonnull.stat.freqItems([key], share / 2).first()
     candidates = sorted(k for k in (row[0] if row else []) if k is not None)
     k = F.col(key)
     total = nonnull.agg(F.count(F.lit(1))).scalar()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oblivio.functions.keys import is_malformed_key, parse_key
+from oblivio.operators.subjects import APPLIED, NOT_FOUND
 from oblivio.operators.typed import typed_view
 from oblivio.plans.requests import (
     batch_actions,
@@ -139,7 +140,8 @@ def ingest_landing_files(lines: DataFrame, schema: DeclaredSchema = SUBSCRIPTION
     if output is None:
         return out.where(F.col("outcome") == "loaded").select(*cols)
     out.write.mode("overwrite").partitionBy("outcome").parquet(output)
-    return out.sparkSession.read.parquet(f"{output}/outcome=loaded").select(*cols)
+    written = out.sparkSession.read.schema(out.schema).parquet(output)
+    return written.where(F.col("outcome") == "loaded").select(*cols)
 
 
 def ingest_and_apply_requests(typed: DataFrame, lines: DataFrame, requests: DataFrame,
@@ -148,10 +150,14 @@ def ingest_and_apply_requests(typed: DataFrame, lines: DataFrame, requests: Data
 
     Requests are judged against the existing table, as a batch is. Their effect is then applied
     to every row of the subject in the combined table, so a landed file cannot bring back an
-    erased customer or the clear values of a pseudonymised one."""
+    erased customer or the clear values of a pseudonymised one. A subject that the table does not
+    hold, or no longer holds, is enforced on landed rows all the same."""
     landed = ingest_landing_files(lines, schema).select(*schema.names)
     combined = typed.select(*schema.names).unionByName(landed)
-    actions = batch_actions(request_batch_outcomes(typed, requests, schema.key))
+    outcomes = request_batch_outcomes(typed, requests, schema.key)
+    gone = F.col("status") == NOT_FOUND
+    actions = batch_actions(outcomes.withColumn(
+        "status", F.when(gone, F.lit(APPLIED)).otherwise(F.col("status"))))
     j = left_join_unique(combined.where(F.col(schema.key).isNotNull()), actions, schema.key,
                          "subject_id", small_is_bounded=few_subjects(requests) or None)
     j = j.where(~F.coalesce(F.col("_drop"), F.lit(False)))

@@ -232,7 +232,7 @@ ERASURE_RESIDUE_SQL = f"""WITH {TYPED}, {DEDUPED},
 orig AS (
   SELECT t.* FROM typed t WHERE t.IdentifiantClient IN
     (SELECT subject_id FROM outcomes WHERE status = 'applied')
-    AND t.Nom IS NOT NULL AND t.Prenom IS NOT NULL AND t.Adresse IS NOT NULL
+    AND coalesce(t.Nom, t.Prenom, t.Adresse) IS NOT NULL
 ),
 raw_keyed AS (
   SELECT s.*, CASE WHEN regexp_full_match(s.IdentifiantClient, '[+-]?[0-9]+')
@@ -241,8 +241,8 @@ raw_keyed AS (
 )
 SELECT o.request_id, o.subject_id, o.service,
   (SELECT count(*) FROM raw_keyed r, orig g
-    WHERE g.IdentifiantClient = o.subject_id AND r.Nom = g.Nom AND r.Prenom = g.Prenom
-      AND r.Adresse = g.Adresse AND (r.k IS NULL OR r.k <> o.subject_id)) AS residue_rows
+    WHERE g.IdentifiantClient = o.subject_id AND r.Nom IS NOT DISTINCT FROM g.Nom
+      AND r.Prenom IS NOT DISTINCT FROM g.Prenom AND r.Adresse IS NOT DISTINCT FROM g.Adresse AND (r.k IS NULL OR r.k <> o.subject_id)) AS residue_rows
 FROM outcomes o WHERE o.status = 'applied'"""
 
 # The replay walks each subject's valid requests in submission order with a recursive query:

@@ -15,6 +15,8 @@ per-subject aggregates, which Spark computes with partial aggregation:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -216,28 +218,21 @@ def erasure_residue(raw: DataFrame, typed: DataFrame, requests: DataFrame, key:
     under another key, the placeholder id, a malformed key or no key at all.
 
     The services only reach rows whose key parses to the subject's id, so such copies survive
-    them. A copy is a raw row whose personal columns all equal the subject's (non-NULL) values
-    and whose key does not parse to the subject's id."""
-    from oblivio.functions.keys import parse_key
-
+    them. A copy is a raw row with the subject's values in all personal columns, NULL equal to
+    NULL, other than the subject's own row. A subject whose personal values are all NULL has none.
+    Rows are counted per set of values, so a set that many rows share costs one count."""
     outcomes = request_batch_outcomes(typed, requests, key)
     applied = outcomes.where(F.col("status") == APPLIED).select("request_id", "subject_id", "service")
     subjects = applied.select(F.col("subject_id").alias("_s")).distinct()
     bounded = few_subjects(requests) or None
     originals = skew_safe_join(typed, subjects, key, "_s", "left_semi", small_is_bounded=bounded)
-    originals = originals.where(
-        " AND ".join(f"`{c}` IS NOT NULL" for c in personal)
-    ).select(F.col(key).alias("_o"), *[F.col(c).alias(f"_o_{c}") for c in personal])
+    originals = originals.where(" OR ".join(f"`{c}` IS NOT NULL" for c in personal)).select(
+        F.col(key).alias("_o"), *[F.col(c).alias(f"_o_{c}") for c in personal])
     # The originals carry names and addresses, so they are broadcast under the tighter bound.
     side = F.broadcast(originals) if few_subjects(requests, wide=True) else originals
-    cond = None
-    for c in personal:
-        eq = raw[c] == side[f"_o_{c}"]
-        cond = eq if cond is None else (cond & eq)
-    copies = raw.join(side, cond).where(
-        ~F.coalesce(parse_key(raw[key]) == F.col("_o"), F.lit(False))
-    )
-    per_subject = copies.groupBy("_o").agg(F.count(F.lit(1)).alias("_n"))
+    held = raw.groupBy(*personal).agg(F.count(F.lit(1)).alias("_rows"))
+    equal = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in personal])
+    per_subject = held.join(side, equal).select("_o", (F.col("_rows") - 1).alias("_n"))
     j = applied.join(per_subject, applied.subject_id == per_subject["_o"], "left")
     return j.select(
         "request_id", "subject_id", "service",

@@ -10,7 +10,10 @@ pass ``multi_line=False`` for inputs known to hold no line breaks in values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oblivio.operators.typed import typed_view
@@ -36,7 +39,7 @@ def csv_read_options(sep: str = ",", multi_line: bool = True) -> dict[str, str]:
 
 def csv_scan_raw(spark: SparkSession, path: str | list[str], sep: str = ",",
                  multi_line: bool = True) -> DataFrame:
-    """Column names from each file's header, every value as text; bad keys stay visible."""
+    """Column names from the first file's header, every value as text; bad keys stay visible."""
     return spark.read.options(**csv_read_options(sep, multi_line)).csv(path)
 
 
@@ -68,19 +71,8 @@ def csv_scan_text(spark: SparkSession, path: str | list[str], schema: DeclaredSc
 
 def csv_scan_typed(spark: SparkSession, path: str | list[str],
                    schema: DeclaredSchema = SUBSCRIPTION_SCHEMA, sep: str = ",",
-                   multi_line: bool = True, check_header: bool = True,
-                   split: bool | str = "auto") -> DataFrame:
-    """Typed scan under a declared schema (any of the four forms).
-
-    ``split`` chooses the reader for quoted line breaks: Spark's ``multiLine`` reader reads each
-    file in one task; the split reader (``csv_split``) spreads large files over many tasks at
-    the cost of two shuffles. ``"auto"`` takes the split reader when some file is more than
-    eight times Spark's split size."""
-    if multi_line and isinstance(path, str):
-        from oblivio.sources import csv_split
-
-        if split is True or (split == "auto" and csv_split.should_split(spark, path)):
-            return csv_split.csv_scan_split(spark, path, schema, sep, check_header)
+                   multi_line: bool = True, check_header: bool = True) -> DataFrame:
+    """Typed scan under a declared schema (any of the four forms), whatever the files' sizes."""
     return typed_view(csv_scan_text(spark, path, schema, sep, multi_line, check_header), schema)
 
 
@@ -91,9 +83,19 @@ csv_scan_struct = csv_scan_typed
 
 def csv_scan_by_name(spark: SparkSession, path: str | list[str], schema: DeclaredSchema,
                      sep: str = ";", multi_line: bool = True) -> DataFrame:
-    """Fields bound by header name, whatever the column order of the file."""
-    raw = csv_scan_raw(spark, path, sep=sep, multi_line=multi_line)
-    missing = [n for n in schema.names if n not in raw.columns]
-    if missing:
-        raise ValueError(f"header lacks declared columns {missing}")
-    return typed_view(raw.select(*schema.names), schema)
+    """Fields bound by header name: files are read together only if their headers are the same."""
+    first = spark.read.options(wholetext="false").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    # The header is the first line of the block that starts a file.
+    headers = first.where("start = 0").groupBy("file").agg(F.first("value").alias("header")).groupBy(
+        "header").agg(F.collect_list("file").alias("files")).collect()
+    tables = []
+    for row in headers:
+        raw = csv_scan_raw(spark, row["files"], sep=sep, multi_line=multi_line)
+        missing = [n for n in schema.names if n not in raw.columns]
+        if missing:
+            raise ValueError(f"header lacks declared columns {missing}")
+        tables.append(typed_view(raw.select(*schema.names), schema))
+    if not tables:
+        raise ValueError(f"no CSV file with a header at {path}")
+    return reduce(DataFrame.unionByName, tables)

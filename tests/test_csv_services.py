@@ -1,6 +1,6 @@
 """Golden cases on a four-row sample table, and CSV edge cases.
 
-The customer rows below are made up for the tests."""
+The sample customers are the documented examples; all other rows are made up for the tests."""
 
 import hashlib
 import os
@@ -204,31 +204,35 @@ def test_outcome_type():
     assert RequestOutcome(1, "delete", "applied", 1, 0).conflicts is None
 
 
-def test_split_reader_matches_spark_reader(spark, workdir):
-    from oblivio.sources.csv_split import csv_scan_split
-
-    text = (HEADER + '\n1,"  padded  ","a ""quoted"" name","12, rue X\nline two",""\n'
-            + "\n".join(f"{i},n{i},p{i},\"a{i}\nb\",d" for i in range(2, 400)) + "\ntest,x,x,x,x\n,k,l,m,n\n")
+def test_split_size_does_not_change_rows(spark, workdir):
+    """Bare quotes, line breaks and CRLF inside values read alike, however small the splits."""
+    text = (HEADER + '\n1,"  padded  ","a ""quoted"" name","12, rue X\r\nline two",""\n5,x,y,5" pipe,d\n6,x,y,6" pipe,d\n'
+            + "\n".join(f"{i},n{i},p{i},\"a{i}\nb\",d" for i in range(7, 400)) + "\ntest,x,x,x,x\n")
     src = table(workdir, text)
+    whole = rows(csv_scan_typed(spark, src))
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
     try:
-        split = rows(csv_scan_split(spark, src))
-        auto = rows(csv_scan_typed(spark, src))
+        assert rows(csv_scan_typed(spark, src)) == whole
+        assert run_request(spark, "hasher", 7, src, os.path.join(workdir, "out")).status == "applied"
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    assert split == rows(csv_scan_typed(spark, src, split=False)) == auto
-    out = os.path.join(workdir, "out")
-    o = run_request(spark, "hasher", 7, src, out)
-    assert o.status == "applied" and o.null_key_rows == 2
+    assert len(whole) == 397 and len(rows(csv_scan_typed(spark, os.path.join(workdir, "out")))) == 396
 
 
-def test_split_reader_rejects_swapped_header(spark, workdir):
-    from oblivio.sources.csv_split import csv_scan_split
+def test_scan_by_name_binds_each_file_by_its_own_header(spark, workdir):
+    from oblivio.sources.csv_files import csv_scan_by_name
 
-    src = table(workdir, "IdentifiantClient,DateDeSouscription,Prenom,Adresse,Nom\n2,d,p,a,n\n")
-    with pytest.raises(Exception):
-        csv_scan_split(spark, src).collect()
+    folder = table(workdir, "IdentifiantClient;Nom;Prenom;Adresse;DateDeSouscription\n1;n;p;a;d\n")
+    with open(os.path.join(folder, "other.csv"), "w", encoding="utf-8") as f:
+        f.write("Adresse;IdentifiantClient;Nom;Prenom;DateDeSouscription\na;2;n;p;d\n")
+    assert rows(csv_scan_by_name(spark, folder, SUBSCRIPTION_SCHEMA)) == [(1, "n", "p", "a", "d"), (2, "n", "p", "a", "d")]
+
+
+def test_sink_refuses_output_inside_the_scanned_folder(spark, workdir):
+    src = table(workdir, HEADER + "\n1,a,b,c,d\n")
+    with pytest.raises(UnsafeOutputError):
+        csv_sink_overwrite(csv_scan_typed(spark, src), os.path.join(src, "inner"))
 
 
 def test_scan_by_name_and_struct_files(spark, workdir):

@@ -172,6 +172,34 @@ def test_erasure_residue_finds_copies_under_other_keys(spark):
     assert got == {1: 3, 2: 0}
 
 
+def test_residue_counts_copies_with_null_values(spark):
+    raw = spark.createDataFrame([("7", "Ana", None, "A", "d"), ("0", "Ana", None, "A", "e"),
+                                 ("8", None, None, None, "d"), ("0", None, None, None, "d")], SUBS)
+    log = spark.createDataFrame([log_row(1, "delete", 7, 1, 1), log_row(2, "delete", 8, 1, 1)], LOG)
+    got = {r.request_id: r.residue_rows for r in req.erasure_residue(raw, typed_view(raw), log).collect()}
+    assert got == {1: 1, 2: 0}
+
+
+def test_erased_subject_that_lands_again_stays_out(spark):
+    from oblivio.plans.ingest import ingest_and_apply_requests
+
+    typed = typed_view(spark.createDataFrame([("9", "Cy", "Di", "C", "d")], SUBS))
+    lines = spark.createDataFrame([
+        ("x.csv", 1, "IdentifiantClient,Nom,Prenom,Adresse,DateDeSouscription"), ("x.csv", 2, "7,Ana,Bo,A,d")],
+        "file_path string, line_no bigint, line string")
+    log = spark.createDataFrame([log_row(1, "delete", 7, 1, 1)], LOG)
+    assert [r[0] for r in ingest_and_apply_requests(typed, lines, log).collect()] == [9]
+
+
+def test_ingest_of_rejects_only_is_an_empty_table(spark, workdir):
+    from oblivio.plans.ingest import ingest_landing_files
+
+    lines = spark.createDataFrame([
+        ("x.csv", 1, "IdentifiantClient,Nom,Prenom,Adresse,DateDeSouscription"), ("x.csv", 2, "7x,Ana,Bo,A,d")],
+        "file_path string, line_no bigint, line string")
+    assert ingest_landing_files(lines, output=workdir + "/zones").count() == 0
+
+
 def test_ingest_then_apply_keeps_erased_subjects_out(spark):
     from oblivio.plans.ingest import ingest_and_apply_requests
 
