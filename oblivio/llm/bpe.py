@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from oblivio.sources.fs import read_text
 # White space as Unicode defines it; Python's own class also holds four control characters.
 SPACE = r"[\t-\r \x85\xa0  -     　]"
 CHUNK_CHARS = 2_000_000
+DECODED_ROWS = 500
 
 
 @dataclass
@@ -158,10 +160,12 @@ class Encoder:
         return _take(*encode_words(list(distinct), self.v), code)
 
 
-def chunks(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``CHUNK_CHARS``; a longer text is alone."""
+def chunks(texts: Iterable) -> Iterator[list[str]]:
+    """The texts in order, NULL as empty, in lists of about ``CHUNK_CHARS``; a longer one is alone.
+    Arrow values become strings only as their list is made."""
     some, chars = [], 0
     for t in texts:
+        t = (t.as_py() if isinstance(t, pa.Scalar) else t) or ""
         if some and chars + len(t) > CHUNK_CHARS:
             yield some
             some, chars = [], 0
@@ -180,52 +184,70 @@ def load_vocabulary(docs: DataFrame, path: str):
     return docs.sparkSession.sparkContext.broadcast(parse_vocabulary(found))
 
 
+def _replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
+    kept = [n for n in batch.schema.names if n != name]
+    return pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], column], [*kept, name])
+
+
 def _with(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in schema if f.name != name] + [T.StructField(name, kind)])
 
 
-def encode(docs: DataFrame, vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text, as the file's own library gives them without
-    added special tokens. NULL and empty texts have no tokens."""
+def encoding(vocabulary, text: str = "text", ids: str = "ids"):
+    """The step of ``encode`` over Arrow batches, to be run alone or with others in one task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column(text).to_pylist()]
-            done = [encoder.encode(some) for some in chunks(texts)]
-            flat = np.concatenate([f for f, _ in done]) if done else np.empty(0)
-            counts = np.concatenate([np.diff(b) for _, b in done]) if done else np.empty(0)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(flat, pa.int32()))
-            kept = [n for n in batch.schema.names if n != ids]
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], lists], [*kept, ids])
-    return docs.mapInArrow(run, _with(docs.schema, ids, T.ArrayType(T.IntegerType())))
+            done = 0
+            for some in chunks(batch.column(text)):
+                flat, begins = encoder.encode(some)
+                lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(flat, pa.int32()))
+                yield _replaced(batch.slice(done, len(some)), ids, lists)
+                done += len(some)
+    return run
 
 
-def decode(docs: DataFrame, vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """``docs`` with the tokens of ``ids`` joined by blanks, special ones too; NULL gives ""."""
+def decoding(vocabulary, ids: str = "ids", decoded: str = "decoded"):
+    """The step of ``decode`` over Arrow batches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary.value.tokens
         for batch in batches:
-            column = batch.column(ids)
-            texts = [" ".join(tokens[x.values.to_numpy(zero_copy_only=False)].tolist())
-                     if x.is_valid else "" for x in column]
-            kept = [n for n in batch.schema.names if n != decoded]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(n) for n in kept], pa.array(texts, pa.string())], [*kept, decoded])
-    return docs.mapInArrow(run, _with(docs.schema, decoded, T.StringType()))
+            for start in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                texts = [" ".join(tokens[x.values.to_numpy(zero_copy_only=False)].tolist())
+                         if x.is_valid else "" for x in part.column(ids)]
+                yield _replaced(part, decoded, pa.array(texts, pa.string()))
+    return run
 
 
-@F.pandas_udf(T.BinaryType())
-def ids_bytes(ids: pd.Series) -> pd.Series:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: np.asarray(x, dtype="<u4").tobytes())
+def encode(docs: DataFrame, vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with the token ids of each whole text, as the file's own library gives them without
+    added special tokens. NULL and empty texts have no tokens."""
+    return docs.mapInArrow(encoding(vocabulary, text, ids),
+                           _with(docs.schema, ids, T.ArrayType(T.IntegerType())))
+
+
+def decode(docs: DataFrame, vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with the tokens of ``ids`` joined by blanks, special ones too; NULL gives ""."""
+    return docs.mapInArrow(decoding(vocabulary, ids, decoded), _with(docs.schema, decoded, T.StringType()))
 
 
 def token_digests(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document its number of tokens and the SHA-256 of its ids and of the decoded text."""
+    """Per document its number of tokens and the SHA-256 of its ids, as little-endian unsigned 32-bit
+    integers, and of the decoded text. Ids and decoded texts don't leave the task."""
     vocabulary = load_vocabulary(docs, path)
+    into, back = encoding(vocabulary), decoding(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in back(into(batches)):
+            ids = [x.values.to_numpy(zero_copy_only=False).astype("<u4") for x in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
+                pa.array([sha256(x.tobytes()).hexdigest() for x in ids], pa.string()),
+                pa.array([sha256(t.as_py().encode()).hexdigest() for t in batch.column("decoded")], pa.string()),
+            ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    ids = encode(narrow, vocabulary).drop("text")
-    return decode(ids, vocabulary).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(ids_bytes("ids"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
+               T.StructField("decoded_sha256", T.StringType())]
+    return narrow.mapInArrow(run, T.StructType([narrow.schema["doc_id"], *digests]))

@@ -103,8 +103,7 @@ def signatures(texts: list[str], levels: int) -> tuple[np.ndarray, np.ndarray]:
 def _sign(levels: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            done = [signatures(some, levels) for some in chunks(texts)]
+            done = [signatures(some, levels) for some in chunks(batch.column("text"))]
             if done:
                 whole = np.concatenate([w for w, _ in done]).view(np.int64)
                 nodes = np.concatenate([n for _, n in done]).view(np.int64)
@@ -118,7 +117,7 @@ def _sign(levels: int):
 def _shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in batches:
         out = []
-        for some in chunks([t or "" for t in batch]):
+        for some in chunks(batch):
             shingle, begin = shingle_sets(some)
             out += [shingle[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:])]
         yield pd.Series(out, dtype=object)

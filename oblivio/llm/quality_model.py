@@ -135,20 +135,26 @@ def fit(texts: list[str], good: np.ndarray) -> LineModel:
     """Maximum likelihood with a small penalty, every line having its document's label.
 
     Each document counts once, however many lines it has."""
-    lines = read_lines(texts)
-    chains, y = Chains(lines.text), good[lines.text].astype(np.float64)
-    share = 1 / np.bincount(lines.text, minlength=len(texts))[lines.text] if len(y) else y
-    pair = np.flatnonzero(lines.text[1:] == lines.text[:-1])
-    params = np.zeros(lines.features.shape[1] + 1)
+    parts, before = [], 0
+    for some in chunks(texts):
+        part = read_lines(some)
+        parts.append((part.features, part.text + before))
+        before += len(some)
+    features = np.concatenate([f for f, _ in parts]) if parts else read_lines([]).features
+    text = np.concatenate([t for _, t in parts]) if parts else np.empty(0, dtype=np.int64)
+    chains, y = Chains(text), good[text].astype(np.float64)
+    share = 1 / np.bincount(text, minlength=len(texts))[text] if len(y) else y
+    pair = np.flatnonzero(text[1:] == text[:-1])
+    params = np.zeros(features.shape[1] + 1)
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, ROUNDS + 1):
-        evidence, stay = lines.features @ params[:-1], params[-1]
+        evidence, stay = features @ params[:-1], params[-1]
         above, below = chains.messages(evidence, stay)
         missing = (y - _chance(evidence + above + below)) * share
         up, down = (above + evidence)[pair], (below + evidence)[pair + 1]
         equal = np.logaddexp(0, up + down) + stay
         unequal = np.logaddexp(up, down)
-        slope = np.append(lines.features.T @ missing, (share[pair] * _chance(unequal - equal)).sum())
+        slope = np.append(features.T @ missing, (share[pair] * _chance(unequal - equal)).sum())
         slope = slope / max(1, len(texts)) - 1e-4 * params - np.append(np.zeros(len(params) - 1), 0.02 * stay)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         params += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -178,6 +184,6 @@ def score_quality(docs: DataFrame, model: LineModel, text: str = "text", name: s
     @F.pandas_udf(T.DoubleType())
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            parts = [model.score(some) for some in chunks([t or "" for t in batch])]
+            parts = [model.score(some) for some in chunks(batch)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
     return docs.withColumn(name, scored(F.col(text)))
