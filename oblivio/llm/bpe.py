@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from oblivio.sources.fs import read_text
 
 # White space as Unicode defines it; Python's own class also holds four control characters.
-SPACE = r"[\t-\r \x85\xa0  -     　]"
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 CHUNK_CHARS = 2_000_000
 DECODED_ROWS = 500
 
