@@ -7,6 +7,7 @@ both services drop them; ``null_key_rows`` reports how many.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ NOT_FOUND = "not_found"
 UNIQUE = "unique"
 NOT_UNIQUE = "not_unique"
 APPLIED = "applied"
+# Rows with the smallest keys that are looked at for sample subjects.
+FIRST_KEYS = 10_000
 
 
 class SubjectRefused(Exception):
@@ -125,11 +128,24 @@ def pseudonymize_subject(typed: DataFrame, subject_id: int, key: str = KEY,
 
 
 def pick_subjects(typed: DataFrame, key: str = KEY) -> tuple[int | None, int | None]:
-    """The smallest key held by exactly one row and the smallest held by several, from one
-    aggregation; jobs use them as sample subjects drawn from the data itself."""
-    counts = typed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    row = counts.agg(
-        F.min(F.when(F.col("n") == 1, F.col(key))).alias("u"),
-        F.min(F.when(F.col("n") > 1, F.col(key))).alias("d"),
-    ).first()
-    return row["u"], row["d"]
+    """The smallest key held by exactly one row and the smallest held by several; jobs use them as
+    sample subjects drawn from the data itself.
+
+    The smallest ``FIRST_KEYS`` rows nearly always hold both. After two looks at them, the second
+    above a key that fills the first, the keys beyond are counted."""
+    keys = typed.where(F.col(key).isNotNull()).select(F.col(key).alias("k"))
+    unique = several = None
+    for _ in range(2):
+        first = [r["k"] for r in keys.orderBy("k").limit(FIRST_KEYS).collect()]
+        more, counts = len(first) == FIRST_KEYS, Counter(first)
+        # The last key of a full look may go on beyond it.
+        cut = first[-1] if more and counts[first[-1]] == 1 else None
+        unique = min((k for k, n in counts.items() if n == 1 and k != cut), default=None) if unique is None else unique
+        several = min((k for k, n in counts.items() if n > 1), default=None) if several is None else several
+        if not more or (unique is not None and several is not None):
+            return unique, several
+        keys = keys.where(F.col("k") > first[-1] if cut is None else F.col("k") >= cut)
+    row = keys.groupBy("k").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.min(F.when(F.col("n") == 1, F.col("k"))).alias("u"),
+        F.min(F.when(F.col("n") > 1, F.col("k"))).alias("d")).first()
+    return (row["u"] if unique is None else unique), (row["d"] if several is None else several)

@@ -91,7 +91,7 @@ def _loadable(lines: DataFrame, schema: DeclaredSchema,
         _is_csv(F.col("file_path"))
         & F.coalesce(landing.names_match(F.col("header"), schema.names), F.lit(False))
     )
-    bound = recs.select("file_path", "line_no", "field_count_ok",
+    bound = recs.select("file_path", "line_no", "line_count", "field_count_ok",
                         *landing.bind_by_name(recs, schema.names))
     key = F.col(schema.key)
     key_type = next(c.spark_type for c in schema.columns if c.is_key)
@@ -108,6 +108,13 @@ def landing_reject_report(lines: DataFrame, schema: DeclaredSchema = SUBSCRIPTIO
     )
 
 
+def landing_lineage(lines: DataFrame, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA) -> DataFrame:
+    """Where each loaded record stands: ``file_path``, its first line ``line_no`` and the number of
+    physical lines it spans, ``line_count``."""
+    return _loadable(lines, schema).where(F.col("reason").isNull()).select(
+        "file_path", "line_no", "line_count")
+
+
 def landing_outcomes(lines: DataFrame, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,
                      block_lines: int = landing.BLOCK_LINES) -> DataFrame:
     """Every record of a loadable file with its ``outcome`` (loaded or rejected) and ``reason``:

@@ -249,14 +249,30 @@ def request_batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return req.request_batch_outcomes(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
-def apply_request_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies the log in one pass, writes the new table and the outcomes, returns the table."""
+def _written_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The table and the outcomes that applying the log leaves, written and read again."""
     typed, log = typed_subscriptions(spark, folder), request_log(spark, folder)
     out = scratch_path(spark, "request_batch")
     req.request_batch_outcomes(typed, log).write.parquet(f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
     req.apply_request_batch(typed, log, outcomes=outcomes).write.parquet(f"{out}/table")
-    return spark.read.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table"), outcomes
+
+
+def apply_request_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the log in one pass, writes the new table and the outcomes, returns the table."""
+    return _written_batch(spark, folder)[0]
+
+
+def batch_result_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the written result holds more or less often than the table, and why."""
+    table, outcomes = _written_batch(spark, folder)
+    return req.batch_result_diff(typed_subscriptions(spark, folder), table, outcomes)
+
+
+def hashed_value_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hashed subject, which of its values other rows of the written result hold in clear."""
+    return req.hashed_value_exposure(*_written_batch(spark, folder))
 
 
 def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,6 +351,11 @@ def landing_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def landing_ingest_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded row, its landed file, first line and number of physical lines."""
+    return ingest.landing_lineage(landed_lines(spark, folder), declared(spark, folder, "json_schema"))
+
+
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the landed files: the cleaned zone and the quarantine are written in one pass."""
     return ingest.ingest_landing_files(

@@ -240,6 +240,50 @@ def erasure_residue(raw: DataFrame, typed: DataFrame, requests: DataFrame, key:
     )
 
 
+def batch_result_diff(before: DataFrame, after: DataFrame, outcomes: DataFrame,
+                      key: str = KEY) -> DataFrame:
+    """Distinct rows that two states of the table hold in differing numbers, with both numbers and
+    the request that explains the change.
+
+    ``after`` is the table as written, ``outcomes`` those of the batch. NULL equals NULL. ``cause`` is
+    ``missing_key``, ``delete``, ``hasher`` or ``unexplained``; a right batch has none of the last."""
+    cols = before.columns
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = before.select(*cols, one.alias("_b"), none.alias("_a")).unionByName(
+        after.select(*cols, none.alias("_b"), one.alias("_a")))
+    changed = both.groupBy(*cols).agg(
+        F.sum("_b").alias("copies_before"), F.sum("_a").alias("copies_after")).where("copies_before != copies_after")
+    # Rows of one subject are few once repeats are counted, so this join has no hot key but NULL.
+    j = left_join_unique(changed, batch_actions(outcomes), key, "subject_id")
+    cause = (F.when(F.col(key).isNull(), "missing_key").when(F.col("_drop"), "delete")
+             .when(~F.col("_drop"), "hasher").otherwise("unexplained"))
+    return j.select(*cols, "copies_before", "copies_after", cause.alias("cause"))
+
+
+def hashed_value_exposure(result: DataFrame, outcomes: DataFrame, key: str = KEY,
+                          personal: list[str] = PERSONAL) -> DataFrame:
+    """Per subject that a batch hashed, whether each personal value still stands in clear in a row of
+    ``result`` that the batch did not hash: ``<column>_exposed``, NULL where the value is NULL.
+
+    Anyone who hashes the clear values of the table can then read the digest. Values that only hashed
+    subjects share are not exposed."""
+    hashed = batch_actions(outcomes).where(~F.col("_drop")).select("subject_id")
+    small = at_most(hashed, broadcast_rows())
+    rows = left_join_unique(result, hashed, key, "subject_id", small_is_bounded=small)
+    own = rows.where("subject_id IS NOT NULL").select(
+        "subject_id", F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("digest"))
+                                          for c in personal])).alias("v")).select("subject_id", "v.*")
+    clear = rows.where("subject_id IS NULL").select(F.explode(F.array(
+        *[F.struct(F.lit(c).alias("name"), md5_text(c).alias("digest")) for c in personal])).alias("v")).select("v.*")
+    wanted = own.where("digest IS NOT NULL").select("name", "digest").distinct()
+    wanted = F.broadcast(wanted) if at_most(hashed, broadcast_rows(wide=True)) else wanted
+    held = clear.distinct().join(wanted, ["name", "digest"], "left_semi").withColumn("_held", F.lit(True))
+    found = own.join(held, ["name", "digest"], "left").withColumn(
+        "_seen", F.when(F.col("digest").isNotNull(), F.col("_held").isNotNull()))
+    return found.groupBy(F.col("subject_id").alias(key)).agg(
+        *[F.max(F.when(F.col("name") == c, F.col("_seen"))).alias(f"{c.lower()}_exposed") for c in personal])
+
+
 def _replay_subjects(valid: DataFrame) -> DataFrame:
     """Per subject: whether a delete is among its valid requests, how many hashers, and the
     (submitted_at, request_id) of its first delete."""
@@ -320,9 +364,11 @@ __all__ = [
     "NOT_FOUND",
     "apply_request_batch",
     "batch_conflict_rows",
+    "batch_result_diff",
     "daily_request_counts",
     "dedupe_deliveries",
     "erasure_evidence",
+    "hashed_value_exposure",
     "is_valid_request",
     "late_delivery_report",
     "replay_request_log",

@@ -1,21 +1,16 @@
 """Landed CSV files held as a line table: ``(file_path, line_no, line)``, one physical line per row.
 
-Turning lines back into CSV records needs, for every line, whether it starts inside a quoted
-field. That is the parity of the quote characters on all earlier lines of the file: a prefix sum
-along the file. A window over a whole file would put a large file into one task, so each file is
-cut into blocks of ``block_lines`` lines:
-
-1. one window per (file, block) gives each line its parity within the block, computed for both
-   possible parities at the block start;
-2. a per-block summary (parity, last record start for either starting parity, header text)
-   comes from plain aggregates, which combine before their shuffle; a window over the blocks of
-   a file gives each block its real starting parity and the last record start before it;
-3. the summary joins back on (file, block), which is how the lines are already partitioned.
-
-Lines are then grouped on (file, first line of their record) and joined with LF, one shuffle
-whose keys are nearly unique, so no record group is large unless a quote is never closed.
-Fields are split by ``from_csv`` with the file's delimiter (';' when the header holds one, else
-','), so parsing stays in the JVM.
+A line belongs to a record of several lines only if a quoted value holds a line break. Such a value
+opens on a line with an odd number of quotes and closes on the next such line. Only these rare lines
+are shuffled and paired: each file is cut into blocks of ``block_lines`` lines, a window numbers the
+odd lines of a block, and the counts of the blocks before give their place in the file. All other
+lines are records as they stand and are parsed where they were read. The lines of paired records are
+then found by file and number and joined with LF.
+
+Records without quotes are split at the file's delimiter (';' when the header holds one, else ',');
+those with quotes go through ``from_csv``, so parsing stays in the JVM. A quote that is never closed
+makes one record of its line, which has no valid field count; what follows it in the file is part of
+the broken value and is not read.
 
 Dialect (RFC 4180): a leading byte-order mark on line 1 and a line-final CR are dropped; doubled
 quotes inside quotes are one quote; quoted line breaks stay in the value; an empty unquoted field
@@ -30,6 +25,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oblivio.operators.joins import broadcast_if_small, broadcast_rows
+from oblivio.plans.workspace import shared_dir
 from oblivio.sources.csv_files import NULL_MARK
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA
 
@@ -55,105 +52,60 @@ def header_delimiter(header: Column) -> Column:
     return F.when(header.contains(";"), F.lit(";")).otherwise(F.lit(","))
 
 
+def quote_count(text: Column | str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+
+
+def _quoted_breaks(cleaned: DataFrame, block_lines: int) -> DataFrame:
+    """``(file_path, first, last)`` of every record with a quoted line break; ``last`` is NULL for a
+    quote that is never closed."""
+    block = F.expr(f"(line_no - 1) div {int(block_lines)}")
+    odd = cleaned.where(quote_count("text") % 2 == 1).select("file_path", "line_no", block.alias("block"))
+    in_file = Window.partitionBy("file_path").orderBy("block").rowsBetween(_U, -1)
+    before = odd.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "file_path", "block", F.coalesce(F.sum("n").over(in_file), F.lit(0)).alias("before"))
+    in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
+    placed = odd.withColumn("place", F.row_number().over(in_block) - 1).join(before, ["file_path", "block"])
+    pair = F.expr("(place + before) div 2").alias("pair")
+    return placed.groupBy("file_path", pair).agg(
+        F.min("line_no").alias("first"),
+        F.when(F.count(F.lit(1)) == 2, F.max("line_no")).alias("last")).drop("pair")
+
+
 def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """CSV records of every file, header record included.
 
     Returns ``file_path, line_no`` (first physical line of the record), ``record`` (lines joined
-    by LF) and ``header`` (line 1 of the file, cleaned).
+    by LF), ``line_count`` and ``header`` (line 1 of the file, cleaned).
     """
+    shared_dir(lines.sparkSession)
     cleaned = clean_lines(lines)
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    lined = cleaned.select(
-        "file_path",
-        "line_no",
-        "text",
-        (quotes % 2).cast("int").alias("odd"),
-        # Never NULL, so the join on it adds no filter and both uses of the lines share one
-        # shuffle.
-        F.coalesce(F.expr(f"(line_no - 1) div {int(block_lines)}"), F.lit(0)).alias("block"),
-    )
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
-    pre = F.coalesce(F.sum("odd").over(in_block.rowsBetween(_U, -1)), F.lit(0))
-    non_empty = F.col("text") != ""
-    upto = in_block.rowsBetween(_U, 0)
-    windowed = lined.withColumn("pre", pre).select(
-        "*",
-        F.max(F.when(non_empty & (F.col("pre") % 2 == 0), F.col("line_no"))).over(upto).alias("last0"),
-        F.max(F.when(non_empty & (F.col("pre") % 2 == 1), F.col("line_no"))).over(upto).alias("last1"),
-    )
-
-    # Per-block summary without the window: parity, last non-empty line, header, and the last
-    # two lines with an odd quote count (rare: they open or close a multi-line field). With T the
-    # block parity, N its last non-empty line and O, O2 its last two odd lines, the last record
-    # start for a starting parity equal to T is N when N > O, else O2; for the other parity it
-    # is O.
-    summary = lined.groupBy("file_path", "block").agg(
-        (F.sum("odd") % 2).alias("par"),
-        F.max(F.when(non_empty, F.col("line_no"))).alias("n_last"),
-        F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("header0"),
-    )
-    by_line = Window.partitionBy("file_path", "block").orderBy(F.col("line_no").desc())
-    odd_tail = (
-        lined.where(F.col("odd") == 1)
-        .select("file_path", "block", "line_no", F.row_number().over(by_line).alias("rn"))
-        .where(F.col("rn") <= 2)
-        .groupBy("file_path", "block")
-        .agg(
-            F.max(F.when(F.col("rn") == 1, F.col("line_no"))).alias("o1"),
-            F.max(F.when(F.col("rn") == 2, F.col("line_no"))).alias("o2"),
-        )
-    )
-    blocks = summary.join(odd_tail, ["file_path", "block"], "left")
-    same = F.when(F.col("n_last") > F.coalesce(F.col("o1"), F.lit(-1)), F.col("n_last")).otherwise(
-        F.col("o2")
-    )
-    blocks = blocks.select(
-        "file_path", "block", "par", "header0",
-        F.when(F.col("par") == 0, same).otherwise(F.col("o1")).alias("ls0"),
-        F.when(F.col("par") == 1, same).otherwise(F.col("o1")).alias("ls1"),
-    )
-    per_file = Window.partitionBy("file_path").orderBy("block")
-    blocks = blocks.withColumn(
-        "carry", F.coalesce(F.sum("par").over(per_file.rowsBetween(_U, -1)), F.lit(0)) % 2
-    ).withColumn("ls", F.when(F.col("carry") == 0, F.col("ls0")).otherwise(F.col("ls1")))
-    blocks = blocks.select(
-        "file_path",
-        "block",
-        "carry",
-        F.max("ls").over(per_file.rowsBetween(_U, -1)).alias("prev_start"),
-        F.max("header0").over(Window.partitionBy("file_path")).alias("header"),
-    )
-
-    joined = windowed.join(blocks, ["file_path", "block"])
-    in_quote = (F.col("pre") + F.col("carry")) % 2 == 1
-    local_start = F.when(F.col("carry") == 0, F.col("last0")).otherwise(F.col("last1"))
-    marked = joined.select(
-        "file_path",
-        "line_no",
-        "text",
-        "header",
-        in_quote.alias("in_quote"),
-        F.coalesce(local_start, F.col("prev_start")).alias("rec_start"),
-    ).filter(F.col("in_quote") | (F.col("text") != ""))
-
-    return (
-        marked.groupBy("file_path", "rec_start")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
-            F.max("header").alias("header"),
-        )
-        .select(
-            "file_path",
-            F.col("rec_start").alias("line_no"),
-            F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("record"),
-            "header",
-        )
-    )
+    breaks = _quoted_breaks(cleaned, block_lines).checkpoint()
+    # One row per file: its header and, should a quote stay open, the last line that is read.
+    files = cleaned.where("line_no = 1").select(
+        "file_path", F.col("text").alias("header"), F.lit(None).cast("bigint").alias("end"))
+    files = files.unionByName(breaks.where("last IS NULL").select(
+        "file_path", F.lit(None).cast("string").alias("header"), F.col("first").alias("end")))
+    files = files.groupBy("file_path").agg(F.max("header").alias("header"), F.max("end").alias("end"))
+    files, _ = broadcast_if_small(files, broadcast_rows(wide=True))
+    members = breaks.where("last IS NOT NULL").select(
+        "file_path", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    members, _ = broadcast_if_small(members, broadcast_rows(wide=True))
+
+    headed = cleaned.join(files, "file_path", "left").where("end IS NULL OR line_no <= end")
+    single = headed.join(members, ["file_path", "line_no"], "left_anti").where("text != ''").select(
+        "file_path", "line_no", F.col("text").alias("record"), F.lit(1).cast("bigint").alias("line_count"), "header")
+    several = headed.join(members, ["file_path", "line_no"]).groupBy("file_path", "first").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
+        F.max("header").alias("header"))
+    return single.unionByName(several.select(
+        "file_path", F.col("first").alias("line_no"), F.array_join("parts.text", "\n").alias("record"),
+        F.size("parts").cast("bigint").alias("line_count"), "header"))
 
 
 def split_fields(records: DataFrame, width: int = 5, delimiter: Column | str | None = None) -> DataFrame:
     """Add ``fields`` (array of ``width`` texts, padded with NULL) and ``field_count_ok`` (the
-    record has exactly ``width`` fields). ``delimiter`` defaults to the header's."""
+    record has exactly ``width`` fields and no open quote). ``delimiter`` defaults to the header's."""
     if delimiter is None:
         delimiter = header_delimiter(F.col("header"))
     elif isinstance(delimiter, str):
@@ -163,14 +115,23 @@ def split_fields(records: DataFrame, width: int = 5, delimiter: Column | str | N
     # characters, so a small buffer (refilled as needed for longer records) keeps memory flat.
     opts = {"escape": '"', "quote": '"', "nullValue": NULL_MARK,
             "columnNameOfCorruptRecord": "_bad", "mode": "PERMISSIVE", "inputBufferSize": "4096"}
-    comma = F.from_csv(F.col("record"), ddl, {**opts, "sep": ","})
-    semi = F.from_csv(F.col("record"), ddl, {**opts, "sep": ";"})
-    parsed = F.when(delimiter == ";", semi).otherwise(comma)
-    return records.withColumn("_p", parsed).select(
-        *[c for c in records.columns],
-        F.array(*[F.col("_p")[f"f{i}"] for i in range(width)]).alias("fields"),
-        F.col("_p")["_bad"].isNull().alias("field_count_ok"),
-    )
+
+    def quoted(sep: str) -> Column:
+        parse = F.from_csv(F.col("record"), ddl, {**opts, "sep": sep})
+        return F.transform(F.array(parse), lambda p: F.struct(
+            F.array(*[p[f"f{i}"] for i in range(width)]).alias("fields"),
+            (p["_bad"].isNull() & (quote_count("record") % 2 == 0)).alias("ok")))[0]
+
+    def plain(sep: str) -> Column:
+        return F.transform(F.array(F.split("record", sep)), lambda p: F.struct(
+            F.array(*[F.nullif(F.get(p, F.lit(i)), F.lit("")) for i in range(width)]).alias("fields"),
+            (F.size(p) == width).alias("ok")))[0]
+
+    def parsed(sep: str) -> Column:
+        return F.when(F.col("record").contains('"'), quoted(sep)).otherwise(plain(sep))
+
+    return records.withColumn("_p", F.when(delimiter == ";", parsed(";")).otherwise(parsed(","))).select(
+        *records.columns, F.col("_p.fields").alias("fields"), F.col("_p.ok").alias("field_count_ok"))
 
 
 def records_after_header(lines: DataFrame, width: int = 5, delimiter: str | None = None,

@@ -185,3 +185,31 @@ def test_records_longer_than_the_parse_buffer(spark):
     got = [list(r.fields) for r in
            landing.records_after_header(lines, 5, None, 100).orderBy("line_no").collect()]
     assert got == [["1", "a", "b", long_value, "d"], ["2", "c", "d", "e", "f"]]
+
+
+HEADER = "IdentifiantClient,Nom,Prenom,Adresse,DateDeSouscription"
+
+
+def test_lineage_counts_lines_and_open_quotes_are_rejected(spark):
+    # Made-up file: a record over three lines, an empty line, and a quote that is never closed.
+    physical = [HEADER, '1,"a', "", 'b",P,A,D', "", "2,N,P,A,D", '3,N,P,A,"open', "4,N,P,A,D"]
+    lines = spark.createDataFrame([("a.csv", i + 1, l) for i, l in enumerate(physical)],
+                                  "file_path string, line_no bigint, line string")
+    assert sorted(tuple(r) for r in ingest.landing_lineage(lines).collect()) == [("a.csv", 2, 3), ("a.csv", 6, 1)]
+    assert [tuple(r) for r in ingest.landing_reject_report(lines).collect()] == [("a.csv", 7, "field_count")]
+
+
+def test_single_line_records_are_not_shuffled(spark, small):
+    lines = read_table(spark, small, "subscription_lines")
+    plan = landing.assemble_records(lines)._jdf.queryExecution().executedPlan().toString()
+    single = plan[plan.index("Union"):plan.index("HashAggregate", plan.index("Union"))]
+    assert "LeftAnti" in single and "SortMergeJoin" not in single
+
+
+def test_more_breaks_than_can_be_sent_to_all_tasks(spark, small, monkeypatch):
+    from oblivio.operators import joins
+
+    lines = read_table(spark, small, "subscription_lines")
+    want = collections.Counter(map(str, landing.assemble_records(lines).collect()))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    assert collections.Counter(map(str, landing.assemble_records(lines).collect())) == want

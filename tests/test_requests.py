@@ -9,10 +9,13 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from oblivio.operators import subjects
 from oblivio.operators.sequence import with_sequence
 from oblivio.operators.typed import typed_view
 from oblivio.plans import requests as req
+from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA
 
 SUBS = "IdentifiantClient string, Nom string, Prenom string, Adresse string, DateDeSouscription string"
 LOG = ("request_id bigint, service string, subject_id bigint, input_path string, output_path string, "
@@ -215,3 +218,33 @@ def test_ingest_then_apply_keeps_erased_subjects_out(spark):
     assert got == collections.Counter([
         (9, md5("Cy"), md5("Di"), md5("C"), "d"), (9, md5("Cy"), md5("Di"), md5("C2"), "d"),
         (10, "Ed", "Fa", "G", "d")])
+
+
+def test_result_diff_explains_every_change(spark):
+    # Made-up customers: 1 is erased, 2 and 3 hashed, 4 ambiguous, one row has no key.
+    table = [(1, "A", "P", "x", "d"), (2, "B", None, "", "d"), (3, None, None, None, "d"), (4, "D", "P", "x", "d"),
+             (4, "D", "P", "x", "d"), (5, "B", "Q", "", "d"), (None, None, None, None, None)]
+    typed = spark.createDataFrame(table, SUBSCRIPTION_SCHEMA.struct())
+    outcomes = spark.createDataFrame(
+        [(1, "delete", "applied"), (1, "hasher", "applied"), (2, "hasher", "applied"), (3, "hasher", "applied"),
+         (4, "delete", "not_unique")], "subject_id bigint, service string, status string").withColumn(
+        "request_id", F.monotonically_increasing_id())
+    after = req._apply_actions(typed, req.batch_actions(outcomes), req.KEY, req.PERSONAL)
+    diff = [(r[0], r.copies_before, r.copies_after, r.cause)
+            for r in req.batch_result_diff(typed, after, outcomes).collect()]
+    assert sorted(diff, key=repr) == sorted(
+        [(1, 1, 0, "delete"), (2, 1, 0, "hasher"), (2, 0, 1, "hasher"), (None, 1, 0, "missing_key")], key=repr)
+    lost = req.batch_result_diff(typed, after.where("IdentifiantClient != 5"), outcomes)
+    assert [r[0] for r in lost.where("cause = 'unexplained'").collect()] == [5]
+    exposed = {r[0]: tuple(r[1:]) for r in req.hashed_value_exposure(after, outcomes).collect()}
+    assert exposed == {2: (True, None, True), 3: (None, None, None)}
+
+
+def test_sample_subjects_from_the_smallest_keys(spark, monkeypatch):
+    monkeypatch.setattr(subjects, "FIRST_KEYS", 4)
+    for keys in ([0] * 9 + [1, 2, 2], [1, 2, 3, 4, 4, 5], [1, 1, 2, 2, 3, 3, 4, 4, 5], [1, 2, 3, 4, 5, 6, 7, 8, 9, 9],
+                 [None], [7], [3, 3], [1, 1, 1, 2, 2]):
+        counts = {k: keys.count(k) for k in keys if k is not None}
+        want = tuple(min((k for k, n in counts.items() if (n > 1) == more), default=None) for more in (False, True))
+        typed = spark.createDataFrame([(k,) for k in keys], f"{subjects.KEY} bigint")
+        assert subjects.pick_subjects(typed) == want
