@@ -391,16 +391,16 @@ def stream_daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     from oblivio.streaming import requests as rs
 
     work = scratch_path(spark, "daily-counts")
-    q = rs.start_daily_request_counts(
+    q = rs.start_request_intake(
         rs.request_stream(spark, folder, "privacy_requests.parquet"),
-        f"{work}/counts", f"{work}/checkpoint",
+        f"{work}/accepted", f"{work}/checkpoint",
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/counts")
+    return rs.daily_counts(spark, f"{work}/accepted")
 
 
-def stream_request_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests applied to the typed table as they arrive; the table after the last batch."""
+def _applied_stream(spark: SparkSession, folder: str) -> str:
+    """Streams the request log into the typed table and returns the folder of its results."""
     from oblivio.streaming import requests as rs
 
     work = scratch_path(spark, "request-apply")
@@ -410,5 +410,20 @@ def stream_request_apply(spark: SparkSession, folder: str) -> DataFrame:
         f"{work}/checkpoint",
     )
     q.awaitTermination()
-    rs.finish_request_apply(spark, f"{work}/table")
-    return rs.current_table(spark, f"{work}/table")
+    rs.finish_request_apply(spark, f"{work}/table", f"{work}/checkpoint")
+    return work
+
+
+def stream_request_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests applied to the typed table as they arrive; the table after the last batch."""
+    from oblivio.streaming import requests as rs
+
+    return rs.current_table(spark, f"{_applied_stream(spark, folder)}/table")
+
+
+def stream_request_apply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request, the arrival file that it was handled with and its outcome."""
+    from oblivio.streaming import requests as rs
+
+    return rs.applied_outcomes(spark, f"{_applied_stream(spark, folder)}/applied",
+                               read_table(spark, folder, "request_files"))

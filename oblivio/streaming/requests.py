@@ -1,10 +1,11 @@
 """The request log as a stream.
 
-Each request is taken once: a stateful step keyed by ``request_id`` (Spark's state store, one
-flag per request) emits it with its first delivery and ignores later ones, however late. Spark's
-checkpoint records which input files each micro-batch consumed and the state as of that batch;
-sinks either commit each batch once (the file sink) or write under ``epoch=<batch id>`` /
-``v=<batch id>`` in overwrite mode, so a batch replayed after a stop replaces its own output.
+Intake merges the deliveries of each request in Spark's streaming aggregation, so one that comes late,
+again or half written changes its request and adds none. Applying takes a request once, when its
+service and subject are known; a stateful step keyed by ``request_id`` remembers these two values.
+Spark's checkpoint records which input files each micro-batch consumed and the state as of that batch.
+Batches write under ``epoch=<batch id>`` or ``v=<batch id>`` in overwrite mode, so a batch replayed
+after a stop replaces its own output.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oblivio.functions.digests import md5_repeated
 from oblivio.operators.joins import count_keys, left_join_unique
-from oblivio.plans.requests import few_subjects, is_valid_request
+from oblivio.operators.subjects import APPLIED, status_of
+from oblivio.plans.requests import INVALID, is_valid_request
+from oblivio.plans.workspace import shared_dir
 from oblivio.sources import fs
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA, DeclaredSchema
 
@@ -39,94 +42,78 @@ def request_stream(spark: SparkSession, folder: str, name_glob: str | None = Non
     return reader.parquet(folder)
 
 
-FIRST_DELIVERY_SCHEMA = (
-    "request_id bigint, service string, subject_id bigint, input_path string, "
-    "output_path string, channel string, submitted_at timestamp_ntz, "
-    "first_received_at timestamp_ntz"
-)
-LOGGED = ["service", "subject_id", "input_path", "output_path", "channel", "submitted_at"]
-
+def start_request_intake(stream: DataFrame, accepted_path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep every request in ``accepted_path``, however late or often it arrives.
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """One row per request id over the whole stream, emitted in the micro-batch that first
-    brings it: each value is the earliest non-NULL one, ``first_received_at`` the earliest
-    arrival. Spark's state store keeps one flag per request id, so a delivery days late, or a
-    replay after a restart, is recognised without reading earlier output."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    Each micro-batch writes the requests that it brought or changed, as they then stand: each value
+    is the earliest non-NULL one by arrival. ``accepted_requests`` reads the last state of each."""
+    received = F.col("received_at")
+    merged = stream.groupBy("request_id").agg(
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), received)).alias(c)
+          for c in ("service", "subject_id", "submitted_at")],
+        F.min(received).alias("first_received_at"))
 
-    logged = list(LOGGED)
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{accepted_path}/epoch={epoch_id}")
 
-    # Defined here so that it is shipped to the workers by value, with no import of this
-    # package needed there.
-    def first_delivery(key, batches, state):
-        import pandas as pd
+    writer = merged.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-        if state.exists:
-            return
-        parts = list(batches)
-        state.update((True,))
-        if len(parts) == 1 and len(parts[0]) == 1:
-            # A single delivery, the usual case: pass it on as it is.
-            yield parts[0][["request_id", *logged, "received_at"]].rename(
-                columns={"received_at": "first_received_at"}
-            )
-            return
-        pdf = pd.concat(parts, ignore_index=True).sort_values("received_at", kind="stable")
-        row = {"request_id": key[0]}
-        for c in logged:
-            present = pdf[c].dropna()
-            row[c] = present.iloc[0] if len(present) else None
-        row["first_received_at"] = pdf["received_at"].min()
-        yield pd.DataFrame([row])
-
-    return stream.groupBy("request_id").applyInPandasWithState(
-        first_delivery, FIRST_DELIVERY_SCHEMA, "seen boolean", "append",
-        GroupStateTimeout.NoTimeout,
-    )
 
-
-def start_request_intake(stream: DataFrame, accepted_path: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep exactly one row per request in ``accepted_path``, however late or often it arrives.
-    Spark's file sink commits each batch once, so a restart neither repeats nor skips one."""
-    accepted = first_deliveries(stream).select(
-        "request_id", "service", "subject_id", "submitted_at", "first_received_at",
-        is_valid_request().alias("valid"),
-    )
-    writer = (
-        accepted.writeStream.format("parquet").outputMode("append")
-        .option("path", accepted_path).option("checkpointLocation", checkpoint)
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+def _last_states(rows: DataFrame) -> DataFrame:
+    """The row of the latest epoch for each request."""
+    values = [c for c in rows.columns if c not in ("request_id", "epoch")]
+    return rows.groupBy("request_id").agg(F.max_by(F.struct(*values), "epoch").alias("_last")).select(
+        "request_id", "_last.*")
 
 
 def accepted_requests(spark: SparkSession, accepted_path: str) -> DataFrame:
     """The accepted-request table: one row per request."""
-    return spark.read.parquet(accepted_path).select(*ACCEPTED_COLUMNS)
+    return _last_states(spark.read.parquet(accepted_path)).withColumn("valid", is_valid_request()).select(
+        *ACCEPTED_COLUMNS)
 
 
-def start_daily_request_counts(stream: DataFrame, output: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Valid requests per submission day and service, kept in Spark's streaming state.
+def daily_counts(spark: SparkSession, accepted_path: str) -> DataFrame:
+    """Valid requests taken in so far, per submission day and service."""
+    return accepted_requests(spark, accepted_path).where("valid").groupBy(
+        F.to_date("submitted_at").alias("day"), "service").agg(F.count(F.lit(1)).alias("requests"))
 
-    Invalid deliveries are dropped first, then each request is kept once (deduplication state
-    holds one entry per request id, so a delivery days late is still recognised), then counted
-    per day. Complete mode rewrites the small result table after every batch."""
-    counts = (
-        stream.where(is_valid_request())
-        .dropDuplicates(["request_id"])
-        .groupBy(F.to_date("submitted_at").alias("day"), "service")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
 
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(output)
+def request_turns(stream: DataFrame) -> DataFrame:
+    """``(request_id, service, subject_id, turn_at)``: a request as it takes its turn.
 
-    writer = (
-        counts.writeStream.outputMode("complete").foreachBatch(batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    That is once its service and subject are both known, each being the first non-NULL value to
+    arrive; ``turn_at`` is the arrival of the delivery that made them so. A request that lacks one of
+    them after its first micro-batch is given with what is known, and once more when complete."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined here so that it is shipped to the workers by value, with no import of this
+    # package needed there.
+    def turn(key, batches, state):
+        import pandas as pd
+
+        known = list(state.get) if state.exists else [None, None]
+        if None not in known:
+            return
+        deliveries = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="stable")
+        at = deliveries["received_at"].iloc[0]
+        complete = False
+        for service, subject, received in zip(deliveries["service"], deliveries["subject"], deliveries["received_at"]):
+            known = [new if old is None and isinstance(new, str) else old for old, new in zip(known, (service, subject))]
+            if None not in known:
+                at, complete = received, True
+                break
+        if complete or not state.exists:
+            yield pd.DataFrame({"request_id": [key[0]], "service": [known[0]], "subject": [known[1]], "turn_at": [at]})
+        state.update(tuple(known))
+
+    # As text, an id next to missing ones keeps all its digits in pandas.
+    narrow = stream.select("request_id", "service", F.col("subject_id").cast("string").alias("subject"), "received_at")
+    return narrow.groupBy("request_id").applyInPandasWithState(
+        turn, "request_id bigint, service string, subject string, turn_at timestamp_ntz",
+        "service string, subject string", "append", GroupStateTimeout.NoTimeout,
+    ).select("request_id", "service", F.col("subject").cast("bigint").alias("subject_id"), "turn_at")
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
@@ -150,6 +137,16 @@ def _drop_versions(spark: SparkSession, table: str, below: int) -> None:
             fs.delete(spark, f"{table}/v={v}")
 
 
+def _batch_outcomes(turns: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Outcome of each request of a micro-batch, given per subject the rows it had before (``n``) and
+    the turn of its first delete."""
+    j = left_join_unique(turns, subjects.select(F.col("subject_id").alias("_s"), "n", "_first_delete"), "subject_id", "_s")
+    gone = (F.col("n") == 1) & (F.struct("turn_at", "request_id") > F.col("_first_delete"))
+    count = F.when(is_valid_request(), F.when(gone, 0).otherwise(F.col("n"))).cast("bigint")
+    status = F.when(is_valid_request(), status_of(count, APPLIED)).otherwise(F.lit(INVALID))
+    return j.select("request_id", "subject_id", "service", "turn_at", status.alias("status"), count.alias("match_count"))
+
+
 def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied_path: str,
                         checkpoint: str, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,
                         available_now: bool = True) -> StreamingQuery:
@@ -159,9 +156,9 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
     judges its new valid requests against the latest committed version: for a subject with
     exactly one row, any delete removes it, otherwise its hashers chain the digest once each
     (within a batch the order of a subject's requests changes nothing: hashers before a delete
-    are undone by it, those after it find no row). The new version is written, the batch's
-    requests are recorded, and versions older than the batch's input are removed (a batch with
-    nothing to apply only records its requests and keeps the current version); call
+    are undone by it, those after it find no row). The outcomes are recorded (see
+    ``applied_outcomes``), the new version is written, and versions older than the batch's input are
+    removed (a batch with nothing to apply keeps the current version); call
     ``finish_request_apply`` once the stream stops to keep only the newest."""
     spark = typed.sparkSession
     key = schema.key
@@ -170,25 +167,24 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         s = df.sparkSession
+        turns = df.checkpoint()
         current_v = _latest_version(s, table, before=epoch_id)
         current = s.read.parquet(f"{table}/v={current_v}")
-        new = df.where(is_valid_request())
+        new = turns.where(is_valid_request())
+        is_delete = F.col("service") == "delete"
         per_subject = new.groupBy("subject_id").agg(
-            F.max(F.col("service") == "delete").alias("_drop"),
+            F.max(is_delete).alias("_drop"),
             F.count(F.when(F.col("service") == "hasher", 1)).alias("_hashes"),
+            F.min(F.when(is_delete, F.struct("turn_at", "request_id"))).alias("_first_delete"),
         )
         counts, _ = count_keys(current, per_subject, key, "subject_id")
-        counts = counts.withColumnRenamed("subject_id", "_s")
-        actions = per_subject.join(counts, per_subject.subject_id == counts["_s"]).where(
-            F.col("n") == 1
-        ).select("subject_id", "_drop", "_hashes")
-        if actions.limit(1).count() == 0:
-            new.select("request_id", "subject_id", "service").write.mode("overwrite").parquet(
-                f"{applied_path}/epoch={epoch_id}"
-            )
+        subjects = per_subject.join(counts.withColumnRenamed("subject_id", "_k"), F.col("subject_id") == F.col("_k"), "left")
+        subjects = subjects.withColumn("n", F.coalesce("n", F.lit(0))).drop("_k").checkpoint()
+        _batch_outcomes(turns, subjects).write.mode("overwrite").parquet(f"{applied_path}/epoch={epoch_id}")
+        actions = subjects.where("n = 1").select("subject_id", "_drop", "_hashes")
+        if actions.isEmpty():
             return
-        j = left_join_unique(current, actions, key, "subject_id",
-                             small_is_bounded=few_subjects(new) or None).where(
+        j = left_join_unique(current, actions, key, "subject_id").where(
             ~F.coalesce(F.col("_drop"), F.lit(False))
         )
         acted = F.col("subject_id").isNotNull()
@@ -200,24 +196,42 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
             ]
         )
         out.write.mode("overwrite").parquet(f"{table}/v={epoch_id}")
-        new.select("request_id", "subject_id", "service").write.mode("overwrite").parquet(
-            f"{applied_path}/epoch={epoch_id}"
-        )
         _drop_versions(s, table, below=current_v)
 
-    writer = first_deliveries(stream).writeStream.foreachBatch(batch).option(
+    shared_dir(spark)
+    writer = request_turns(stream).writeStream.foreachBatch(batch).option(
         "checkpointLocation", checkpoint
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def applied_outcomes(spark: SparkSession, applied_path: str, closed: DataFrame) -> DataFrame:
+    """Per request, ``batch, status, match_count`` as the stream handled it.
+
+    ``closed`` has the time ``closed_at`` at which each arrival file of the log was closed, a short
+    list; a request's batch is the number of the file that its turn came with, from 1."""
+    times = closed.agg(F.collect_set("closed_at")).scalar()
+    handled = _last_states(spark.read.parquet(applied_path)).withColumn("_closed", times)
+    return handled.select(
+        "request_id", (F.size(F.filter("_closed", lambda c: c < F.col("turn_at"))) + 1).cast("bigint").alias("batch"),
+        "status", "match_count")
+
+
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     v = _latest_version(spark, table)
     return spark.read.parquet(f"{table}/v={v}")
 
 
-def finish_request_apply(spark: SparkSession, table: str) -> None:
-    """After the stream has stopped: keep only the newest version of the table."""
+def finish_request_apply(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """After the stream has stopped: keep only the newest version of the table.
+
+    If the stop came before the newest version's batch was committed, that batch runs again after a
+    restart, so the version it reads is kept as well."""
     latest = _latest_version(spark, table)
+    if latest is None:
+        return
+    committed = [int(n) for n in fs.list_names(spark, f"{checkpoint}/commits") if n.isdigit()]
+    if latest > max(committed, default=-1):
+        latest = _latest_version(spark, table, before=latest)
     if latest is not None:
         _drop_versions(spark, table, below=latest)
