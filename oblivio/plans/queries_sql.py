@@ -518,3 +518,39 @@ REFERENCE_SQL.update({
     "landing_reject_report": LANDING_REJECT_REPORT_SQL,
     "ingest_landing_files": INGEST_LANDING_FILES_SQL,
 })
+
+LANDING_INGEST_LINEAGE_SQL = f"""WITH {LANDED}, {LOADABLE}
+SELECT file_path, line_no, 1 + length(r.record) - length(replace(r.record, chr(10), '')) AS line_count
+FROM judged_records JOIN records r USING (file_path, line_no) WHERE reason IS NULL"""
+
+BATCH_RESULT_DIFF_SQL = f"""WITH {TYPED}, {DEDUPED},
+copies AS (
+  SELECT IdentifiantClient, Nom, Prenom, Adresse, DateDeSouscription,
+         sum(b)::BIGINT AS copies_before, sum(a)::BIGINT AS copies_after
+  FROM (SELECT *, 1 AS b, 0 AS a FROM typed UNION ALL SELECT *, 0, 1 FROM batch_result) GROUP BY ALL
+),
+acted AS (
+  SELECT subject_id, bool_or(service = 'delete') AS gone FROM outcomes WHERE status = 'applied' GROUP BY subject_id
+)
+SELECT c.*, CASE WHEN IdentifiantClient IS NULL THEN 'missing_key' WHEN gone THEN 'delete'
+                 WHEN NOT gone THEN 'hasher' ELSE 'unexplained' END AS cause
+FROM copies c LEFT JOIN acted ON subject_id = IdentifiantClient WHERE copies_before <> copies_after"""
+
+HASHED_VALUE_EXPOSURE_SQL = f"""WITH {TYPED}, {DEDUPED},
+acted AS (
+  SELECT subject_id FROM outcomes WHERE status = 'applied' GROUP BY subject_id HAVING NOT bool_or(service = 'delete')
+),
+clear AS (SELECT * FROM batch_result WHERE IdentifiantClient NOT IN (SELECT subject_id FROM acted))
+SELECT IdentifiantClient,
+  CASE WHEN Nom IS NOT NULL THEN Nom IN (SELECT md5(Nom) FROM clear WHERE Nom IS NOT NULL) END AS nom_exposed,
+  CASE WHEN Prenom IS NOT NULL THEN Prenom IN (SELECT md5(Prenom) FROM clear WHERE Prenom IS NOT NULL) END
+    AS prenom_exposed,
+  CASE WHEN Adresse IS NOT NULL THEN Adresse IN (SELECT md5(Adresse) FROM clear WHERE Adresse IS NOT NULL) END
+    AS adresse_exposed
+FROM batch_result WHERE IdentifiantClient IN (SELECT subject_id FROM acted)"""
+
+REFERENCE_SQL.update({
+    "landing_ingest_lineage": LANDING_INGEST_LINEAGE_SQL,
+    "batch_result_diff": BATCH_RESULT_DIFF_SQL,
+    "hashed_value_exposure": HASHED_VALUE_EXPOSURE_SQL,
+})
