@@ -1,73 +1,204 @@
-"""Remove passages that stand in an earlier document, found by windows of three lines.
+"""Remove passages that stand in an earlier document, found by windows of lines and of words.
 
-Every three consecutive lines of a text make one hash. A window that occurs more than once in the
-corpus stays where it comes first; elsewhere its lines go, overlapping windows covering a longer
-passage together. Only hashes are shuffled to find the windows, and a window that half the corpus
-holds is counted within each task first.
+Every three consecutive lines of a text make one hash, which finds passages of short lines. Passages
+that lie in one or two lines, or start or end inside a line, are found by windows of 32 words: of
+every 19 consecutive ones that with the least hash is taken, so two texts that share 50 words take
+the same window there, wherever the passage starts. A window that occurs more than once in the corpus
+stays where it comes first; elsewhere it goes, overlapping windows covering a longer passage
+together. Only hashes are shuffled to find the windows, and a window that half the corpus holds is
+counted within each task first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from oblivio.llm.quality_rules import WORD, let
+from oblivio.llm.bpe import chunks
+from oblivio.llm.near_duplicates import hashed_words, mixed, odd_numbers
 from oblivio.operators.joins import broadcast_if_small
-from oblivio.plans.workspace import shared_dir
+from oblivio.plans.workspace import scratch_path, shared_dir
 
 WINDOW = 3
+# A passage of so many words is found wherever it starts, by a window of 2 ** DOUBLINGS words.
+PASSAGE = 50
+DOUBLINGS = 5
+SPACES = " \t\n\v\f\r"
 # Repeated windows, or documents with passages to remove, that may be sent to every executor.
 MOST_SENT = 300_000
 
 
-def _windows(text):
-    """A 128-bit hash, as two numbers, for each window over the lines with a word."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.transform(lines, lambda line: F.xxhash64(F.trim(line))), lambda h: F.transform(
-        F.slice(h, 1, F.greatest(F.size(h) - WINDOW + 1, F.lit(0))),
-        lambda x, i: F.struct(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("h1"),
-                              F.xxhash64(F.get(h, i + 2), x, F.get(h, i + 1)).alias("h2"))))
+def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every ``width`` consecutive values."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = pick(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def _word_windows(word: np.ndarray, text: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Two hashes, first and last word of the chosen windows in texts of ``PASSAGE`` words or more.
+    Those at both ends of a text or of a line as long are chosen too, so that equal ones go whole."""
+    size = 1 << DOUBLINGS
+    if len(word) < PASSAGE:
+        return (np.empty(0, dtype=np.uint64),) * 2 + (np.empty(0, dtype=np.int64),) * 2
+    hashes = []
+    for odds in odd_numbers(2 * DOUBLINGS, 5).reshape(2, DOUBLINGS):
+        h = word
+        for k, odd in enumerate(odds):
+            h = mixed(h[:-(1 << k)] * odd + h[1 << k:])
+        hashes.append(h)
+    width = PASSAGE - size + 1
+    least = _extreme(hashes[0], width, np.minimum)
+    # No choice depends on a neighbouring text.
+    least = np.where(text[:len(least)] == text[PASSAGE - 1:], least, np.uint64(0))
+    edge = np.zeros(width - 1, dtype=np.uint64)
+    chosen = _extreme(np.concatenate([edge, least, edge]), width, np.maximum) == hashes[0]
+    for part in (text, line):
+        begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        end = np.append(begin[1:], len(part))
+        long = end - begin >= PASSAGE
+        chosen[begin[long]] = chosen[end[long] - size] = True
+    at = np.flatnonzero(chosen)
+    return hashes[0][at], hashes[1][at], at, at + size - 1
+
+
+def _line_windows(word: np.ndarray, text: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Two hashes, first and last word of each window over the lines with a word."""
+    begin = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+    end = np.append(begin[1:], len(line))
+    place = np.arange(len(line)) - np.repeat(begin, end - begin)
+    h = mixed(np.add.reduceat(word * odd_numbers(int(place.max()) + 1, 6)[place], begin))
+    count = max(len(h) - WINDOW + 1, 0)
+    at = np.flatnonzero(text[begin[:count]] == text[begin[len(h) - count:]])
+    one, two = (mixed(sum(h[at + k] * odd for k, odd in enumerate(odds)))
+                for odds in odd_numbers(2 * WINDOW, 7).reshape(2, WINDOW))
+    return one, two, begin[at], end[at + WINDOW - 1] - 1
+
+
+def windows(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Per window the number of its text, two hashes, and where it starts and ends in characters."""
+    raw, first, text, word = hashed_words(texts)
+    if not len(word):
+        return (np.empty(0, dtype=np.int64),) * 5
+    line = np.cumsum(raw == 10)[first]
+    found = [np.concatenate(pair) for pair in zip(_line_windows(word, text, line), _word_windows(word, text, line))]
+    gap = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    last = np.flatnonzero(gap[1:] & ~gap[:-1]) + 1
+    chars = np.cumsum((raw & 0xC0) != 0x80)
+    origin = np.append(0, np.cumsum([len(t) + 1 for t in texts]))
+    one, two, begin, end = found
+    owner = text[begin]
+    return (owner, one.view(np.int64), two.view(np.int64), chars[first[begin]] - 2 - origin[owner],
+            chars[last[end]] - 2 - origin[owner])
+
+
+def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for some in chunks(batch.column("text")):
+            owner, one, two, start, end = windows(some)
+            rows = pa.array(owner + done)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows), batch.column("mark").take(rows), pa.array(one), pa.array(two),
+                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
+                ["id", "mark", "h1", "h2", "start", "end"])
+            done += len(some)
+
+
+def without(text: str, passages: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without the passages, given as start and end, and the number of lines that lost
+    words. A line that loses all its words goes; lines without words stay."""
+    merged: list[list[int]] = []
+    for start, end in sorted(passages):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(end, merged[-1][1])
+        else:
+            merged.append([start, end])
+    kept, changed, at, k = [], 0, 0, 0
+    for line in text.split("\n"):
+        stop, here, parts = at + len(line), at, []
+        while k < len(merged) and merged[k][0] < stop:
+            start, end = max(merged[k][0], at), min(merged[k][1], stop)
+            if text[start:end].strip(SPACES):
+                parts.append(text[here:start].strip(SPACES))
+                here = end
+            if merged[k][1] > stop:
+                break
+            k += 1
+        if parts:
+            changed += 1
+            parts.append(text[here:stop].strip(SPACES))
+        if not parts:
+            kept.append(line)
+        elif any(parts):
+            kept.append(" ".join(filter(None, parts)))
+        at = stop + 1
+    return "\n".join(kept), changed
+
+
+LEFT = T.StructType([T.StructField("text", T.StringType()), T.StructField("lines", T.IntegerType())])
+
+
+@F.pandas_udf(LEFT)
+def _without(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
+    done = [(None, 0) if p is None else without(t, [(s["start"], s["end"]) for s in p])
+            for t, p in zip(texts, passages)]
+    return pd.DataFrame(done, columns=["text", "lines"])
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           removed: str = "removed_lines") -> DataFrame:
-    """``docs`` without the lines of passages that come earlier, and the number of lines removed.
+    """``docs`` without the passages that come earlier, and the number of lines that lost words.
 
-    Documents are in the order of their ids, NULL last; equal ids are ordered by a hash of the text,
-    and rows equal in both count as one document. Lines without a word count neither as part of a
-    window nor as a break in it. Texts of fewer than three other lines, empty and NULL ones stay.
+    A passage is three equal lines or 50 equal words, white space aside. Up to 18 words at either end
+    of one that starts or ends inside a line can stay. Documents are in the order of their ids, NULL
+    last; equal ids are ordered by a hash of the text, and rows equal in both count as one document.
+    Lines without a word count neither as part of a window nor as a break in it. Texts of fewer than
+    three other lines and 50 words, empty and NULL ones stay.
     """
     shared_dir(docs.sparkSession)
-    place = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"),
-                     F.xxhash64(text).alias("mark"))
-    seen = docs.where(F.instr(F.col(text), "\n") > 0).select(
-        place.alias("doc"), F.posexplode(_windows(F.col(text)))).select(
-        "doc", "pos", "col.h1", "col.h2")
+    schema = T.StructType([T.StructField("id", docs.schema[doc_id].dataType)] + [
+        T.StructField(n, T.LongType()) for n in ("mark", "h1", "h2")] + [
+        T.StructField(n, T.IntegerType()) for n in ("start", "end")])
+    seen = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
+    # Most windows are unique. Counting one of their hashes leaves them out of all that follows.
+    path = scratch_path(docs.sparkSession, "windows")
+    seen.mapInArrow(_seen, schema).write.parquet(path)
+    seen = docs.sparkSession.read.schema(schema).parquet(path)
+    common = seen.groupBy("h1").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h1").checkpoint()
+    common, _ = broadcast_if_small(common, MOST_SENT)
+    seen = seen.join(common, "h1", "left_semi").select(
+        F.struct(F.col("id").isNull().alias("last"), "id", "mark").alias("doc"), "h1", "h2", "start", "end")
     seen = seen.checkpoint()
-    first = seen.groupBy("h1", "h2").agg(
-        F.min(F.struct("doc", "pos")).alias("first"), F.max(F.struct("doc", "pos")).alias("latest"))
+    place = F.struct("doc", "start", "end")
+    first = seen.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("latest"))
     repeated = first.where("first != latest").select(
         F.col("h1").alias("r1"), F.col("h2").alias("r2"), "first").checkpoint()
     repeated, _ = broadcast_if_small(repeated, MOST_SENT)
     later = seen.join(repeated, (F.col("h1") == F.col("r1")) & (F.col("h2") == F.col("r2"))).where(
-        F.struct("doc", "pos") != F.col("first"))
+        place != F.col("first"))
     # A window that overlaps its own first occurrence leaves that one whole.
-    start = F.when(F.col("doc") == F.col("first.doc"), F.greatest("pos", F.col("first.pos") + WINDOW)
-                   ).otherwise(F.col("pos"))
+    start = F.when(F.col("doc") == F.col("first.doc"), F.greatest("start", F.col("first.end"))
+                   ).otherwise(F.col("start"))
     passages = later.groupBy(F.col("doc.id").alias("_id"), F.col("doc.mark").alias("_mark")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence(start, F.col("pos") + WINDOW - 1)))).alias("_gone"))
+        F.collect_set(F.struct(start.alias("start"), "end")).alias("_gone"))
     passages, _ = broadcast_if_small(passages.checkpoint(), MOST_SENT)
 
-    def without(lines):
-        full = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(WORD))
-        gone = let(full, lambda at: F.transform("_gone", lambda k: F.get(at, k)))
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-
     packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("mark"))
     joined = packed.join(passages, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
     whole = F.col(f"row.`{text}`")
-    cleaned = F.when(F.col("_gone").isNull(), whole).otherwise(let(F.split(whole, "\n"), without))
+    # Only texts with passages are sent to Python.
+    joined = joined.select("row", "_gone", _without(F.when(F.col("_gone").isNotNull(), whole), "_gone").alias("_left"))
+    cleaned = F.when(F.col("_gone").isNull(), whole).otherwise(F.col("_left.text"))
     return joined.select(
         *[cleaned.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != removed],
-        F.coalesce(F.size("_gone"), F.lit(0)).alias(removed))
+        F.col("_left.lines").alias(removed))

@@ -39,42 +39,50 @@ def path_length(trees: int, depth: int, similarity: float, recall: float) -> int
     return depth
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ (x >> np.uint64(29))
 
 
-def _odd(count: int, seed: int) -> np.ndarray:
+def odd_numbers(count: int, seed: int) -> np.ndarray:
     """Fixed multipliers that look random."""
-    return _mixed(_mixed(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32))) | np.uint64(1)
+    return mixed(mixed(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32))) | np.uint64(1)
 
 
-def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct five-word sequences of all texts as 64-bit hashes, sorted within each text, and
-    where each text's begin, with a last end. A shorter text is one sequence; one without words has
-    none."""
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, each after a line break, and per word its first byte, the number of
+    its text and a 64-bit hash."""
     raw = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-8", "surrogatepass"), dtype=np.uint8)
     gap = (raw == 32) | ((raw >= 9) & (raw <= 13))
     first = np.flatnonzero(~gap[1:] & gap[:-1]) + 1
     sizes = [len(t.encode("utf-8", "surrogatepass")) + 1 for t in texts]
     text = np.searchsorted(np.cumsum(sizes), first - 1, side="right")
     if not len(first):
-        return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+        return raw, first, text, np.empty(0, dtype=np.uint64)
     place = np.arange(first[0], len(raw)) - np.repeat(first, np.diff(np.append(first, len(raw))))
     letters = np.where(gap[first[0]:], 0, raw[first[0]:]).astype(np.uint64)
-    letters *= _odd(int(place.max()) + 1, 1)[place]
-    word = _mixed(np.add.reduceat(letters, first - first[0]))
+    letters *= odd_numbers(int(place.max()) + 1, 1)[place]
+    return raw, first, text, mixed(np.add.reduceat(letters, first - first[0]))
+
+
+def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct five-word sequences of all texts as 64-bit hashes, sorted within each text, and
+    where each text's begin, with a last end. A shorter text is one sequence; one without words has
+    none."""
+    _, _, text, word = hashed_words(texts)
+    if not len(word):
+        return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
     counts = np.bincount(text, minlength=len(texts))
     word, owner = np.append(word, np.zeros(SHINGLE, dtype=np.uint64)), np.append(text, np.full(SHINGLE, -1))
     total = np.zeros(len(text), dtype=np.uint64)
-    for k, odd in enumerate(_odd(SHINGLE, 2)):
+    for k, odd in enumerate(odd_numbers(SHINGLE, 2)):
         n = len(text)
         total += np.where(owner[k:n + k] == text, word[k:n + k], np.uint64(0)) * odd
     begin = np.append(0, np.cumsum(counts))[text]
     whole = (owner[SHINGLE - 1:len(text) + SHINGLE - 1] == text) | (np.arange(len(text)) == begin)
     short = counts[text] < SHINGLE
     keep = np.where(short, np.arange(len(text)) == begin, whole & (owner[SHINGLE - 1:len(text) + SHINGLE - 1] == text))
-    shingle, text = _mixed(total[keep]), text[keep]
+    shingle, text = mixed(total[keep]), text[keep]
     order = np.lexsort((shingle, text))
     shingle, text = shingle[order], text[order]
     new = np.append(True, (shingle[1:] != shingle[:-1]) | (text[1:] != text[:-1]))
@@ -90,12 +98,12 @@ def signatures(texts: list[str], levels: int) -> tuple[np.ndarray, np.ndarray]:
     if len(some):
         starts = begin[some]
         for k in (0, 1):
-            whole[some, k] = np.add.reduceat(_mixed(shingle * _odd(2, 3)[k]), starts)
-        steps = _odd(TREES * levels, 4).reshape(TREES, levels)
+            whole[some, k] = np.add.reduceat(mixed(shingle * odd_numbers(2, 3)[k]), starts)
+        steps = odd_numbers(TREES * levels, 4).reshape(TREES, levels)
         for tree in range(TREES):
             node = np.full(len(some), tree + 1, dtype=np.uint64)
             for odd in steps[tree]:
-                node = _mixed(node * odd + np.minimum.reduceat(shingle * odd, starts))
+                node = mixed(node * odd + np.minimum.reduceat(shingle * odd, starts))
             nodes[some, tree] = node
     return whole, nodes
 

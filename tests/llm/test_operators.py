@@ -165,6 +165,32 @@ def test_repeated_passages_go_where_they_come_later(spark):
                    6: ("one\ntwo", 0)}
 
 
+def test_repeated_passages_inside_lines(spark):
+    passage = words(70, 50).split()
+    broken = "\n".join(" ".join(passage[i:i + 35]) for i in (0, 35))
+    own = {i: (words(9 + i, 60 + i), words(30 + i, 80 + i)) for i in range(1, 12)}
+    rows = [(i, f"é{a} {' '.join(passage) if i % 2 else broken} {b}", "a") for i, (a, b) in own.items()]
+    rows += [(20, " ".join(passage), "a"), (21, " ".join(passage), "a"), (22, " ".join(passage[:30]), "a")]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(table(spark, rows)).collect()}
+    assert got[1].text == rows[0][1] and got[1].removed_lines == 0
+    for i in range(2, 12):
+        a, b = own[i]
+        assert got[i].text.startswith("é" + a) and got[i].text.endswith(b) and got[i].removed_lines > 0
+        assert len(got[i].text.split()) <= len(f"{a} {b}".split()) + 36
+    assert got[21].text == "" and got[22].text == rows[-1][1]
+
+
+def test_every_shared_passage_has_a_shared_window():
+    for start in range(60):
+        passage = words(50, start)
+        texts = [f"{words(start, 1)} {passage} {words(40, 2)}", f"{words(90, 3)} {passage}", "ß " * 3]
+        owner, one, two, *_ = line_dedup.windows(texts)
+        hashes = [set(zip(one[owner == k], two[owner == k])) for k in (0, 1)]
+        assert hashes[0] & hashes[1]
+        alone = line_dedup.windows(texts[1:2])
+        assert set(zip(alone[1], alone[2])) == hashes[1]
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 200 + i) for i in range(50)] + [(7, 7), (500, 500)]
     got = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
