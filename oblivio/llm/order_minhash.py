@@ -1,8 +1,9 @@
 """Fingerprints that tell how much of a text stands in another in the same order.
 
 A text is a set of word pairs, each numbered by its occurrence, so repeats count. Hashes deal the
-pairs into bins; the few smallest of a bin, put back in text order and hashed as one tuple, give one
-component of the fingerprint. Two texts share a component only if they share those pairs in that
+pairs into bins; the two smallest of a bin, put back in text order and hashed as one tuple, give one
+component of the fingerprint. A bin with a single pair borrows the smallest of the next bin that has
+any, as one pair alone has no order. Two texts share a component only if they share those pairs in that
 order, which inserted, deleted and moved passages undo in proportion to their length.
 """
 
@@ -52,10 +53,11 @@ def _components(numbered: Column) -> Column:
             (i == 0) | (bin_of(v) != bin_of(F.get(found, i - 1))), i)), lambda i: i.isNotNull())
 
         def one(i: Column) -> Column:
-            least = F.filter(F.slice(found, i + 1, TUPLE), lambda v: bin_of(v) == bin_of(F.get(found, i)))
+            # After the last bin comes the first.
+            least = F.array(F.get(found, i), F.coalesce(F.get(found, i + 1), F.get(found, F.lit(0))))
             names = F.transform(F.sort_array(F.transform(least, turned)),
                                 lambda v: v.bitwiseAND(F.lit((1 << (63 - PLACE_BITS)) - 1)))
-            return F.xxhash64(names)
+            return F.xxhash64(names, bin_of(F.get(found, i)))
         return F.transform(first, one)
     return let(F.sort_array(numbered), tuples)
 

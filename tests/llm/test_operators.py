@@ -219,3 +219,17 @@ def test_fingerprints_follow_order(spark):
         order_minhash.sketch("a").alias("a"), order_minhash.sketch("b").alias("b"))
     same, edited, moved, other, empty, none = (r[0] for r in rows.select(order_minhash.likeness("a", "b")).collect())
     assert same == 1 and same > edited > moved > other and empty == none == 0
+
+
+def test_fingerprints_of_short_texts_follow_order(spark):
+    rows = []
+    for n in (20, 50, 80, 150):
+        for seed in range(100):
+            w = [f"{seed}w{i}" for i in range(n)]
+            rows.append((n, " ".join(w), " ".join(w[n // 2:] + w[:n // 2])))
+    likeness = order_minhash.likeness(order_minhash.sketch("a"), order_minhash.sketch("b"))
+    for r in spark.createDataFrame(rows, "n int, a string, b string").groupBy("n").agg(F.avg(likeness).alias("mean")).collect():
+        assert 0.6 < r["mean"] < 0.75, r
+    short = spark.createDataFrame([("one",), ("one two",), ("one two three",), ("a b c d",)], "a string")
+    same = order_minhash.likeness(order_minhash.sketch("a"), order_minhash.sketch("a"))
+    assert {r[0] for r in short.select(same).collect()} == {1.0}
