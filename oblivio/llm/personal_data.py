@@ -26,9 +26,14 @@ PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Words before an identifier: credentials and account numbers.
 CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api key", "access_key",
         "account", "iban", "passport", "ssn", "customer id", "user id")
-IDENTIFIER = regex.compile(r"""["']?\s{0,3}(?:number|no\.?)?\s{0,3}[:=#]\s{0,3}["']?([A-Za-z0-9][A-Za-z0-9_+/.-]{4,}[A-Za-z0-9=])""")
+# What may stand between a cue and the identifier. Without a sign only numbers and IBANs are taken.
+LABEL = regex.compile(r"""["']?\s{0,3}(?:(?:number|no\.?)(?![a-z]))?\s{0,3}(?:is\s)?\s{0,3}([:=#]?)\s{0,3}["']?""", regex.I)
+IDENTIFIER = regex.compile(r"[A-Za-z0-9][A-Za-z0-9_+/.-]{4,}[A-Za-z0-9=]")
+NUMBER = regex.compile(r"[A-Z]{0,3}[0-9]{6,}+(?![A-Za-z0-9_]|[.,/-][0-9])")
+GROUPED = regex.compile(r"[0-9]{2,4}(?:[\x20-][0-9]{2,4}(?![A-Za-z0-9_]))+")
+IBAN = regex.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 # A web address names a person if it carries a login or a home page.
-OWNED = regex.compile(r"://(?:[^\s/?#@:]++(?::[^\s/?#@]*+)?@[A-Za-z0-9.-]++|[A-Za-z0-9.:-]++/~[A-Za-z0-9._-]++)[^\s<>\"']*+")
+OWNED = regex.compile(r"://(?:[^\s/?#@:]++(?::[^\s/?#@]*+)?@[A-Za-z0-9.-]++|[A-Za-z0-9.:-]++(?:/(?!~)[^\s/?#<>\"']*+)*+/~[A-Za-z0-9._-]++)[^\s<>\"']*+")
 
 Span = tuple[str, int, int]
 
@@ -40,8 +45,7 @@ def anchors() -> ahocorasick.Automaton:
     for sign, kind in (("@", "email"), ("+", "phone"), ("://", "address")):
         found.add_word(sign, (kind, len(sign)))
     for cue in CUES:
-        for form in (cue, cue.upper(), cue.capitalize()):
-            found.add_word(form, ("account", len(form)))
+        found.add_word(cue, ("account", len(cue)))
     found.make_automaton()
     return found
 
@@ -52,6 +56,39 @@ def luhn(digits: str) -> bool:
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def lowered(text: str) -> str:
+    """``text`` in lower case and of the same length: letters that would become two stay."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+def iban_end(text: str, at: int) -> int | None:
+    """Where the IBAN at ``at`` ends, in one piece or in groups of four; None if no check digits fit."""
+    m = IBAN.match(text, at)
+    while m:
+        letters = m[0].replace(" ", "")
+        if 15 <= len(letters) <= 34 and int("".join(str(int(c, 36)) for c in letters[4:] + letters[:4])) % 97 == 1:
+            return m.end()
+        # The last group may be the next word.
+        cut = text.rfind(" ", at, m.end())
+        m = IBAN.match(text, at, cut) if cut > at else None
+    return None
+
+
+def identifier(text: str, at: int) -> tuple[int, int] | None:
+    """Where the account number or credential stands whose cue ends at ``at``."""
+    label = LABEL.match(text, at)
+    start = label.end()
+    if end := iban_end(text, start) if start > at else None:
+        return start, end
+    if start == at:
+        return None
+    grouped, m = GROUPED.match(text, start), (IDENTIFIER if label[1] else NUMBER).match(text, start)
+    if grouped and sum(c.isdigit() for c in grouped[0]) >= 8 and (label[1] or "-" not in grouped[0]):
+        return start, max(grouped.end(), m.end() if m else 0)
+    return m.span() if m and any("0" <= c <= "9" for c in m[0]) else None
+
+
 def spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
     """``(kind, start, end)`` in code points, by kind and start; those of a kind don't overlap."""
     found: list[Span] = []
@@ -63,7 +100,7 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
         if valid:
             found.append((kind, start, end))
 
-    for last, (kind, length) in automaton.iter(text):
+    for last, (kind, length) in automaton.iter(lowered(text)):
         at = last - length + 1
         if kind == "digit":
             if at >= ends["card"] and (m := CARD.match(text, at)):
@@ -89,8 +126,8 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
                 start -= 1
             if start < at and (m := OWNED.match(text, at)):
                 keep("address", start, m.end(), True)
-        elif not (at and text[at - 1].isalnum()) and (m := IDENTIFIER.match(text, last + 1)):
-            keep("account", m.start(1), m.end(1), any("0" <= c <= "9" for c in m[1]))
+        elif not (at and text[at - 1].isalnum()) and (place := identifier(text, last + 1)):
+            keep("account", *place, True)
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

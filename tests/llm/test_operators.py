@@ -144,6 +144,26 @@ def test_spans_against_plain_patterns():
     assert personal_data.spans("9" * 50_000 + "@" * 50_000, automaton) == []
 
 
+@pytest.mark.parametrize("text, kind, want", [
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC", "account", "DE89 3704 0044 0532 0130 00"),
+    ("İ iban GB82 WEST 1234 5698 7654 32.", "account", "GB82 WEST 1234 5698 7654 32"),
+    ("Account number 12345678, please", "account", "12345678"),
+    ("account: 1234 5678 9012 in 2024", "account", "1234 5678 9012"),
+    ("User ID: ab12345", "account", "ab12345"),
+    ("Customer ID: 99-1234567", "account", "99-1234567"),
+    ("API key: 1eb9c654e7", "account", "1eb9c654e7"),
+    ("SSN: 078-05-1120", "account", "078-05-1120"),
+    ("see https://x.example/people/~ada/cv now", "address", "https://x.example/people/~ada/cv"),
+    ("on account of 12345678 people", "account", None),
+    ("accounts 12345678", "account", None),
+    ("see https://x.example/people/ada", "address", None),
+])
+def test_announced_identifiers_and_home_pages(text, kind, want):
+    # All numbers and keys are made up or published samples.
+    found = [text[a:b] for k, a, b in personal_data.spans(text, personal_data.anchors()) if k == kind]
+    assert found == ([want] if want else [])
+
+
 def test_tokens_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, letters = Tokenizer.from_file(path), list("aaabc  !!'#sdtrelvm019éΣß\n\t한\x1f") + ["<|endoftext|>"]
