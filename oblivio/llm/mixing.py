@@ -66,9 +66,10 @@ def mixing_cuts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         word_count(text).alias("size")).checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint()
     targets = source_targets(sources, weights, share, max_epochs)
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
-    targets = targets.withColumn("passes", F.coalesce(passes, F.lit(0)).cast("bigint")).withColumn(
-        "rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("bigint"))
+    # Whole words first, so that the rest is always less than one pass.
+    targets = targets.withColumn("whole", F.round("target").cast("bigint")).withColumns({
+        "passes": F.expr("if(source_size > 0, whole div source_size, 0L)"),
+        "rest": F.expr("if(source_size > 0, whole % source_size, 0L)")}).drop("whole")
     # Rows of one key (a document given twice) are cut as one, each giving an equal part.
     keyed = sized.where("size > 0").groupBy("source", "key").agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows"))

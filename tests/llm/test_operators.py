@@ -62,6 +62,12 @@ def test_mix_takes_each_sources_target(docs):
     assert mixed.agg(F.sum(mixing.word_count("text"))).first()[0] == sum(r.taken for r in rows)
 
 
+def test_mix_takes_a_last_pass_that_rounds_up(spark):
+    docs = table(spark, [(1, "one two", "a"), (2, "three", "a")])
+    mixed = mixing.mix_sources(docs, share=5.6 / 3)
+    assert mixed.agg(F.sum(mixing.word_count("text"))).first()[0] == 6
+
+
 def test_flow_moves_as_little_as_possible():
     rng = np.random.default_rng(1)
     for _ in range(50):
