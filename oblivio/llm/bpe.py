@@ -25,7 +25,7 @@ from oblivio.sources.fs import read_text
 
 # White space as Unicode defines it; Python's own class also holds four control characters.
 SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 250_000
 DECODED_ROWS = 500
 
 
@@ -184,12 +184,12 @@ def load_vocabulary(docs: DataFrame, path: str):
     return docs.sparkSession.sparkContext.broadcast(parse_vocabulary(found))
 
 
-def _replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
+def replaced(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     kept = [n for n in batch.schema.names if n != name]
     return pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], column], [*kept, name])
 
 
-def _with(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
+def with_field(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in schema if f.name != name] + [T.StructField(name, kind)])
 
 
@@ -202,7 +202,7 @@ def encoding(vocabulary, text: str = "text", ids: str = "ids"):
             for some in chunks(batch.column(text)):
                 flat, begins = encoder.encode(some)
                 lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(flat, pa.int32()))
-                yield _replaced(batch.slice(done, len(some)), ids, lists)
+                yield replaced(batch.slice(done, len(some)), ids, lists)
                 done += len(some)
     return run
 
@@ -216,7 +216,7 @@ def decoding(vocabulary, ids: str = "ids", decoded: str = "decoded"):
                 part = batch.slice(start, DECODED_ROWS)
                 texts = [" ".join(tokens[x.values.to_numpy(zero_copy_only=False)].tolist())
                          if x.is_valid else "" for x in part.column(ids)]
-                yield _replaced(part, decoded, pa.array(texts, pa.string()))
+                yield replaced(part, decoded, pa.array(texts, pa.string()))
     return run
 
 
@@ -224,12 +224,12 @@ def encode(docs: DataFrame, vocabulary, text: str = "text", ids: str = "ids") ->
     """``docs`` with the token ids of each whole text, as the file's own library gives them without
     added special tokens. NULL and empty texts have no tokens."""
     return docs.mapInArrow(encoding(vocabulary, text, ids),
-                           _with(docs.schema, ids, T.ArrayType(T.IntegerType())))
+                           with_field(docs.schema, ids, T.ArrayType(T.IntegerType())))
 
 
 def decode(docs: DataFrame, vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the tokens of ``ids`` joined by blanks, special ones too; NULL gives ""."""
-    return docs.mapInArrow(decoding(vocabulary, ids, decoded), _with(docs.schema, decoded, T.StringType()))
+    return docs.mapInArrow(decoding(vocabulary, ids, decoded), with_field(docs.schema, decoded, T.StringType()))
 
 
 def token_digests(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

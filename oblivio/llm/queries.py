@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from oblivio.llm import mixing, quality_model, sharding
 from oblivio.llm.bpe import token_digests
+from oblivio.llm.byte_bpe import byte_token_digests
 from oblivio.llm.line_dedup import remove_repeated_lines
 from oblivio.llm.near_duplicates import near_duplicates
 from oblivio.llm.personal_data import KINDS, find_personal_data, span_list
 from oblivio.llm.quality_rules import apply_rules
+from oblivio.llm.ranked_search import rank_documents
 from oblivio.plans.workspace import scratch_path
 from oblivio.sources.tables import read_table
 
@@ -69,6 +71,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(read_table(spark, folder, "documents"), vocabulary)
 
 
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level tokens of each document, digested, and the digest of the bytes they decode to."""
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    return byte_token_digests(read_table(spark, folder, "documents"), ranks)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document; those scored 0.7 or more are predicted good."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
