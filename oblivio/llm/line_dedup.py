@@ -5,8 +5,11 @@ that lie in one or two lines, or start or end inside a line, are found by window
 every 19 consecutive ones that with the least hash is taken, so two texts that share 50 words take
 the same window there, wherever the passage starts. A window that occurs more than once in the corpus
 stays where it comes first; elsewhere it goes, overlapping windows covering a longer passage
-together. Only hashes are shuffled to find the windows, and a window that half the corpus holds is
-counted within each task first.
+together.
+
+Only hashes and the ids of their documents are shuffled to find the windows; where they stand is read
+from the text again when they are removed. Of the documents read together, all but the first with a
+window are known to be later at once, so a window that half the corpus holds fills no task.
 """
 
 from __future__ import annotations
@@ -16,22 +19,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oblivio.llm.bpe import chunks
 from oblivio.llm.near_duplicates import hashed_words, mixed, odd_numbers
-from oblivio.operators.joins import broadcast_if_small
-from oblivio.plans.workspace import scratch_path, shared_dir
 
 WINDOW = 3
 # A passage of so many words is found wherever it starts, by a window of 2 ** DOUBLINGS words.
 PASSAGE = 50
 DOUBLINGS = 5
 SPACES = " \t\n\v\f\r"
-# Repeated windows, or documents with passages to remove, that may be sent to every executor.
-MOST_SENT = 300_000
 
 
 def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -45,73 +44,91 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def _word_windows(word: np.ndarray, text: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Two hashes, first and last word of the chosen windows in texts of ``PASSAGE`` words or more.
+    """Hash, first and last word of the chosen windows in texts of ``PASSAGE`` words or more.
     Those at both ends of a text or of a line as long are chosen too, so that equal ones go whole."""
     size = 1 << DOUBLINGS
     if len(word) < PASSAGE:
-        return (np.empty(0, dtype=np.uint64),) * 2 + (np.empty(0, dtype=np.int64),) * 2
-    hashes = []
-    for odds in odd_numbers(2 * DOUBLINGS, 5).reshape(2, DOUBLINGS):
-        h = word
-        for k, odd in enumerate(odds):
-            h = mixed(h[:-(1 << k)] * odd + h[1 << k:])
-        hashes.append(h)
+        return np.empty(0, dtype=np.uint64), *(np.empty(0, dtype=np.int64),) * 2
+    h = word
+    for k, odd in enumerate(odd_numbers(DOUBLINGS, 5)):
+        h = mixed(h[:-(1 << k)] * odd + h[1 << k:])
     width = PASSAGE - size + 1
-    least = _extreme(hashes[0], width, np.minimum)
+    least = _extreme(h, width, np.minimum)
     # No choice depends on a neighbouring text.
     least = np.where(text[:len(least)] == text[PASSAGE - 1:], least, np.uint64(0))
     edge = np.zeros(width - 1, dtype=np.uint64)
-    chosen = _extreme(np.concatenate([edge, least, edge]), width, np.maximum) == hashes[0]
+    chosen = _extreme(np.concatenate([edge, least, edge]), width, np.maximum) == h
     for part in (text, line):
         begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         end = np.append(begin[1:], len(part))
         long = end - begin >= PASSAGE
         chosen[begin[long]] = chosen[end[long] - size] = True
     at = np.flatnonzero(chosen)
-    return hashes[0][at], hashes[1][at], at, at + size - 1
+    return h[at], at, at + size - 1
 
 
 def _line_windows(word: np.ndarray, text: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Two hashes, first and last word of each window over the lines with a word."""
+    """Hash, first and last word of each window over the lines with a word."""
     begin = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
     end = np.append(begin[1:], len(line))
     place = np.arange(len(line)) - np.repeat(begin, end - begin)
     h = mixed(np.add.reduceat(word * odd_numbers(int(place.max()) + 1, 6)[place], begin))
     count = max(len(h) - WINDOW + 1, 0)
     at = np.flatnonzero(text[begin[:count]] == text[begin[len(h) - count:]])
-    one, two = (mixed(sum(h[at + k] * odd for k, odd in enumerate(odds)))
-                for odds in odd_numbers(2 * WINDOW, 7).reshape(2, WINDOW))
-    return one, two, begin[at], end[at + WINDOW - 1] - 1
+    return mixed(sum(h[at + k] * odd for k, odd in enumerate(odd_numbers(WINDOW, 7)))), begin[at], end[at + WINDOW - 1] - 1
 
 
 def windows(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """Per window the number of its text, two hashes, and where it starts and ends in characters."""
+    """Per window the number of its text, its hash, and where it starts and ends in characters."""
     raw, first, text, word = hashed_words(texts)
     if not len(word):
-        return (np.empty(0, dtype=np.int64),) * 5
+        return (np.empty(0, dtype=np.int64),) * 4
     line = np.cumsum(raw == 10)[first]
     found = [np.concatenate(pair) for pair in zip(_line_windows(word, text, line), _word_windows(word, text, line))]
     gap = (raw == 32) | ((raw >= 9) & (raw <= 13))
     last = np.flatnonzero(gap[1:] & ~gap[:-1]) + 1
     chars = np.cumsum((raw & 0xC0) != 0x80)
     origin = np.append(0, np.cumsum([len(t) + 1 for t in texts]))
-    one, two, begin, end = found
+    window, begin, end = found
     owner = text[begin]
-    return (owner, one.view(np.int64), two.view(np.int64), chars[first[begin]] - 2 - origin[owner],
-            chars[last[end]] - 2 - origin[owner])
+    return owner, window.view(np.int64), chars[first[begin]] - 2 - origin[owner], chars[last[end]] - 2 - origin[owner]
 
 
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of each document once, ``later`` if another document of the batch has it first."""
     for batch in batches:
-        done = 0
+        owners, hashes, done = [], [], 0
         for some in chunks(batch.column("text")):
-            owner, one, two, start, end = windows(some)
-            rows = pa.array(owner + done)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("mark").take(rows), pa.array(one), pa.array(two),
-                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                ["id", "mark", "h1", "h2", "start", "end"])
+            owner, window, *_ = windows(some)
+            owners.append(owner + done)
+            hashes.append(window)
             done += len(some)
+        if not owners:
+            continue
+        order = pa.compute.sort_indices(batch.select(["id", "mark"]), [("id", "ascending"), ("mark", "ascending")]).to_numpy()
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        held = np.unique(np.rec.fromarrays([np.concatenate(hashes), place[np.concatenate(owners)]]))
+        window, rows = held.f0, pa.array(order[held.f1])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(rows), batch.column("mark").take(rows), pa.array(window),
+             pa.array(np.append(False, window[1:] == window[:-1])[:len(window)])], ["id", "mark", "window", "later"])
+
+
+def passages(texts: list[str], later: list[np.ndarray | None]) -> Iterator[list[tuple[int, int]]]:
+    """Start and end of what goes of each text: windows that earlier documents have, and those that the
+    text has a second time. One that overlaps its own first occurrence leaves that one whole."""
+    owner, window, start, end = windows(texts)
+    order = np.lexsort((start, window, owner))
+    owner, window, start, end = owner[order], window[order], start[order], end[order]
+    new = np.append(True, (owner[1:] != owner[:-1]) | (window[1:] != window[:-1]))[:len(owner)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(new) else np.empty(0, dtype=np.int64)
+    cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+    for a, b, known in zip(cuts[:-1], cuts[1:], later):
+        gone = np.isin(window[a:b], known) if known is not None else np.zeros(b - a, dtype=bool)
+        begin = np.where(gone, start[a:b], np.maximum(start[a:b], end[first[a:b]]))
+        gone |= ~new[a:b]
+        yield list(zip(begin[gone].tolist(), end[a:b][gone].tolist()))
 
 
 def without(text: str, passages: list[tuple[int, int]]) -> tuple[str, int]:
@@ -149,10 +166,15 @@ LEFT = T.StructType([T.StructField("text", T.StringType()), T.StructField("lines
 
 
 @F.pandas_udf(LEFT)
-def _without(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
-    done = [(None, 0) if p is None else without(t, [(s["start"], s["end"]) for s in p])
-            for t, p in zip(texts, passages)]
-    return pd.DataFrame(done, columns=["text", "lines"])
+def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for texts, later in batches:
+        left, done = [], 0
+        for some in chunks(texts):
+            for text, gone in zip(some, passages(some, later.iloc[done:done + len(some)].tolist())):
+                # An unchanged text needn't come back.
+                left.append(without(text, gone) if gone else (None, 0))
+            done += len(some)
+        yield pd.DataFrame(left, columns=["text", "lines"])
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -163,42 +185,24 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     of one that starts or ends inside a line can stay. Documents are in the order of their ids, NULL
     last; equal ids are ordered by a hash of the text, and rows equal in both count as one document.
     Lines without a word count neither as part of a window nor as a break in it. Texts of fewer than
-    three other lines and 50 words, empty and NULL ones stay.
+    three other lines and 50 words, empty and NULL ones stay. Windows are compared by 64-bit hashes.
     """
-    shared_dir(docs.sparkSession)
-    schema = T.StructType([T.StructField("id", docs.schema[doc_id].dataType)] + [
-        T.StructField(n, T.LongType()) for n in ("mark", "h1", "h2")] + [
-        T.StructField(n, T.IntegerType()) for n in ("start", "end")])
-    seen = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
-    # Most windows are unique. Counting one of their hashes leaves them out of all that follows.
-    path = scratch_path(docs.sparkSession, "windows")
-    seen.mapInArrow(_seen, schema).write.parquet(path)
-    seen = docs.sparkSession.read.schema(schema).parquet(path)
-    common = seen.groupBy("h1").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h1").checkpoint()
-    common, _ = broadcast_if_small(common, MOST_SENT)
-    seen = seen.join(common, "h1", "left_semi").select(
-        F.struct(F.col("id").isNull().alias("last"), "id", "mark").alias("doc"), "h1", "h2", "start", "end")
-    seen = seen.checkpoint()
-    place = F.struct("doc", "start", "end")
-    first = seen.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("latest"))
-    repeated = first.where("first != latest").select(
-        F.col("h1").alias("r1"), F.col("h2").alias("r2"), "first").checkpoint()
-    repeated, _ = broadcast_if_small(repeated, MOST_SENT)
-    later = seen.join(repeated, (F.col("h1") == F.col("r1")) & (F.col("h2") == F.col("r2"))).where(
-        place != F.col("first"))
-    # A window that overlaps its own first occurrence leaves that one whole.
-    start = F.when(F.col("doc") == F.col("first.doc"), F.greatest("start", F.col("first.end"))
-                   ).otherwise(F.col("start"))
-    passages = later.groupBy(F.col("doc.id").alias("_id"), F.col("doc.mark").alias("_mark")).agg(
-        F.collect_set(F.struct(start.alias("start"), "end")).alias("_gone"))
-    passages, _ = broadcast_if_small(passages.checkpoint(), MOST_SENT)
-
-    packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("mark"))
-    joined = packed.join(passages, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
+    mark = F.xxhash64(text)
+    schema = T.StructType([T.StructField("id", docs.schema[doc_id].dataType), T.StructField("mark", T.LongType()),
+                           T.StructField("window", T.LongType()), T.StructField("later", T.BooleanType())])
+    seen = docs.select(F.col(doc_id).alias("id"), mark.alias("mark"), F.col(text).alias("text")).mapInArrow(_seen, schema)
+    # Rows known to be later need no comparison, so each is a group of its own.
+    alike = Window.partitionBy("window", F.when(F.col("later"), F.xxhash64("id", "mark"))).orderBy(
+        F.asc_nulls_last("id"), "mark")
+    later = seen.withColumn("place", F.rank().over(alike)).where("later OR place > 1")
+    gone = later.groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(
+        F.collect_set("window").alias("_gone"))
+
+    packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), mark.alias("mark"))
+    joined = packed.join(gone.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
     whole = F.col(f"row.`{text}`")
-    # Only texts with passages are sent to Python.
-    joined = joined.select("row", "_gone", _without(F.when(F.col("_gone").isNotNull(), whole), "_gone").alias("_left"))
-    cleaned = F.when(F.col("_gone").isNull(), whole).otherwise(F.col("_left.text"))
+    joined = joined.select("row", _without(whole, "_gone").alias("_left"))
     return joined.select(
-        *[cleaned.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != removed],
+        *[F.coalesce("_left.text", whole).alias(c) if c == text else F.col(f"row.`{c}`").alias(c)
+          for c in docs.columns if c != removed],
         F.col("_left.lines").alias(removed))

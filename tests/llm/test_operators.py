@@ -210,11 +210,11 @@ def test_every_shared_passage_has_a_shared_window():
     for start in range(60):
         passage = words(50, start)
         texts = [f"{words(start, 1)} {passage} {words(40, 2)}", f"{words(90, 3)} {passage}", "ß " * 3]
-        owner, one, two, *_ = line_dedup.windows(texts)
-        hashes = [set(zip(one[owner == k], two[owner == k])) for k in (0, 1)]
+        owner, window, *_ = line_dedup.windows(texts)
+        hashes = [set(window[owner == k]) for k in (0, 1)]
         assert hashes[0] & hashes[1]
         alone = line_dedup.windows(texts[1:2])
-        assert set(zip(alone[1], alone[2])) == hashes[1]
+        assert set(alone[1]) == hashes[1]
 
 
 def test_components(spark):
