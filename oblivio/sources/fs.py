@@ -48,6 +48,22 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(qs, qd))
 
 
+def make_folder(spark: SparkSession, path: str) -> bool:
+    fs, q = _hadoop(spark, path)
+    return bool(fs.mkdirs(q))
+
+
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst``, over a file that is there."""
+    jvm, sc = spark.sparkContext._jvm, spark.sparkContext
+    _, qs = _hadoop(spark, src)
+    _, qd = _hadoop(spark, dst)
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = sc._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(qd.toUri(), sc._jsc.hadoopConfiguration()).rename(qs, qd, options)
+
+
 def delete(spark: SparkSession, path: str) -> bool:
     fs, q = _hadoop(spark, path)
     return bool(fs.delete(q, True))

@@ -193,10 +193,11 @@ def relative_path(absolute: Column, root_uri: str) -> Column:
 
 
 def text_lines(reader_output: DataFrame) -> DataFrame:
-    """``(_abs, _start, _mid, line)`` from a text scan: file, split start, a per-task increasing
-    id and the line. Kept apart so batch and streaming scans share the numbering."""
+    """``(_abs, _size, _start, _mid, line)`` from a text scan: file, its bytes, split start, a per-task
+    increasing id and the line. Kept apart so batch and streaming scans share the numbering."""
     return reader_output.select(
         F.col("_metadata.file_path").alias("_abs"),
+        F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value").alias("line"),
@@ -209,19 +210,26 @@ def number_lines(raw: DataFrame, root_uri: str) -> DataFrame:
     A split's lines come in order within one task, where ``monotonically_increasing_id`` is
     consecutive, so a line's index in its split is its id minus the split's smallest id. A small
     table with one row per split gives each split its offset in the file (a window over the
-    splits of each file). No task ever holds a whole file."""
+    splits of each file). No task ever holds a whole file.
+
+    The text source drops a byte-order mark. A file that is at least two bytes longer than its lines had
+    one (a missing line end at its end makes it one shorter), and its first line gets it back."""
     splits = raw.groupBy("_abs", "_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"),
+        F.max("_size").alias("_size"), F.sum(F.octet_length("line") + 1).alias("_bytes")
     )
-    in_file = Window.partitionBy("_abs").orderBy("_start").rowsBetween(_U, -1)
+    whole = Window.partitionBy("_abs")
+    in_file = whole.orderBy("_start").rowsBetween(_U, -1)
     splits = splits.select(
-        "_abs", "_start", "_first", F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_off")
+        "_abs", "_start", "_first", F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_off"),
+        (F.col("_size") - F.sum("_bytes").over(whole) >= 2).alias("_marked")
     )
-    numbered = raw.join(splits, ["_abs", "_start"])
+    numbered = raw.drop("_size").join(splits, ["_abs", "_start"]).withColumn(
+        "line_no", (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
     return numbered.select(
-        relative_path(F.col("_abs"), root_uri).alias("file_path"),
-        (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-        "line",
+        relative_path(F.col("_abs"), root_uri).alias("file_path"), "line_no",
+        F.when(F.col("_marked") & (F.col("line_no") == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(
+            F.col("line")).alias("line"),
     )
 
 

@@ -33,6 +33,7 @@ def landed_file_stream(spark: SparkSession, root: str, files_per_trigger: int |
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(root).select(
         F.col("_metadata.file_path").alias("_abs"),
+        F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.col("value"),
     )
@@ -47,7 +48,7 @@ def start_landing_ingest(spark: SparkSession, root: str, output: str, checkpoint
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         raw = df.select(
-            "_abs", "_start", F.monotonically_increasing_id().alias("_mid"),
+            "_abs", "_size", "_start", F.monotonically_increasing_id().alias("_mid"),
             F.col("value").alias("line"),
         )
         lines = number_lines(raw, root_uri)
