@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from oblivio.operators import audits, columns, sketches, subjects
 from oblivio.operators.sinks import csv_sink_overwrite, csv_sink_single_file
 from oblivio.operators.typed import typed_view
-from oblivio.plans import ingest, requests as req
+from oblivio.plans import customers, history, ingest, release, requests as req
 from oblivio.plans.services import request_outcome
 from oblivio.plans.workspace import scratch_path
 from oblivio.sources.csv_files import csv_scan_typed
@@ -306,6 +306,21 @@ def daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     return req.daily_request_counts(request_log(spark, folder))
 
 
+def merge_ambiguous_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id that several rows hold, which rows are one person and which of them survives."""
+    return customers.merge_ambiguous_customers(typed_subscriptions(spark, folder))
+
+
+def subscription_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version that the table's rows went through as the log was applied."""
+    return history.subscription_history(typed_subscriptions(spark, folder), request_log(spark, folder))
+
+
+def release_coarsening(spark: SparkSession, folder: str) -> DataFrame:
+    """How coarse dates and addresses must be for five customers to share each combination."""
+    return release.release_coarsening(typed_subscriptions(spark, folder))
+
+
 # Landed files -------------------------------------------------------------------------------
 
 def file_header_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -554,3 +554,61 @@ REFERENCE_SQL.update({
     "batch_result_diff": BATCH_RESULT_DIFF_SQL,
     "hashed_value_exposure": HASHED_VALUE_EXPOSURE_SQL,
 })
+
+# Valid requests on ids that one row holds, numbered in order, up to the first delete of their subject.
+SUBSCRIPTION_HISTORY_SQL = f"""WITH {TYPED}, {DEDUPED},
+turns AS (
+  SELECT subject_id, submitted_at AS at, service = 'delete' AS gone,
+         row_number() OVER w AS turn,
+         coalesce(count(*) FILTER (WHERE service = 'delete') OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+  FROM judged WHERE valid AND m = 1 WINDOW w AS (PARTITION BY subject_id ORDER BY submitted_at, request_id)
+),
+effects AS (SELECT * FROM turns WHERE earlier = 0),
+starts AS (
+  SELECT t.*, 0 AS hashed, NULL::TIMESTAMP AS valid_from FROM typed t WHERE IdentifiantClient IS NOT NULL
+  UNION ALL
+  SELECT t.*, e.turn, e.at FROM typed t JOIN effects e ON e.subject_id = t.IdentifiantClient AND NOT e.gone
+),
+spans AS (
+  SELECT s.*, e.at AS valid_to FROM starts s
+  LEFT JOIN effects e ON e.subject_id = s.IdentifiantClient AND e.turn = s.hashed + 1
+)
+SELECT IdentifiantClient,
+       CASE WHEN valid_to IS NULL THEN list_reduce(list_prepend(Nom, range(hashed)::VARCHAR[]), lambda a, b: md5(a)) END AS Nom,
+       CASE WHEN valid_to IS NULL THEN list_reduce(list_prepend(Prenom, range(hashed)::VARCHAR[]), lambda a, b: md5(a)) END AS Prenom,
+       CASE WHEN valid_to IS NULL THEN list_reduce(list_prepend(Adresse, range(hashed)::VARCHAR[]), lambda a, b: md5(a)) END AS Adresse,
+       DateDeSouscription, valid_from, valid_to
+FROM spans WHERE valid_from IS NULL OR valid_to IS NULL OR valid_from <> valid_to"""
+
+RELEASE_COARSENING_SQL = f"""WITH {TYPED},
+parts AS (
+  SELECT IdentifiantClient AS k, Adresse AS address,
+         CASE WHEN regexp_full_match(DateDeSouscription, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+              THEN try_strptime(DateDeSouscription, '%d/%m/%Y')::DATE END AS day,
+         substring(Adresse, length(Adresse) - strpos(reverse(Adresse), ' ,') + 2) AS rest
+  FROM typed WHERE IdentifiantClient IS NOT NULL
+),
+coded AS (
+  SELECT *, CASE WHEN contains(address, ', ') AND regexp_matches(rest, '^[0-9]{{5}} ') THEN rest[:5] END AS code FROM parts
+),
+levels AS (SELECT d, a FROM range(4) x(d), range(4) y(a)),
+members AS (
+  SELECT DISTINCT d, a, k,
+         CASE d WHEN 0 THEN strftime(day, '%Y-%m-%d') WHEN 1 THEN strftime(day, '%Y-%m') WHEN 2 THEN strftime(day, '%Y') END AS dv,
+         CASE a WHEN 0 THEN address WHEN 1 THEN code WHEN 2 THEN code[:2] END AS av
+  FROM coded, levels
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY d, a, dv, av) AS n FROM members),
+judged AS (
+  SELECT d, a, min(n) AS smallest_group, count(DISTINCT k) FILTER (WHERE n < 5) AS at_risk
+  FROM levels LEFT JOIN sized USING (d, a) GROUP BY d, a
+)
+SELECT d::INT AS date_level, a::INT AS address_level, smallest_group, at_risk, at_risk = 0 AS safe,
+       at_risk = 0 AND NOT EXISTS (SELECT 1 FROM judged o WHERE o.at_risk = 0 AND o.d <= j.d AND o.a <= j.a
+                                   AND (o.d, o.a) <> (j.d, j.a)) AS finest
+FROM judged j"""
+
+REFERENCE_SQL.update({
+    "subscription_history": SUBSCRIPTION_HISTORY_SQL,
+    "release_coarsening": RELEASE_COARSENING_SQL,
+})
