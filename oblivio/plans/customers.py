@@ -12,6 +12,7 @@ from itertools import combinations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oblivio.functions.dates import day_first_date
 from oblivio.operators.components import connected_components
@@ -24,7 +25,7 @@ DATE = "DateDeSouscription"
 PLACEHOLDER = {"Adresse": "test"}
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _folded(text: pd.Series) -> pd.Series:
     """Without case, outer white space and the choice between composed and decomposed letters."""
     def fold(t):
