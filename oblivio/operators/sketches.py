@@ -1,13 +1,11 @@
-"""Approximate answers with bounded memory: distinct keys, hot keys and key presence."""
+"""Cheap answers about the table's keys: how many there are, which are hot, which of some are present."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oblivio.operators.joins import broadcast_rows
+from oblivio.operators.joins import count_keys
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA
 
 KEY = SUBSCRIPTION_SCHEMA.key
@@ -41,53 +39,14 @@ def approx_hot_keys(typed: DataFrame, share: float = 0.01, key: str = KEY) -> Da
     return per_key.select(key, est.alias("est_share")).filter(F.col("est_share") >= F.lit(share))
 
 
-def bloom_parameters(expected: int, fpp: float) -> tuple[int, int]:
-    """Bits and hash count for ``expected`` items at false-positive rate ``fpp``."""
-    n = max(int(expected), 1)
-    bits = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    hashes = max(1, int(round(bits / n * math.log(2))))
-    return bits, hashes
-
-
-def _positions(col, bits: int, hashes: int):
-    return F.array(*[F.pmod(F.xxhash64(col, F.lit(i)), F.lit(bits)) for i in range(hashes)])
-
-
-def bloom_filter(keys: DataFrame, key: str, bits: int, hashes: int) -> DataFrame:
-    """A Bloom filter over the non-NULL values of ``key`` as a table of 64-bit words
-    ``(word, mask)``; at most bits/64 rows whatever the input size."""
-    pos = keys.where(F.col(key).isNotNull()).select(
-        F.explode(_positions(F.col(key), bits, hashes)).alias("pos")
-    )
-    return pos.groupBy(F.floor(F.col("pos") / 64).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(pos % 64 as int))")).alias("mask")
-    )
-
-
 def approx_presence(typed: DataFrame, subject_ids: DataFrame, key: str = KEY,
-                    id_col: str = "subject_id", fpp: float = 0.001) -> DataFrame:
+                    id_col: str = "subject_id") -> DataFrame:
     """``subject_id, maybe_present`` for every distinct non-NULL requested id.
 
-    A Bloom filter of the table's keys answers without a join on the table itself: no id that
-    exists is missed, and about ``fpp`` of absent ids are flagged; the default 0.1% keeps the
-    share under 1% with a wide margin. The filter is sized from a
-    HyperLogLog estimate of the distinct keys; it is broadcast when its word count is checked
-    small, and joined by word otherwise."""
-    expected = typed.agg(F.approx_count_distinct(key, 0.02)).first()[0] or 1
-    bits, hashes = bloom_parameters(int(expected * 1.1) + 1, fpp)
-    words = bloom_filter(typed, key, bits, hashes)
-    if bits // 64 + 1 <= broadcast_rows():
-        words = F.broadcast(words)
-    ids = subject_ids.select(F.col(id_col).alias("subject_id")).where(
-        F.col("subject_id").isNotNull()
-    ).distinct()
-    probes = ids.select(
-        "subject_id", F.explode(_positions(F.col("subject_id"), bits, hashes)).alias("pos")
-    ).withColumn("word", F.floor(F.col("pos") / 64))
-    hit = F.expr("(shiftright(mask, cast(pos % 64 as int)) & 1L) = 1L")
-    checked = probes.join(words, "word", "left").select(
-        "subject_id", F.coalesce(hit, F.lit(False)).alias("bit")
-    )
-    return checked.groupBy("subject_id").agg(F.min(F.col("bit").cast("int")).alias("_all")).select(
-        "subject_id", (F.col("_all") == 1).alias("maybe_present")
-    )
+    The requested ids filter the table's keys where they are read, and only keys that match are
+    aggregated, so the answer is exact and the table isn't shuffled unless the ids are very many."""
+    ids = subject_ids.select(F.col(id_col).alias("subject_id")).where("subject_id IS NOT NULL").distinct()
+    held, few = count_keys(typed, ids, key, "subject_id")
+    held = held.select(F.col("subject_id").alias("_held"))
+    return ids.join(F.broadcast(held) if few else held, F.col("subject_id") == F.col("_held"), "left").select(
+        "subject_id", F.col("_held").isNotNull().alias("maybe_present"))

@@ -215,7 +215,7 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_request_presence(spark: SparkSession, folder: str) -> DataFrame:
-    """Which requested ids may exist in the table, from a Bloom filter of its keys."""
+    """Which requested ids the table holds."""
     return sketches.approx_presence(typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
@@ -292,7 +292,8 @@ def batch_conflict_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def erasure_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Per applied request, rows of the batch result still carrying the subject or its clear values."""
-    return req.erasure_evidence(typed_subscriptions(spark, folder), request_log(spark, folder))
+    table, outcomes = _written_batch(spark, folder)
+    return req.erasure_evidence(typed_subscriptions(spark, folder), request_log(spark, folder), table, outcomes=outcomes)
 
 
 def erasure_residue(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,10 +182,13 @@ def batch_conflict_rows(typed: DataFrame, requests: DataFrame, key: str = KEY) -
 
 
 def erasure_evidence(typed: DataFrame, requests: DataFrame, result: DataFrame | None = None,
-                     key: str = KEY, personal: list[str] = PERSONAL) -> DataFrame:
+                     key: str = KEY, personal: list[str] = PERSONAL,
+                     outcomes: DataFrame | None = None) -> DataFrame:
     """Per applied request: rows of the result still carrying the subject's key, and how many
-    of them still hold one of its original personal values in clear."""
-    outcomes = request_batch_outcomes(typed, requests, key)
+    of them still hold one of its original personal values in clear. ``result`` and ``outcomes`` are
+    those that the batch wrote; what isn't given is computed."""
+    if outcomes is None:
+        outcomes = request_batch_outcomes(typed, requests, key)
     applied = outcomes.where(F.col("status") == APPLIED).select("request_id", "subject_id", "service")
     if result is None:
         result = apply_request_batch(typed, requests, key, personal, outcomes)
@@ -276,8 +279,12 @@ def hashed_value_exposure(result: DataFrame, outcomes: DataFrame, key: str = KEY
     clear = rows.where("subject_id IS NULL").select(F.explode(F.array(
         *[F.struct(F.lit(c).alias("name"), md5_text(c).alias("digest")) for c in personal])).alias("v")).select("v.*")
     wanted = own.where("digest IS NOT NULL").select("name", "digest").distinct()
-    wanted = F.broadcast(wanted) if at_most(hashed, broadcast_rows(wide=True)) else wanted
-    held = clear.distinct().join(wanted, ["name", "digest"], "left_semi").withColumn("_held", F.lit(True))
+    if at_most(hashed, broadcast_rows(wide=True)):
+        # Few digests are wanted, so hardly any clear value is shuffled.
+        held = clear.join(F.broadcast(wanted), ["name", "digest"], "left_semi").distinct()
+    else:
+        held = clear.distinct().join(wanted, ["name", "digest"], "left_semi")
+    held = held.withColumn("_held", F.lit(True))
     found = own.join(held, ["name", "digest"], "left").withColumn(
         "_seen", F.when(F.col("digest").isNotNull(), F.col("_held").isNotNull()))
     return found.groupBy(F.col("subject_id").alias(key)).agg(
