@@ -608,7 +608,23 @@ SELECT d::INT AS date_level, a::INT AS address_level, smallest_group, at_risk, a
                                    AND (o.d, o.a) <> (j.d, j.a)) AS finest
 FROM judged j"""
 
+REWRITE_AFFECTED_FILES_SQL = f"""WITH {TYPED}, {DEDUPED}, {LANDED}, {LOADABLE},
+enforced AS (
+  SELECT subject_id, bool_or(service = 'delete') AS gone FROM outcomes
+  WHERE status IN ('applied', 'not_found') GROUP BY subject_id
+),
+loaded AS (
+  SELECT r.file_path, e.gone, coalesce(r.Nom, r.Prenom, r.Adresse) IS NOT NULL AS named
+  FROM judged_records r
+  LEFT JOIN enforced e ON r.IdentifiantClient <> '' AND TRY_CAST(r.IdentifiantClient AS BIGINT) = e.subject_id
+  WHERE r.reason IS NULL
+)
+SELECT file_path, count(*) AS rows_before, count(*) FILTER (WHERE gone) AS erased_rows,
+       count(*) FILTER (WHERE NOT gone AND named) AS hashed_rows, coalesce(bool_or(gone OR named AND gone IS NOT NULL), false) AS rewritten
+FROM loaded GROUP BY file_path"""
+
 REFERENCE_SQL.update({
+    "rewrite_affected_files": REWRITE_AFFECTED_FILES_SQL,
     "subscription_history": SUBSCRIPTION_HISTORY_SQL,
     "release_coarsening": RELEASE_COARSENING_SQL,
 })
