@@ -20,7 +20,7 @@ from oblivio.plans.requests import (
     request_batch_outcomes,
 )
 from oblivio.functions.digests import md5_text
-from oblivio.operators.joins import left_join_unique
+from oblivio.operators.joins import left_join_unique, skew_safe_join
 from oblivio.sources import landing
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA, DeclaredSchema
 
@@ -176,3 +176,22 @@ def ingest_and_apply_requests(typed: DataFrame, lines: DataFrame, requests: Data
             for c in schema.names
         ]
     )
+
+
+def subject_access_export(typed: DataFrame, lines: DataFrame, requests: DataFrame,
+                          schema: DeclaredSchema = SUBSCRIPTION_SCHEMA) -> DataFrame:
+    """Every record held about each subject of a valid request, as it stands before any request runs:
+    ``subject_id, source`` (``table`` or ``landing``), ``file_path, line_no`` and the record's values.
+
+    A subject whose id several rows of the table share is left out, as these may be other people's. The
+    number of requests for a subject doesn't matter."""
+    outcomes = request_batch_outcomes(typed, requests, schema.key)
+    subjects = outcomes.where(F.col("status").isin(APPLIED, NOT_FOUND)).select("subject_id").distinct()
+    values = [c for c in schema.names if c != schema.key]
+    held = typed.select(schema.key, F.lit("table").alias("source"), F.lit(None).cast("string").alias("file_path"),
+                        F.lit(None).cast("bigint").alias("line_no"), *values)
+    landed = ingest_landing_files(lines, schema).select(
+        schema.key, F.lit("landing").alias("source"), "file_path", "line_no", *values)
+    found = skew_safe_join(held.unionByName(landed).where(F.col(schema.key).isNotNull()), subjects, schema.key,
+                           "subject_id", "inner", small_is_bounded=few_subjects(requests) or None)
+    return found.select("subject_id", "source", "file_path", "line_no", *values)

@@ -394,6 +394,14 @@ def rewrite_affected_files(spark: SparkSession, folder: str) -> DataFrame:
     return file_zone.rewrite_affected_files(spark, zone, typed_subscriptions(spark, folder), request_log(spark, folder))
 
 
+def subject_access_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record held about each requester, written out before any request changes it."""
+    out = scratch_path(spark, "subject_access")
+    ingest.subject_access_export(typed_subscriptions(spark, folder), landed_lines(spark, folder),
+                                 request_log(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Streams --------------------------------------------------------------------------------------
 
 def stream_request_intake(spark: SparkSession, folder: str) -> DataFrame:

@@ -623,7 +623,17 @@ SELECT file_path, count(*) AS rows_before, count(*) FILTER (WHERE gone) AS erase
        count(*) FILTER (WHERE NOT gone AND named) AS hashed_rows, coalesce(bool_or(gone OR named AND gone IS NOT NULL), false) AS rewritten
 FROM loaded GROUP BY file_path"""
 
+SUBJECT_ACCESS_EXPORT_SQL = f"""WITH {TYPED}, {DEDUPED}, {LANDED}, {LOADABLE},
+subjects AS (SELECT DISTINCT subject_id FROM outcomes WHERE status IN ('applied', 'not_found'))
+SELECT subject_id, 'table' AS source, NULL AS file_path, NULL AS line_no, Nom, Prenom, Adresse, DateDeSouscription
+FROM typed JOIN subjects ON subject_id = IdentifiantClient
+UNION ALL
+SELECT subject_id, 'landing', file_path, line_no, Nom, Prenom, Adresse, DateDeSouscription
+FROM judged_records JOIN subjects ON subject_id = TRY_CAST(IdentifiantClient AS BIGINT)
+WHERE reason IS NULL AND IdentifiantClient <> ''"""
+
 REFERENCE_SQL.update({
+    "subject_access_export": SUBJECT_ACCESS_EXPORT_SQL,
     "rewrite_affected_files": REWRITE_AFFECTED_FILES_SQL,
     "subscription_history": SUBSCRIPTION_HISTORY_SQL,
     "release_coarsening": RELEASE_COARSENING_SQL,
