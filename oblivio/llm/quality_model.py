@@ -171,11 +171,12 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """Fit on a fixed sample of labelled documents outside the held-out quarter. Without any, every
     document scores 0.5."""
     known = labels.where(F.col(label).isNotNull() & ~held_out(doc_id)).select(
-        F.col(doc_id).alias("_id"), (F.col(label) == 1).alias("good"))
+        F.col(doc_id).alias("_id"), (F.col(label) == 1).alias("_good"))
     sample, _ = broadcast_if_small(known.orderBy(F.xxhash64("_id")).limit(TRAINING_DOCUMENTS))
-    rows = docs.where(F.length(text) <= MOST_CHARS).join(sample, F.col(doc_id) == F.col("_id")).select(
-        "_id", F.col(text).alias("text"), "good").orderBy("_id", "text").limit(TRAINING_DOCUMENTS).collect()
-    return fit([r["text"] for r in rows], np.array([r["good"] for r in rows], dtype=bool))
+    known = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("text")).where(F.length("text") <= MOST_CHARS)
+    rows = known.join(sample, F.col("_doc") == F.col("_id")).select("_id", "text", "_good").orderBy(
+        "_id", "text").limit(TRAINING_DOCUMENTS).collect()
+    return fit([r["text"] for r in rows], np.array([r["_good"] for r in rows], dtype=bool))
 
 
 def score_quality(docs: DataFrame, model: LineModel, text: str = "text", name: str = "score") -> DataFrame:

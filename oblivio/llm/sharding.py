@@ -124,11 +124,11 @@ def reshard(docs: DataFrame, shards: int, shard: str = "shard", doc_id: str = "d
 
 
 def write_shards(placed: DataFrame, changed: list[int], folder: str, total_bytes: int, shards: int,
-                 shard: str = "shard", text: str = "text") -> None:
+                 shard: str = "shard", doc_id: str = "doc_id", text: str = "text") -> None:
     """Write the changed shards as Parquet files under ``folder/<shard>=<n>``, a large shard as
-    several files. ``folder`` must not exist yet; other shards' files stay as they are."""
+    several files that equal texts are spread over. ``folder`` must not exist yet; other shards' files stay as they are."""
     files = max(1, math.ceil(total_bytes / shards / FILE_BYTES))
-    part = F.pmod(F.xxhash64(text, F.lit(1)), F.lit(files))
+    part = F.pmod(F.xxhash64(doc_id, text, F.lit(1)), F.lit(files))
     rows = placed.where(F.col(shard).isin(changed)) if len(changed) < shards else placed
     rows.repartition(shards * files, shard, part).write.partitionBy(shard).option(
         "compression", "zstd").parquet(folder)

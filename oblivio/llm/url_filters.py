@@ -15,8 +15,9 @@ from oblivio.operators.joins import broadcast_if_small
 
 
 def url_host(url: Column | str) -> Column:
-    """The host of an absolute URL in lower case, without user, port and final dot; else NULL."""
-    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
+    """The host of an absolute URL in lower case, without user, port and final dot; else NULL. An IPv6
+    address keeps its brackets."""
+    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:\s]+)", 1)
     return F.nullif(F.rtrim(F.lower(host), F.lit(".")), F.lit(""))
 
 
@@ -56,6 +57,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url: str = "url",
     asked = packed.where("_host IS NOT NULL AND _day IS NOT NULL").select("_host", "_day").distinct()
     named = asked.select("_host", "_day", F.explode(domains_above(F.col("_host"))).alias("_domain"))
     valid = list_intervals(entries)
+    # Most hosts share a top domain; only domains that stand in a list are compared by day.
+    listed, _ = broadcast_if_small(valid.select(F.col("domain").alias("_domain")).distinct())
+    named = named.join(listed, "_domain", "left_semi")
     hits = named.join(valid, (F.col("_domain") == F.col("domain")) & (F.col("_day") >= F.col("since"))
                       & (F.col("until").isNull() | (F.col("_day") < F.col("until"))))
     verdicts = hits.groupBy(F.col("_host").alias("_h"), F.col("_day").alias("_d")).agg(

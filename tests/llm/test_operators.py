@@ -109,6 +109,31 @@ def test_url_entries_hold_on_their_days(spark):
     assert set(map(str, got.values())) == {"(False, [], None)"}
 
 
+def test_hosts(spark):
+    urls = ["http://[2001:DB8::1]:80/x", "https://a.B.:443", "ftp://u:p@c.example?q", "//x", "http://", None]
+    got = spark.createDataFrame([(u,) for u in urls], "url string").select(url_filters.url_host("url"))
+    assert [r[0] for r in got.collect()] == ["[2001:db8::1]", "a.b", "c.example", None, None, None]
+
+
+def test_captures_keep_their_columns_and_repeats(spark):
+    entries = spark.sql("SELECT 'spam' AS list, 'b.com' AS domain, DATE'2024-02-01' AS on, true AS listed")
+    captures = spark.sql("""SELECT * FROM VALUES ('http://x.b.com', DATE'2024-02-01', 1, 'y'), ('http://x.b.com', DATE'2024-02-01', 1, 'y'),
+        ('http://a.com', DATE'2024-02-01', 2, 'y') AS t(url, fetched_on, domain, host)""")
+    got = url_filters.filter_captures(captures, entries)
+    assert set(got.columns) == {
+        "url", "fetched_on", "domain", "host", "blocked", "lists", "blocked_by"}
+    assert sorted((r.domain, r.blocked, r.blocked_by) for r in got.collect()) == [(1, True, "b.com")] * 2 + [(2, False, None)]
+    assert url_filters.filter_captures(captures.limit(0), entries).count() == 0
+    assert url_filters.filter_captures(captures, entries.limit(0)).where("blocked").count() == 0
+
+
+def test_equal_texts_are_spread_over_files(spark, workdir):
+    docs = table(spark, [(i, "same text", "a") for i in range(200)]).withColumn("shard", F.lit(0))
+    sharding.write_shards(docs, [0], workdir + "/shards", 4 * sharding.FILE_BYTES, 1)
+    assert sum(n.startswith("part-") for n in os.listdir(workdir + "/shards/shard=0")) > 1
+    assert spark.read.parquet(workdir + "/shards").count() == 200
+
+
 def test_binomial_bound_and_statistics(spark):
     from math import comb
     for k, n, rate in ((0, 80, .05), (3, 500, .02), (20, 2000, .02), (0, 1, .02)):
@@ -134,7 +159,7 @@ def test_rules_reject_only_what_labels_prove(spark):
 def test_quality_model_on_held_out_documents(spark):
     rows = [(i, "\n".join(words(12, 9 * i + k) for k in range(5)) if i % 2 else
              "\n".join(words(8, 9 * i + k).upper() + " !!" for k in range(5)), "a") for i in range(400)]
-    docs = table(spark, [*rows, (900, None, "a"), (901, "", "a")])
+    docs = table(spark, [*rows, (900, None, "a"), (901, "", "a")]).withColumns({"good": F.lit("x"), "_good": F.lit("y")})
     labels = spark.createDataFrame([(i, i % 2) for i, *_ in rows], "doc_id bigint, quality int")
     scored = quality_model.score_quality(docs, quality_model.train(docs, labels)).where(quality_model.held_out("doc_id"))
     got = [(r.doc_id, r.score) for r in scored.collect() if r.doc_id < 900]
