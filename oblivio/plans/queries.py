@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from oblivio.operators import audits, columns, sketches, subjects
 from oblivio.operators.sinks import csv_sink_overwrite, csv_sink_single_file
 from oblivio.operators.typed import typed_view
-from oblivio.plans import customers, file_zone, history, ingest, release, requests as req
+from oblivio.plans import column_binding, customers, file_zone, history, ingest, release, requests as req
 from oblivio.plans.services import request_outcome
 from oblivio.plans.workspace import scratch_path
 from oblivio.sources.csv_files import csv_scan_typed
@@ -387,6 +387,13 @@ def ingest_and_apply_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bind_columns_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    """The column name of each position of the landed files, told from the values; the files are loaded
+    under these names."""
+    return column_binding.load_by_content(landed_lines(spark, folder), raw_subscriptions(spark, folder),
+                                          scratch_path(spark, "bound-by-content"))
+
+
 def rewrite_affected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file, what enforcing the log on its rows changed, and whether it was rewritten."""
     zone = scratch_path(spark, "file_zone")
