@@ -1,9 +1,12 @@
 """Rules on simple text statistics whose cutoffs reject good documents only at a limited rate.
 
-For every stratum of documents and every statistic, documents labelled good show how many of them a
-cutoff would reject. An exact binomial test, corrected for all the cutoffs tried, admits a cutoff
-only if its rate of false rejections is below the limit; the strictest admitted one is used. Where
-labels are too few to prove this, no cutoff is used and the statistic rejects nothing.
+The rules form one sequence, from rejecting only the worst texts to rejecting ever more of them: first
+the share of symbols counts, from all down to one percent, then that of repeated words, then that of
+repeated lines. For every stratum of documents, those labelled good show how many of them each step of the
+sequence would reject. An exact binomial test admits the steps in order up to the first that fails. As
+that order is fixed beforehand, no correction for the number of steps is needed, only one for the number
+of strata, so about 220 good labels suffice. Of the admitted steps, the one that tells good from bad
+labels best is used. Where labels prove none, nothing is rejected.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from oblivio.plans.workspace import shared_dir
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
-# Share of good documents that all cutoffs together may reject, and the chance of being wrong.
+# Share of good documents that a cutoff may reject, and the chance of being wrong.
 FALSE_REJECTIONS = 0.02
 RISK = 0.05
 STEPS = 100
@@ -98,36 +101,34 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.when(k < n * F.lit(rate), F.exp(top) * total).otherwise(F.lit(1.0))
 
 
-def rule_values() -> dict[str, Column]:
-    """The statistics held against cutoffs: shares of the text, higher being worse."""
+def sequence_step(steps: int = STEPS) -> Column:
+    """The first step of the sequence that rejects a document, from 0; NULL if none does."""
     part = lambda a, b: F.least(F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0)), F.lit(1.0))
-    return {"symbols": part("n_symbols", "word_chars"), "repeated_lines": part("n_dup_lines", "n_lines"),
-            "repeated_words": part("n_repeat_words", "n_words")}
+    shares = [part("n_symbols", "word_chars"), part("n_repeat_words", "n_words"), part("n_dup_lines", "n_lines")]
+    levels = [F.floor(share * steps) for share in shares]
+    return F.coalesce(*[F.when(level > 0, (i + 1) * steps - level) for i, level in enumerate(levels)]).cast("int")
 
 
 def choose_cutoffs(labelled: DataFrame, false_rejections: float = FALSE_REJECTIONS,
                    risk: float = RISK) -> DataFrame:
-    """``(stratum, rule, cutoff)`` from ``(stratum, good, <statistics>)``: documents whose value is
-    the cutoff or more, in steps of 1/100, are rejected.
+    """``(stratum, cutoff)`` from ``(stratum, good, step)``: documents rejected by step ``cutoff`` or an
+    earlier one go.
 
     With a chance of ``1 - risk`` no stratum loses more than ``false_rejections`` of its good
-    documents to all rules together. A stratum whose labels can't prove a cutoff has no row.
-    """
-    rules = rule_values()
-    steps = F.array(*[F.struct(F.lit(name).alias("rule"), F.floor(v * STEPS).alias("step"))
-                      for name, v in rules.items()])
-    seen = labelled.where("good").select("stratum", F.inline(steps)).groupBy("stratum", "rule", "step").agg(
-        F.count(F.lit(1)).alias("n"))
-    # At most 101 steps for each stratum and rule.
-    above = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
-    whole = Window.partitionBy("stratum", "rule")
-    tried = seen.withColumns({"k": F.coalesce(F.sum("n").over(above.rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0)).cast("double"), "all": F.sum("n").over(whole).cast("double")})
-    strata = labelled.select("stratum").distinct().count()
-    limit = risk / max(1, strata * len(rules) * STEPS)
-    # Between two steps that good documents have, the lowest cutoff rejects the same good ones.
-    return tried.where(binomial_tail(F.col("k"), F.col("all"), false_rejections / len(rules)) <= limit
-                       ).groupBy("stratum", "rule").agg((F.min("step") + 1).alias("cutoff"))
+    documents. A stratum whose labels prove no step, or in which no step tells bad documents from good
+    ones, has no row."""
+    seen = labelled.groupBy("stratum", "step").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    # A stratum has one row for each step of the sequence at most.
+    whole = Window.partitionBy("stratum")
+    so_far = whole.orderBy(F.asc_nulls_last("step")).rowsBetween(Window.unboundedPreceding, 0)
+    tried = seen.select("stratum", "step", *[
+        F.sum(c).over(w).cast("double").alias(c + name) for c in ("good", "bad") for w, name in ((so_far, ""), (whole, "_all"))])
+    strata = max(1, labelled.select("stratum").distinct().count())
+    gain = F.coalesce(F.try_divide("bad", "bad_all"), F.lit(0.0)) - F.try_divide("good", "good_all")
+    return tried.where(F.col("step").isNotNull() & (gain > 0) & (
+        binomial_tail(F.col("good"), F.col("good_all"), false_rejections) <= risk / strata)).groupBy("stratum").agg(
+        F.max_by("step", F.struct(gain, -F.col("step"))).alias("cutoff"))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -135,8 +136,8 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     """Per document its statistics, ``base_failed`` and ``kept``.
 
     Documents of under 50 words, and those with more than half their words in repeated windows,
-    fail by the fixed rule; the others are held against the chosen cutoffs of their stratum. NULL
-    is a stratum of its own. ``labels`` has one row per labelled document.
+    fail by the fixed rule; the others are held against the cutoff of their stratum. NULL is a stratum
+    of its own. ``labels`` has one row per labelled document.
     """
     shared_dir(docs.sparkSession)
     stats = docs.select(F.col(doc_id).alias("doc_id"), F.col(stratum).alias("stratum"),
@@ -145,13 +146,8 @@ def apply_rules(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     marks = labels.where(F.col(label).isNotNull()).select(
         F.col(doc_id).alias("_id"), (F.col(label) == 1).alias("good"))
-    labelled = stats.where(~failed).join(marks, F.col("doc_id") == F.col("_id"))
-    cutoffs = choose_cutoffs(labelled).groupBy(F.col("stratum").alias("_stratum")).pivot(
-        "rule", list(rule_values())).agg(F.first("cutoff"))
-    cutoffs, _ = broadcast_if_small(cutoffs.select(
-        "_stratum", *[F.col(r).alias(f"_{r}") for r in rule_values()]).checkpoint())
-    passed = F.lit(True)
-    for name, value in rule_values().items():
-        passed = passed & F.coalesce(F.floor(value * STEPS) < F.col(f"_{name}"), F.lit(True))
+    labelled = stats.where(~failed).withColumn("step", sequence_step()).join(marks, F.col("doc_id") == F.col("_id"))
+    cutoffs, _ = broadcast_if_small(choose_cutoffs(labelled).toDF("_stratum", "_cutoff").checkpoint())
+    passed = F.coalesce(sequence_step() > F.col("_cutoff"), F.lit(True))
     return stats.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_stratum")), "left").select(
         *stats.columns, failed.alias("base_failed"), (~failed & passed).alias("kept"))

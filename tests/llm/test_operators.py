@@ -5,6 +5,7 @@ All texts, ids and credentials are made up for the tests."""
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -156,6 +157,34 @@ def test_rules_reject_only_what_labels_prove(spark):
     assert few.where("NOT kept AND NOT base_failed").count() == 0
 
 
+def test_cutoffs_need_few_labels_and_keep_the_limit(spark):
+    rng = random.Random(5)
+    # In each stratum, ten times this share of the good documents falls evenly on the first 100 steps.
+    rate = {f"s{i}": i / 1000 for i in range(1, 40)}
+    rows = [(s, True, rng.randrange(100) if rng.random() < 10 * r else None) for s, r in rate.items() for _ in range(600)]
+    rows += [(s, False, rng.randrange(100)) for s in rate for _ in range(30)]
+    rows += [("few", True, None)] * 100 + [("few", False, 3)] * 9 + [("no bad", True, None)] * 900 + [(None, False, 3)]
+    got = dict(quality_rules.choose_cutoffs(spark.createDataFrame(rows, "stratum string, good boolean, step int")).collect())
+    assert got and not {"few", "no bad", None} & set(got)
+    assert all(10 * rate[s] * (cutoff + 1) / 100 <= quality_rules.FALSE_REJECTIONS for s, cutoff in got.items())
+    enough = [(s, True, None) for s in "abcd" for _ in range(220)] + [(s, False, 40 + k) for s in "abcd" for k in range(5)]
+    assert dict(quality_rules.choose_cutoffs(spark.createDataFrame(enough, "stratum string, good boolean, step int")).collect()
+                ) == dict.fromkeys("abcd", 44)
+
+
+def test_text_statistics_against_a_plain_count(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["a", "b", "é#", " ", " ", "\n", "\t", "\x0b", "&", "\u00a0"], k=rng.randint(0, 80))) for _ in range(400)]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", quality_rules.text_statistics("text").alias("s"))
+    for r in got.collect():
+        w = re.findall(r"[^\x20\x09-\x0D]+", r.text)
+        lines = [x for x in r.text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(w[i:i + 3]) for i in range(len(w) - 2)]
+        covered = {i + k for i, x in enumerate(windows) if windows.count(x) > 1 for k in range(3)}
+        assert (r.s.w.n_words, r.s.w.word_chars, r.s.w.n_repeat_words, r.s.n_symbols, r.s.n_dup_lines) == (
+            len(w), sum(map(len, w)), len(covered), len(re.findall(r"[#*$%&|<>]", r.text)), len(lines) - len(set(lines)))
+
+
 def test_quality_model_on_held_out_documents(spark):
     rows = [(i, "\n".join(words(12, 9 * i + k) for k in range(5)) if i % 2 else
              "\n".join(words(8, 9 * i + k).upper() + " !!" for k in range(5)), "a") for i in range(400)]
