@@ -26,6 +26,7 @@ from oblivio.operators.subjects import (
 from oblivio.sources import fs
 from oblivio.sources.csv_files import csv_scan_typed
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA, DeclaredSchema
+from oblivio.sources.split_csv import csv_scan_split
 
 SERVICES = ("delete", "hasher")
 
@@ -82,14 +83,16 @@ def outcome_of(service: str, subject_id: int, m: int, z: int, typed: DataFrame,
 
 def run_request(spark: SparkSession, service: str, subject_id: int, input_path: str,
                 output_path: str, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,
-                multi_line: bool = True) -> RequestOutcome:
+                multi_line: bool = True, split_files: bool = False) -> RequestOutcome:
     """Apply one delete or hasher request from ``input_path`` to ``output_path``.
 
     The service and paths are checked before any read; the output may neither be the input nor
-    lie inside it. Rows with a NULL key do not reach the output; their number is reported."""
+    lie inside it. Rows with a NULL key do not reach the output; their number is reported. With
+    ``split_files`` many tasks share a large file; one that can't be split is refused before any write."""
     check_service(service)
     check_paths(spark, input_path, output_path)
-    typed = csv_scan_typed(spark, input_path, schema, multi_line=multi_line)
+    typed = (csv_scan_split(spark, input_path, schema) if split_files
+             else csv_scan_typed(spark, input_path, schema, multi_line=multi_line))
     m, z, _ = check_pass(typed, subject_id, schema.key)
     outcome = outcome_of(service, subject_id, m, z, typed, schema.key)
     if m == 1:
@@ -121,8 +124,8 @@ def request_outcome(typed: DataFrame, service: str, subject_id: int,
 
 def promote_zone(spark: SparkSession, service: str, subject_id: int, bronze_uri: str,
                  silver_uri: str, schema: DeclaredSchema = SUBSCRIPTION_SCHEMA,
-                 multi_line: bool = True) -> RequestOutcome:
+                 multi_line: bool = True, split_files: bool = False) -> RequestOutcome:
     """Run one request from a raw (bronze) zone to a cleaned (silver) zone on any
     Hadoop-compatible file system. Bronze is only read; a silver URI equal to or inside the
     bronze URI is refused."""
-    return run_request(spark, service, subject_id, bronze_uri, silver_uri, schema, multi_line)
+    return run_request(spark, service, subject_id, bronze_uri, silver_uri, schema, multi_line, split_files)
