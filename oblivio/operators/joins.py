@@ -58,7 +58,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: st
     Broadcasts ``small`` when its size is known to be bounded (``small_is_bounded``) or checked.
     Otherwise both sides shuffle, with the big side's hot keys salted: each of a hot key's rows
     goes to one of ``SALTS`` tasks, and each small row for a hot key is copied once per salt, so
-    every pair still meets exactly once.
+    every pair still meets exactly once. Rows without a key, which a left join keeps, are spread too.
     """
     if small_is_bounded is None:
         small_is_bounded = at_most(small, broadcast_rows(rows))
@@ -66,11 +66,11 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: st
         side = F.broadcast(small)
         return big.join(side, big[big_key] == side[small_key], how)
     hot = hot_keys(big, big_key)
-    if not hot:
+    if not hot and how != "left":
         return big.join(small, big[big_key] == small[small_key], how)
     salted_big = big.withColumn(
         "_salt",
-        F.when(F.col(big_key).isin(hot), F.pmod(F.xxhash64(*big.columns), F.lit(SALTS))).otherwise(0),
+        F.when(F.col(big_key).isNull() | F.col(big_key).isin(hot), F.pmod(F.xxhash64(*big.columns), F.lit(SALTS))).otherwise(0),
     )
     salted_small = small.withColumn(
         "_salt_s",

@@ -21,6 +21,7 @@ from oblivio.operators.typed import typed_view
 from oblivio.plans import column_binding, customers, file_zone, history, ingest, release, requests as req
 from oblivio.plans.services import request_outcome
 from oblivio.plans.workspace import scratch_path
+from oblivio.sources import landing
 from oblivio.sources.csv_files import csv_scan_typed
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA, schema_from_table
 from oblivio.sources.tables import read_table
@@ -360,11 +361,12 @@ def csv_scan_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_reject_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected records, also written to a quarantine folder apart from the loaded table."""
-    rejects = ingest.landing_reject_report(landed_lines(spark, folder))
-    out = scratch_path(spark, "quarantine_landing")
-    rejects.write.parquet(out)
-    return spark.read.parquet(out)
+    """Rejected records, also written to a quarantine folder apart from the loaded table, together with
+    the number of lines that follow a quote which is never closed."""
+    lines, out = landed_lines(spark, folder), scratch_path(spark, "quarantine_landing")
+    ingest.landing_reject_report(lines).write.parquet(f"{out}/rejects")
+    landing.unread_lines(lines).write.parquet(f"{out}/unread_lines")
+    return spark.read.parquet(f"{out}/rejects")
 
 
 def landing_ingest_lineage(spark: SparkSession, folder: str) -> DataFrame:

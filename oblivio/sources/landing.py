@@ -103,6 +103,16 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
         F.size("parts").cast("bigint").alias("line_count"), "header"))
 
 
+def unread_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``(file_path, line_no, lines_lost)`` for each file with a quote that is never closed: the line that
+    opens it, and how many lines after it are not read."""
+    cleaned = clean_lines(lines)
+    opened = _quoted_breaks(cleaned, block_lines).where("last IS NULL").select("file_path", "first")
+    ends = cleaned.groupBy("file_path").agg(F.max("line_no").alias("end"))
+    return ends.join(opened, "file_path").select(
+        "file_path", F.col("first").alias("line_no"), (F.col("end") - F.col("first")).alias("lines_lost"))
+
+
 def split_fields(records: DataFrame, width: int = 5, delimiter: Column | str | None = None) -> DataFrame:
     """Add ``fields`` (array of ``width`` texts, padded with NULL) and ``field_count_ok`` (the
     record has exactly ``width`` fields and no open quote). ``delimiter`` defaults to the header's."""

@@ -46,3 +46,18 @@ def test_batch_jobs_same_without_broadcast(spark, small, monkeypatch, job):
     expected = counter(getattr(req, job)(typed, log))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert counter(getattr(req, job)(typed, log)) == expected
+
+
+def test_rows_without_a_key_are_spread(spark):
+    big = spark.range(4000).selectExpr("id AS row", "IF(id < 3000, NULL, id) AS k")
+    small = spark.range(3500, 5000).selectExpr("id AS s", "id AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = joins.left_join_unique(big, small, "k", "s", rows=10).withColumn("task", F.spark_partition_id())
+        tasks = joined.where("k IS NULL").groupBy("task").count().collect()
+        assert joined.count() == 4000 and joined.where("v = k").count() == 500
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(t["count"] for t in tasks) == 3000 and max(t["count"] for t in tasks) < 1500

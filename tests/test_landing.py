@@ -213,3 +213,13 @@ def test_more_breaks_than_can_be_sent_to_all_tasks(spark, small, monkeypatch):
     want = collections.Counter(map(str, landing.assemble_records(lines).collect()))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
     assert collections.Counter(map(str, landing.assemble_records(lines).collect())) == want
+
+
+def test_lines_lost_to_an_open_quote_are_counted(spark):
+    # Made-up files: the second quote of the first file is never closed.
+    files = {"a.csv": ['h', '"x', 'y"', 'z', '"open', 'lost', '', 'lost'], "b.csv": ['h', '"x', 'y"'], "c.csv": ['h', 'x "']}
+    lines = spark.createDataFrame([(f, i, t) for f, ts in files.items() for i, t in enumerate(ts, 1)],
+                                  "file_path string, line_no bigint, line string")
+    for block_lines in (2, 1000):
+        got = landing.unread_lines(lines, block_lines)
+        assert sorted(map(tuple, got.collect())) == [("a.csv", 5, 3), ("c.csv", 2, 0)]
