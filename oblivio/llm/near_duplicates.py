@@ -1,8 +1,8 @@
 """Join documents that share at least four fifths of their five-word sequences.
 
-Each text has MinHash signatures for several tries; texts that follow one path far enough are
-candidates. The path asked for starts at full depth and is shortened level by level until pairs at
-the threshold are found with the wanted recall. Candidates that hang together are then compared
+Each text has ``TREES`` hashes of several MinHash values each; texts that share one are candidates. A hash
+covers as many values, up to ``DEPTH``, as still find pairs at the threshold with the wanted recall.
+Candidates that hang together are then compared
 exactly, in blocks of bounded size, so that a group with most of the corpus is spread over many tasks
 and no pair is ever written out. Equal texts are compared once.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from oblivio.llm.bpe import chunks
 from oblivio.operators.components import connected_components
+from oblivio.operators.joins import skew_safe_join
 from oblivio.plans.workspace import shared_dir
 
 SHINGLE = 5
@@ -201,7 +202,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     groups = connected_components(paths).checkpoint()
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(sizes, "component").join(sets.select("rep", "rep_mark", "copies"), F.col("node") == F.col("rep"))
+    # One group may hold most texts, so groups are not brought together to be cut into blocks.
+    placed = skew_safe_join(groups, sizes.withColumnRenamed("component", "_group"), "component", "_group", "inner")
+    placed = placed.join(sets.select("rep", "rep_mark", "copies"), F.col("node") == F.col("rep"))
     placed = placed.select("rep", "rep_mark", "component", "copies", "blocks",
                            F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int").alias("block"))
     shingles = F.pandas_udf(_shingles, "binary")
