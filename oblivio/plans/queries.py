@@ -413,13 +413,21 @@ def subject_access_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams --------------------------------------------------------------------------------------
 
+def request_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The request log as a stream, whether the table is one file or a folder of part files."""
+    from oblivio.streaming import requests as rs
+
+    # Spark streams a path that is a single file only if a pattern matches it.
+    return rs.request_stream(spark, f"{folder.rstrip('/')}/privacy_requests.[p]arquet")
+
+
 def stream_request_intake(spark: SparkSession, folder: str) -> DataFrame:
     """The request log read as a stream; one row per request in the accepted table."""
     from oblivio.streaming import requests as rs
 
     work = scratch_path(spark, "request-intake")
     q = rs.start_request_intake(
-        rs.request_stream(spark, folder, "privacy_requests.parquet"),
+        request_log_stream(spark, folder),
         f"{work}/accepted", f"{work}/checkpoint",
     )
     q.awaitTermination()
@@ -432,7 +440,7 @@ def stream_daily_request_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     work = scratch_path(spark, "daily-counts")
     q = rs.start_request_intake(
-        rs.request_stream(spark, folder, "privacy_requests.parquet"),
+        request_log_stream(spark, folder),
         f"{work}/accepted", f"{work}/checkpoint",
     )
     q.awaitTermination()
@@ -445,7 +453,7 @@ def _applied_stream(spark: SparkSession, folder: str) -> str:
 
     work = scratch_path(spark, "request-apply")
     q = rs.start_request_apply(
-        rs.request_stream(spark, folder, "privacy_requests.parquet"),
+        request_log_stream(spark, folder),
         typed_subscriptions(spark, folder), f"{work}/table", f"{work}/applied",
         f"{work}/checkpoint",
     )

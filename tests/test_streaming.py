@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from oblivio.plans import ingest, requests as req
+from oblivio.plans import ingest, queries, requests as req
 from oblivio.plans.queries import typed_subscriptions
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA
 from oblivio.sources.tables import read_table
@@ -103,6 +103,13 @@ def test_half_written_requests_are_completed_and_replayed_batches_agree(spark, w
         (dt.date(2024, 1, 1), "delete", 2), (dt.date(2024, 1, 1), "hasher", 4)}
 
 
+def test_log_in_part_files_is_streamed_whole(spark, small, workdir):
+    for name in ("subscriptions", "privacy_requests", "request_files"):
+        read_table(spark, small, name).repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    for job in (queries.stream_request_intake, queries.stream_daily_request_counts, queries.stream_request_apply_outcomes):
+        assert counter(job(spark, workdir)) == counter(job(spark, small))
+
+
 def test_landing_stream_matches_batch(spark, small, workdir):
     lines = read_table(spark, small, "subscription_lines")
     root = os.path.join(workdir, "landing")
