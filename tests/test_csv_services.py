@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from oblivio.operators import sinks
 from oblivio.operators.sinks import UnsafeOutputError, csv_sink_overwrite, csv_sink_single_file
 from oblivio.operators.subjects import SubjectRefused, erase_subject, pseudonymize_subject
 from oblivio.plans.services import RequestOutcome, run_request
@@ -258,3 +259,10 @@ def test_scan_by_name_and_struct_files(spark, workdir):
     assert (2, "Clio", "Dani", "test", dt.datetime(2022, 12, 12)) in got
     assert (None, None, None, None, None) in got
     assert len(got) == 4
+
+
+def test_no_part_file_outgrows_a_task(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    sinks.csv_sink_overwrite(spark.range(95).coalesce(1), f"{workdir}/out")
+    assert len([n for n in os.listdir(f"{workdir}/out") if n.startswith("part-")]) == 10
+    assert spark.read.option("header", "true").csv(f"{workdir}/out").count() == 95
