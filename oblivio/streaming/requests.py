@@ -2,7 +2,7 @@
 
 Intake merges the deliveries of each request in Spark's streaming aggregation, so one that comes late,
 again or half written changes its request and adds none. Applying takes a request once, when its
-service and subject are known; a stateful step keyed by ``request_id`` remembers these two values.
+service and subject are known; the outcomes of earlier batches tell which requests were taken.
 Spark's checkpoint records which input files each micro-batch consumed and the state as of that batch.
 Batches write under ``epoch=<batch id>`` or ``v=<batch id>`` in overwrite mode, so a batch replayed
 after a stop replaces its own output.
@@ -10,7 +10,7 @@ after a stop replaces its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,39 +81,33 @@ def daily_counts(spark: SparkSession, accepted_path: str) -> DataFrame:
 
 
 def request_turns(stream: DataFrame) -> DataFrame:
-    """``(request_id, service, subject_id, turn_at)``: a request as it takes its turn.
+    """``(request_id, service, subject_id, turn_at)`` of each request that a micro-batch brought or changed.
 
-    That is once its service and subject are both known, each being the first non-NULL value to
-    arrive; ``turn_at`` is the arrival of the delivery that made them so. A request that lacks one of
-    them after its first micro-batch is given with what is known, and once more when complete."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    Service and subject are each the earliest non-NULL value by arrival. ``turn_at`` is the arrival of the
+    delivery by which both were known, else that of the first delivery."""
+    received = F.col("received_at")
+    known = {c: F.when(F.col(c).isNotNull(), received) for c in ("service", "subject_id")}
+    merged = stream.groupBy("request_id").agg(
+        *[F.min_by(c, at).alias(c) for c, at in known.items()], F.min(received).alias("_first"),
+        *[F.min(at).alias(f"_{c}_at") for c, at in known.items()])
+    return merged.select("request_id", "service", "subject_id", F.when(
+        _is_complete(), F.greatest("_service_at", "_subject_id_at")).otherwise(F.col("_first")).alias("turn_at"))
 
-    # Defined here so that it is shipped to the workers by value, with no import of this
-    # package needed there.
-    def turn(key, batches, state):
-        import pandas as pd
 
-        known = list(state.get) if state.exists else [None, None]
-        if None not in known:
-            return
-        deliveries = pd.concat(list(batches), ignore_index=True).sort_values("received_at", kind="stable")
-        at = deliveries["received_at"].iloc[0]
-        complete = False
-        for service, subject, received in zip(deliveries["service"], deliveries["subject"], deliveries["received_at"]):
-            known = [new if old is None and isinstance(new, str) else old for old, new in zip(known, (service, subject))]
-            if None not in known:
-                at, complete = received, True
-                break
-        if complete or not state.exists:
-            yield pd.DataFrame({"request_id": [key[0]], "service": [known[0]], "subject": [known[1]], "turn_at": [at]})
-        state.update(tuple(known))
-
-    # As text, an id next to missing ones keeps all its digits in pandas.
-    narrow = stream.select("request_id", "service", F.col("subject_id").cast("string").alias("subject"), "received_at")
-    return narrow.groupBy("request_id").applyInPandasWithState(
-        turn, "request_id bigint, service string, subject string, turn_at timestamp_ntz",
-        "service string, subject string", "append", GroupStateTimeout.NoTimeout,
-    ).select("request_id", "service", F.col("subject").cast("bigint").alias("subject_id"), "turn_at")
+def _is_complete() -> Column:
+    return F.col("service").isNotNull() & F.col("subject_id").isNotNull()
+
+
+def _not_handled(turns: DataFrame, applied_path: str, epoch_id: int) -> DataFrame:
+    """The turns that no earlier micro-batch took. A request that lacked its service or subject then is
+    taken once more when complete."""
+    spark = turns.sparkSession
+    epochs = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, applied_path) if n.startswith("epoch=")]
+    if min(epochs, default=epoch_id) >= epoch_id:
+        return turns
+    handled = spark.read.parquet(applied_path).where(F.col("epoch") < epoch_id).select(
+        F.col("request_id").alias("_id"), _is_complete().alias("_done"))
+    return turns.join(handled, F.col("request_id").eqNullSafe(F.col("_id")) & (F.col("_done") | ~_is_complete()), "left_anti")
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
@@ -167,7 +161,7 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         s = df.sparkSession
-        turns = df.checkpoint()
+        turns = _not_handled(df, applied_path, epoch_id).checkpoint()
         current_v = _latest_version(s, table, before=epoch_id)
         current = s.read.parquet(f"{table}/v={current_v}")
         new = turns.where(is_valid_request())
@@ -199,7 +193,7 @@ def start_request_apply(stream: DataFrame, typed: DataFrame, table: str, applied
         _drop_versions(s, table, below=current_v)
 
     shared_dir(spark)
-    writer = request_turns(stream).writeStream.foreachBatch(batch).option(
+    writer = request_turns(stream).writeStream.outputMode("update").foreachBatch(batch).option(
         "checkpointLocation", checkpoint
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import functions as F
@@ -103,6 +104,19 @@ def test_half_written_requests_are_completed_and_replayed_batches_agree(spark, w
         (dt.date(2024, 1, 1), "delete", 2), (dt.date(2024, 1, 1), "hasher", 4)}
 
 
+def test_earliest_value_counts_though_its_delivery_comes_late(spark, workdir):
+    """Made-up requests: the second file holds older deliveries than the first, and repeats one request."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    row = lambda i, service, subject, n: (i, service, subject, None, None, None, day(1), day(n), None)
+    typed = spark.createDataFrame([(k, "N", "P", None, "d") for k in (5, 6)], SUBSCRIPTION_SCHEMA.struct())
+    src, table, applied, ckpt = (os.path.join(workdir, n) for n in ("log", "table", "applied", "ckpt"))
+    for rows in ([row(1, "delete", None, 3), row(2, "hasher", 6, 3)], [row(1, "hasher", 5, 2), row(2, "hasher", 6, 4)]):
+        spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(src)
+        rs.start_request_apply(rs.request_stream(spark, src), typed, table, applied, ckpt).awaitTermination()
+    once = hashlib.md5(b"N").hexdigest()
+    assert {(r.IdentifiantClient, r.Nom) for r in rs.current_table(spark, table).collect()} == {(5, once), (6, once)}
+
+
 def test_log_in_part_files_is_streamed_whole(spark, small, workdir):
     for name in ("subscriptions", "privacy_requests", "request_files"):
         read_table(spark, small, name).repartition(3).write.parquet(f"{workdir}/{name}.parquet")
