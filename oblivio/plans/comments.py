@@ -1,7 +1,8 @@
 """Names of erased and hashed subjects, taken out of the free text of the request log.
 
-A comment and a name meet in a join on the first two words of the name, so neither the names nor the
-comments ever have to fit into one task. Only names that can stand in a comment are then sought in it,
+A comment and a name meet in a join on the first words of the name, so neither the names nor the
+comments ever have to fit into one task. Up to ``WORDS`` words are compared, since many names share a first
+name or begin with the same two words of a longer family name. Only names that can stand in a comment are then sought in it,
 letter by letter.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +24,13 @@ from oblivio.plans.workspace import shared_dir
 from oblivio.sources.schemas import SUBSCRIPTION_SCHEMA
 
 MASK = "***"
+WORDS = 5
+
+
+@cache
+def _letters(c: str) -> list[tuple[str, int]]:
+    """A character without case and taken apart, each part with its class of marks (0: a letter)."""
+    return [(d, unicodedata.combining(d)) for d in unicodedata.normalize("NFD", unicodedata.normalize("NFD", c).casefold())]
 
 
 def folded(text: str) -> tuple[str, list[int]]:
@@ -34,9 +43,9 @@ def folded(text: str) -> tuple[str, list[int]]:
                 out.append(" ")
                 origin.append(i)
             continue
-        for d in unicodedata.normalize("NFD", unicodedata.normalize("NFD", c).casefold()):
+        for d, rank in _letters(c):
             # Marks of one letter stand in a fixed order, whichever way they were typed.
-            at, rank = len(out), unicodedata.combining(d)
+            at = len(out)
             while rank and at and unicodedata.combining(out[at - 1]) > rank:
                 at -= 1
             out.insert(at, d)
@@ -73,17 +82,17 @@ def masked(text: str, names: list[str]) -> str:
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _beginnings(text: pd.Series) -> pd.Series:
-    """What a name in the text can begin with: two neighbouring words, one word if it has no other, or none."""
+    """What a name in the text can begin with: up to ``WORDS`` neighbouring words, or none."""
     def found(t: str) -> list[str]:
         w = words(t)
-        return ["", *dict.fromkeys(w), *dict.fromkeys(f"{a} {b}" for a, b in zip(w, w[1:]))]
+        return ["", *dict.fromkeys(" ".join(w[i:i + n]) for n in range(1, WORDS + 1) for i in range(len(w) - n + 1))]
     return text.map(found)
 
 
 @F.pandas_udf(T.StructType([T.StructField("name", T.StringType()), T.StructField("begins", T.StringType())]))
 def _name(text: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"name": text.map(lambda t: folded(t.strip())[0]),
-                         "begins": text.map(lambda t: " ".join(words(t)[:2]))})
+                         "begins": text.map(lambda t: " ".join(words(t)[:WORDS]))})
 
 
 @F.pandas_udf(T.StringType())
@@ -111,7 +120,7 @@ def scrub_request_comments(requests: DataFrame, typed: DataFrame, outcomes: Data
     names, _ = broadcast_if_small(subject_names(typed, outcomes).checkpoint(), broadcast_rows(wide=True))
     texts = requests.where("comment IS NOT NULL").select("comment").distinct()
     met = texts.select(F.xxhash64("comment").alias("mark"), F.explode(_beginnings("comment")).alias("begins")).join(names, "begins")
-    # A comment meets at most as many names as begin with words that it holds.
+    # A comment meets hardly any name that it doesn't hold.
     sought = met.groupBy("mark").agg(F.collect_set("name").alias("names"))
     found = texts.withColumn("mark", F.xxhash64("comment")).join(sought, "mark").select(
         F.col("comment").alias("_old"), _masked("comment", "names").alias("_new")).where("_old != _new").checkpoint()

@@ -5,7 +5,9 @@ import re
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
+from oblivio.plans import comments
 from oblivio.plans.comments import folded, masked, scrub_request_comments
 
 TYPED = "IdentifiantClient bigint, Nom string, Prenom string, Adresse string, DateDeSouscription string"
@@ -56,3 +58,12 @@ def test_comments_against_a_plain_search(spark):
     assert got == {i: None if t is None else search(unicodedata.normalize("NFC", t)) for i, t in enumerate(texts)}
     assert scrub_request_comments(log.limit(0), typed, outcomes).count() == 0
     assert scrub_request_comments(log, typed, outcomes.limit(0)).where("comment LIKE '%*%'").count() == 0
+
+
+def test_comments_meet_only_names_that_they_hold(spark, monkeypatch):
+    monkeypatch.setattr(comments, "_masked", lambda text, names: F.concat_ws("|", names))
+    typed = spark.createDataFrame([(i, "De La Tour", f"Ann{i}", "x", None) for i in range(50)], TYPED)
+    outcomes = typed.selectExpr("IdentifiantClient AS request_id", "IdentifiantClient AS subject_id", "'applied' AS status")
+    log = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "De La Tour Ann7")],
+                                "request_id bigint, received_at timestamp_ntz, comment string")
+    assert [r.comment for r in scrub_request_comments(log, typed, outcomes).collect()] == ["de la tour ann7"]
