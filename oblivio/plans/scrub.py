@@ -121,9 +121,12 @@ def scrub_landing_files(spark: SparkSession, root: str, outcomes: DataFrame,
     parent, name = root.rsplit("/", 1)
     staging = f"{parent}/_{name}.scrubbed"
     _finish(spark, root, staging)
-    lines = landing.read_landed_lines(spark, root)
+    # Several steps need the lines. Few files hold most of them, so they are also dealt evenly over tasks.
+    landing.read_landed_lines(spark, root).repartition("file_path", "line_no").write.parquet(f"{staging}/lines")
+    lines = spark.read.parquet(f"{staging}/lines")
     changed = scrubbed_lines(lines, batch_actions(outcomes), schema).checkpoint()
     if changed.isEmpty():
+        _finish(spark, root, staging)
         return []
     places = write_files(changed, f"{staging}/files")
     fs.write_text(spark, f"{staging}/_FILES", "".join(f"{k}\t{v}\n" for k, v in places.items()))

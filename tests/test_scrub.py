@@ -87,6 +87,22 @@ def test_only_the_subjects_records_change(spark, workdir):
     assert not any("scrubbed" in n for n in os.listdir(workdir))
 
 
+def test_landed_files_are_read_once(spark, workdir, monkeypatch):
+    root, outcomes = landed(spark, workdir)
+    read, scrubbed = [], scrub.scrubbed_lines
+
+    def watched(lines, *args):
+        read.extend(lines.inputFiles())
+        return scrubbed(lines, *args)
+
+    monkeypatch.setattr(scrub, "scrubbed_lines", watched)
+    assert scrub.scrub_landing_files(spark, root, outcomes) == ["2024/a.csv", "b.txt"]
+    assert read and all("/_landing.scrubbed/lines/" in name for name in read)
+    # The copy holds personal data, so it goes even if no file changes.
+    assert scrub.scrub_landing_files(spark, root, outcomes.limit(0)) == []
+    assert not any("scrubbed" in name for name in os.listdir(workdir))
+
+
 def test_a_stopped_run_is_finished(spark, workdir):
     root, outcomes = landed(spark, workdir)
     staging = f"{fs.qualify(spark, workdir)}/_landing.scrubbed"
