Count customers' groups in date order in release_coarsening

Symptom: release_coarsening spilled to disk where it leaves out the groups that a customer is in more than once.
Evidence: That stage kept twelve groups per customer in a hash table: 993 MB spilled for 3.2 million rows (0.08 GB of input), up to 755 MB of memory in a task.
Fix: A customer's rows in one place are read by date, where rows of a group follow each other, so a repeat is seen from the row before and the table of groups is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1849 -> 1333 s, shuffle 2.19 -> 2.19 GB, spill 9.93 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 87 -> 28 s, peak JVM execution memory of a task 1510 -> 738 MB; at 6 GB of input CPU 12182 -> 8630 s, shuffle 32.73 -> 32.73 GB, spill 60.23 -> 6.31 GB, read 27.90 -> 27.90 GB, longest task 129 -> 40 s, peak JVM execution memory of a task 5604 -> 940 MB; with hot keys, at 1 GB of input CPU 2024 -> 1689 s, shuffle 2.19 -> 2.19 GB, spill 9.93 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 99 -> 39 s, peak JVM execution memory of a task 1510 -> 738 MB.

@@ -10,7 +10,7 @@ rows. What a customer risks at each pair of levels is one bit of a number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oblivio.functions.dates import day_first_date
@@ -28,18 +28,33 @@ def _mark(*values: Column) -> Column:
     return F.xxhash64(*[x for v in values for x in (v.isNull(), v)])
 
 
-def _groups_of(rows: DataFrame, of: str, places: list[Column], first_level: int) -> DataFrame:
+def _dates(day: str) -> list[Column]:
+    return [F.unix_date(day), F.year(day) * 12 + F.month(day), F.year(day), F.lit(None)]
+
+
+def _groups_of(rows: DataFrame, of: str, places: list[Column], first_level: int, once: bool = False) -> DataFrame:
     """``of``, ``pair`` and ``held``: the groups that each row's date and ``places``, from ``first_level`` on, put
-    it in. A pair of levels is the number ``date_level * LEVELS + address_level``."""
-    dates = [F.unix_date("day"), F.year("day") * 12 + F.month("day"), F.year("day"), F.lit(None)]
-    dated = rows.select("*", F.posexplode(F.array(*dates)).alias("i", "date"))
-    placed = dated.select(of, "i", "date", F.posexplode(F.array(*places)).alias("j", "place"))
+    it in. A pair of levels is the number ``date_level * LEVELS + address_level``.
+
+    With ``once``, each ``of`` gets a group once, however many of its rows are in it. Its rows in one place are
+    read by date, where those of a group follow each other, so only the row before has to be known."""
+    placed = rows.select(of, "day", F.posexplode(F.array(*places)).alias("j", "place"))
+    dates = F.array(*_dates("day"))
+    if once:
+        by_date = Window.partitionBy(of, "j", "place").orderBy("day")
+        placed = placed.select("*", F.row_number().over(by_date).alias("nth"), F.lag("day").over(by_date).alias("before"))
+        # A date that differs at one level differs at all finer ones.
+        new = F.when(F.col("nth") == 1, LEVELS)
+        for i in reversed(range(LEVELS - 1)):
+            new = new.when(~_dates("day")[i].eqNullSafe(_dates("before")[i]), i + 1)
+        dates = F.slice(dates, 1, new.otherwise(0))
+    dated = placed.select(of, "j", "place", F.posexplode(dates).alias("i", "date"))
     pair = (F.col("i") * LEVELS + F.col("j") + first_level).alias("pair")
-    return placed.select(of, pair, F.xxhash64("i", "j", F.coalesce("date", F.lit(NONE)), F.coalesce("place", F.lit(NONE))).alias("held"))
+    return dated.select(of, pair, F.xxhash64("i", "j", F.coalesce("date", F.lit(NONE)), F.coalesce("place", F.lit(NONE))).alias("held"))
 
 
-def _by_code(rows: DataFrame, of: str) -> DataFrame:
-    return _groups_of(rows, of, [F.col("code"), F.expr("CAST(code DIV 1000 AS INT)"), F.lit(None)], 1)
+def _by_code(rows: DataFrame, of: str, once: bool = False) -> DataFrame:
+    return _groups_of(rows, of, [F.col("code"), F.expr("CAST(code DIV 1000 AS INT)"), F.lit(None)], 1, once)
 
 
 def _sizes(members: DataFrame) -> DataFrame:
@@ -66,7 +81,7 @@ def release_coarsening(typed: DataFrame, k: int = SHARED_BY, key: str = KEY, dat
     # A customer's rows lie together, so repeats go before anything is sent on; those of a hot key are spread.
     hot = F.col("key").isin(hot_keys(rows, "key"))
     coded = rows.select("key", "day", "code")
-    members = _by_code(coded.where(~hot).repartition("key"), "key").distinct().unionByName(
+    members = _by_code(coded.where(~hot).repartition("key"), "key", once=True).unionByName(
         _by_code(coded.where(hot), "key").distinct())
     sizes = _sizes(members).checkpoint()
     cell = _mark(F.col("day"), F.col("code")).alias("cell")

@@ -5,7 +5,9 @@ import os
 import random
 import uuid
 
-from oblivio.plans.release import release_coarsening
+from pyspark.sql import functions as F
+
+from oblivio.plans.release import _by_code, release_coarsening
 
 COLUMNS = "IdentifiantClient bigint, Nom string, Prenom string, Adresse string, DateDeSouscription string"
 
@@ -45,6 +47,17 @@ def test_groups_are_counted_right(spark):
     assert {r.smallest_group for r in release_coarsening(spark.createDataFrame([], COLUMNS)).collect()} == {None}
 
 
+def test_customers_get_each_group_once_without_a_table_of_groups(spark):
+    """Twelve groups a customer, looked up in a table held by the task, spilled to disk."""
+    rng = random.Random(3)
+    days = [None, "1969-12-31", "2020-01-01", "2020-01-02", "2020-02-01", "2021-02-01"]
+    table = [(rng.choice([None, *range(40)]), rng.choice(days), rng.choice([None, 400, 75001, 75002])) for _ in range(400)]
+    rows = spark.createDataFrame(table, "key bigint, day string, code int").withColumn("day", F.col("day").cast("date"))
+    once = _by_code(rows.repartition("key"), "key", once=True)
+    assert "Aggregate" not in once._jdf.queryExecution().executedPlan().toString()
+    assert sorted(once.collect(), key=repr) == sorted(_by_code(rows, "key").distinct().collect(), key=repr)
+
+
 def test_little_is_kept_on_disk(spark):
     """Sixteen groups a customer, written down one by one, took over a hundred bytes a row."""
     before = spark.sparkContext.getCheckpointDir()
