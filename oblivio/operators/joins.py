Count rows while requests are judged in apply_request_batch_in_place

Symptom: apply_request_batch_in_place parsed the whole CSV table once to judge the requests and once more only to know how many rows the result must have.
Evidence: Two scans of 3.2 million rows each before anything is written, and the request log was grouped by subject four times, once for a check whose answer was not used.
Fix: The pass that counts rows per requested subject counts all other rows too. The size check before the write asks the written outcomes, not the log, and the unused one is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1120 -> 854 s, shuffle 2.88 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 16.08 -> 13.00 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 7391 -> 5048 s, shuffle 35.76 -> 34.70 GB, spill 13.32 -> 11.59 GB, read 133.73 -> 96.74 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 1711 -> 1283 MB; with hot keys, at 1 GB of input CPU 843 -> 793 s, shuffle 2.82 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 15.86 -> 12.82 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -94,28 +94,36 @@ def left_join_unique(big: DataFrame, small: DataFrame, big_key: str, small_key:
 
 
 def semi_join_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
-                   rows: int | None = None) -> DataFrame | None:
+                   rows: int | None = None, others: bool = False) -> DataFrame | None:
     """Rows of ``big`` whose key is in ``keys``, filtered map-side when ``keys`` is small;
-    ``None`` when it is not (callers aggregate first instead)."""
+    ``None`` when it is not (callers aggregate first instead). With ``others``, all other rows that have
+    a key stay too, and ``_k`` is the key of the wanted ones only."""
     side, small_enough = broadcast_if_small(keys.select(F.col(key).alias("_k")).distinct(), rows)
     if not small_enough:
         return None
+    if others:
+        return big.where(F.col(big_key).isNotNull()).join(side, F.col(big_key) == side["_k"], "left")
     return big.join(side, big[big_key] == side["_k"], "left_semi")
 
 
 def count_keys(big: DataFrame, keys: DataFrame, big_key: str, key: str,
-               rows: int | None = None) -> tuple[DataFrame, bool]:
+               rows: int | None = None, others: bool = False) -> tuple[DataFrame, bool]:
     """``(key, n)``: rows of ``big`` per key of ``keys`` that occurs in it, and whether that
-    result is bounded by ``rows`` (it has at most one row per key of ``keys``).
+    result is bounded by ``rows`` (it has at most one row per key of ``keys``). With ``others``, the
+    rows under all other keys are counted in the same pass, as one row whose key is NULL.
 
     Small key sets filter ``big`` map-side first. Large ones aggregate ``big`` by key first: the
     partial aggregation counts a hot key once per task before the shuffle, so a key holding a
     third of the table costs no more than any other."""
-    filtered = semi_join_keys(big, keys, big_key, key, rows)
+    filtered = semi_join_keys(big, keys, big_key, key, rows, others)
     source = filtered if filtered is not None else big.where(F.col(big_key).isNotNull())
-    counts = source.groupBy(F.col(big_key).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
+    found = "_k" if filtered is not None and others else big_key
+    counts = source.groupBy(F.col(found).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
     if filtered is not None:
         return counts.withColumnRenamed("_k", key), True
     wanted = keys.select(F.col(key).alias("_w")).distinct()
+    if others:
+        counts = counts.join(wanted, counts["_k"] == wanted["_w"], "left").groupBy("_w").agg(F.sum("n").alias("n"))
+        return counts.withColumnRenamed("_w", key), False
     counts = counts.join(wanted, counts["_k"] == wanted["_w"], "left_semi")
     return counts.withColumnRenamed("_k", key), False

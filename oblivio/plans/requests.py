@@ -101,21 +101,30 @@ def subject_status_batch(typed: DataFrame, requests: DataFrame, key: str = KEY)
     )
 
 
-def _subject_counts(typed: DataFrame, subjects: DataFrame, key: str) -> tuple[DataFrame, bool]:
+def _subject_counts(typed: DataFrame, subjects: DataFrame, key: str, others: bool = False) -> tuple[DataFrame, bool]:
     """``(_s, _m)``: current rows per requested subject, for subjects that occur, and whether
     the result is known to be small."""
-    counts, bounded = count_keys(typed, subjects, key, "subject_id")
+    counts, bounded = count_keys(typed, subjects, key, "subject_id", others=others)
     return counts.select(F.col("subject_id").alias("_s"), F.col("n").alias("_m")), bounded
 
 
-def request_batch_outcomes(typed: DataFrame, requests: DataFrame, key: str = KEY) -> DataFrame:
-    """Per request: ``request_id, subject_id, service, status, match_count``, every request
-    judged against the input table."""
-    d = dedupe_deliveries(requests).withColumn("_valid", is_valid_request())
+def count_named_subjects(typed: DataFrame, requests: DataFrame, key: str = KEY,
+                         others: bool = False) -> tuple[DataFrame, bool]:
+    """``(_s, _m)``: rows of each subject that the log names, and whether the result is known to be small.
+    With ``others``, the rows of all other customers are counted too, under a NULL subject."""
     # Every subject the log names, valid or not: a superset that needs no deduplication, and
     # counts are only read for valid requests.
     named = requests.where(F.col("subject_id").isNotNull()).select("subject_id").distinct()
-    counts, bounded = _subject_counts(typed, named, key)
+    return _subject_counts(typed, named, key, others)
+
+
+def request_batch_outcomes(typed: DataFrame, requests: DataFrame, key: str = KEY,
+                           counted: tuple[DataFrame, bool] | None = None) -> DataFrame:
+    """Per request: ``request_id, subject_id, service, status, match_count``, every request
+    judged against the input table. ``counted`` (from ``count_named_subjects``, e.g. as written) saves
+    reading the table."""
+    d = dedupe_deliveries(requests).withColumn("_valid", is_valid_request())
+    counts, bounded = counted or count_named_subjects(typed, requests, key)
     j = left_join_unique(d, counts, "subject_id", "_s", small_is_bounded=bounded or None)
     m = F.when(F.col("_valid"), F.coalesce(F.col("_m"), F.lit(0))).cast("bigint")
     status = F.when(~F.col("_valid"), F.lit(INVALID)).otherwise(status_of(m, APPLIED))

@@ -38,6 +38,17 @@ def test_key_counts_without_broadcast(spark, no_broadcast):
     assert counter(counts) == counter(big.where(F.col("k").isin(1, 3)).groupBy(F.col("k").alias("s")).agg(F.count(F.lit(1)).alias("n")))
 
 
+@pytest.mark.parametrize("bound", [0, 1000])
+def test_other_keys_are_counted_together(spark, monkeypatch, bound):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", bound)
+    big = spark.createDataFrame([(k % 7,) for k in range(70)] + [(None,)] * 5, "k bigint")
+    keys = spark.createDataFrame([(1,), (3,), (3,), (99,), (None,)], "s bigint")
+    counts, _ = joins.count_keys(big, keys, "k", "s", others=True)
+    assert sorted(map(tuple, counts.collect()), key=repr) == [(1, 10), (3, 10), (None, 50)]
+    counts, _ = joins.count_keys(big, keys.limit(0), "k", "s", others=True)
+    assert [tuple(r) for r in counts.collect()] == [(None, 70)]
+
+
 @pytest.mark.parametrize("job", ["request_batch_outcomes", "apply_request_batch", "replay_request_log",
                                  "replay_request_outcomes", "subject_status_batch", "erasure_evidence",
                                  "batch_conflict_rows"])
